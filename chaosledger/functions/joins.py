@@ -1,0 +1,19 @@
+"""Joins of fact rows to dimension tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are sent whole to every task. Larger ones
+# are joined with a shuffle that Spark's adaptive execution may still turn
+# into a broadcast at run time when their real size allows.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when df has at most max_rows rows; stops counting past the bound."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """df marked for broadcast when its size is within the bound."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
