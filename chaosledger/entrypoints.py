@@ -261,3 +261,234 @@ def stale_staged_names(spark: SparkSession, folder: str) -> DataFrame:
     current = dimensions.upsert_records(apps, _t(spark, folder, "app_changes"),
                                         _feed_time(spark, folder)).table
     return dimensions.stale_staged_names(_t(spark, folder, "loaded_runs"), apps, current)
+
+
+# Layers -------------------------------------------------------------------
+
+def _store(spark, name):
+    from chaosledger.plans.store import LayerStore, work_folder
+    return LayerStore(spark, work_folder(spark, name))
+
+
+def _initial_store(spark, folder, name):
+    """A new layer store holding raw = loaded_runs, staging = loaded_runs
+    with names, mart = metric_history."""
+    from chaosledger.plans import loading
+    store = _store(spark, name)
+    loading.initialize(store, _t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
+                       _t(spark, folder, "scenarios"), _t(spark, folder, "metric_history"))
+    return store
+
+
+def _latest_day(df: DataFrame, c: str) -> dt.date:
+    return df.agg(F.max(F.to_date(c))).first()[0]
+
+
+def stage_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.operators.staging import stage_enrich as enrich_names
+    return enrich_names(_t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
+                        _t(spark, folder, "scenarios"))
+
+
+def unmapped_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.operators.staging import stage_enrich as enrich_names
+    runs = cleaning.project_raw(_clean(spark, folder)).withColumn(
+        "created_at", F.lit(None).cast("timestamp_ntz"))
+    staged = enrich_names(runs, _t(spark, folder, "apps"), _t(spark, folder, "scenarios"))
+    return checks.unmapped_dimensions(staged)
+
+
+def slice_by_ingest_date(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    raw = _t(spark, folder, "loaded_runs")
+    day = day or _latest_day(raw, "created_at")
+    start = F.lit(day).cast("timestamp_ntz")
+    return raw.filter((F.col("created_at") >= start)
+                      & (F.col("created_at") < start + F.expr("INTERVAL 1 DAY")))
+
+
+def slice_by_event_date(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    raw = _t(spark, folder, "loaded_runs")
+    day = day or _latest_day(raw, "start_time")
+    start = F.lit(day).cast("timestamp_ntz")
+    return (raw.filter((F.col("start_time") >= start)
+                       & (F.col("start_time") < start + F.expr("INTERVAL 1 DAY")))
+            .select("test_id", "app_id", "scenario_id", "start_time", "end_time", "duration_ms",
+                    "status"))
+
+
+def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans import loading
+    raw = _t(spark, folder, "loaded_runs")
+    return loading.layer_counts(raw, raw, _t(spark, folder, "metric_history"))
+
+
+def truncate_layers(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans import loading
+    store = _initial_store(spark, folder, "truncate_layers")
+    loading.truncate_layers(store)
+    return loading.layer_counts(store.read("raw"), store.read("staging"),
+                                store.read("mart")).unionByName(
+        _t(spark, folder, "apps").agg(F.count(F.lit(1)).alias("record_count"))
+        .select(F.lit("applications").alias("layer"), "record_count")).unionByName(
+        _t(spark, folder, "scenarios").agg(F.count(F.lit(1)).alias("record_count"))
+        .select(F.lit("scenarios").alias("layer"), "record_count"))
+
+
+def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans import loading
+    return loading.mart_reconciliation(_t(spark, folder, "loaded_runs"),
+                                       _t(spark, folder, "metric_history"))
+
+
+def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans import loading
+    fresh = metrics.project_metrics(metrics.daily_metrics(_t(spark, folder, "loaded_runs")))
+    return loading.assign_metric_ids(fresh, _t(spark, folder, "metric_history"))
+
+
+def load_raw(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans import loading
+    store = _store(spark, "load_raw")
+    store.create_all()
+    store.append("raw", _t(spark, folder, "loaded_runs"))
+    loading.load_raw(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
+                     _t(spark, folder, "scenarios"))
+    return store.read("raw")
+
+
+def load_raw_resume(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans import loading
+    store = _store(spark, "load_raw_resume")
+    store.create_all()
+    store.append("raw", _t(spark, folder, "loaded_runs"))
+    loading.load_raw_resume(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
+                            _t(spark, folder, "scenarios"))
+    return store.read("raw")
+
+
+def populate_staging(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    from chaosledger.plans import loading
+    raw = _t(spark, folder, "loaded_runs")
+    day = day or _latest_day(raw, "created_at")
+    store = _store(spark, "populate_staging")
+    store.create_all()
+    store.append("raw", raw)
+    staged_at = dt.datetime.combine(day, dt.time(23, 59, 59))
+    loading.populate_staging(store, day, _t(spark, folder, "apps"),
+                             _t(spark, folder, "scenarios"), staged_at)
+    return store.read("staging")
+
+
+def refresh_metrics(spark: SparkSession, folder: str, dates=None) -> DataFrame:
+    from chaosledger.plans import loading
+    raw = _t(spark, folder, "loaded_runs")
+    store = _store(spark, "refresh_metrics")
+    store.create_all()
+    store.append("staging", raw.select("*", F.lit(None).cast("string").alias("app_name"),
+                                       F.lit(None).cast("string").alias("scenario_name")))
+    store.append("mart", _t(spark, folder, "metric_history"))
+    if dates is None:
+        dates = raw.select(F.to_date("start_time").alias("d")).distinct()
+    loading.refresh_metrics(store, dates, _load_ts(spark, folder))
+    return store.read("mart")
+
+
+def _run_day(spark, folder, events) -> dt.date:
+    """The day a daily run covers when none is given: the newest start date
+    among valid incoming runs."""
+    valid = cleaning.filter_valid(events)
+    from chaosledger.functions.timestamps import parse_wallclock
+    return valid.agg(F.max(F.to_date(parse_wallclock("start_time")))).first()[0]
+
+
+def daily_run(spark: SparkSession, folder: str, day=None) -> DataFrame:
+    from chaosledger.plans import loading
+    events = _t(spark, folder, "run_events")
+    day = day or _run_day(spark, folder, events)
+    store = _initial_store(spark, folder, "daily_run")
+    loading.daily_run(store, events, day, _t(spark, folder, "apps"),
+                      _t(spark, folder, "scenarios"), _load_ts(spark, folder))
+    return store.read("mart").filter(F.col("metric_date") == F.lit(day))
+
+
+def backfill_layers(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans import loading
+    store = _initial_store(spark, folder, "backfill_layers")
+    loading.backfill(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
+                     _t(spark, folder, "scenarios"), _load_ts(spark, folder))
+    return store.read("mart")
+
+
+def sql_query(spark: SparkSession, folder: str, statement: str | None = None,
+              args: dict | None = None) -> DataFrame:
+    from chaosledger.plans.sql import run_sql
+    tables = {
+        "raw": _t(spark, folder, "loaded_runs"),
+        "mart": _t(spark, folder, "metric_history"),
+        "apps": _t(spark, folder, "apps"),
+        "scenarios": _t(spark, folder, "scenarios"),
+    }
+    return run_sql(spark, tables, statement, args)
+
+
+# Streams ------------------------------------------------------------------
+
+def _events_path(folder):
+    from chaosledger.sources.tables import table_path
+    return table_path(folder, "run_events")
+
+
+def stream_dedup_raw(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.streaming import runs
+    store = _store(spark, "stream_dedup_raw")
+    store.create_all()
+    store.append("raw", _t(spark, folder, "loaded_runs"))
+    source = runs.read_run_stream(spark, _events_path(folder))
+    runs.stream_dedup_raw(store, source, _t(spark, folder, "apps"),
+                          _t(spark, folder, "scenarios"), store.path("_stream"))
+    return store.read("raw")
+
+
+def stream_runs_to_mart(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.streaming import runs
+    store = _initial_store(spark, folder, "stream_runs_to_mart")
+    source = runs.read_run_stream(spark, _events_path(folder))
+    runs.stream_runs_to_mart(store, source, _t(spark, folder, "apps"),
+                             _t(spark, folder, "scenarios"), store.path("_stream"),
+                             _load_ts(spark, folder))
+    return store.read("mart")
+
+
+def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.plans.store import work_folder
+    from chaosledger.streaming import runs
+    root = work_folder(spark, "stream_quality_counts")
+    source = runs.read_run_stream(spark, _events_path(folder))
+    runs.stream_quality_counts(source, f"{root}/counts", f"{root}/_stream")
+    counts = spark.read.parquet(f"{root}/counts")
+    return counts.select("received_date", *runs.COUNT_COLUMNS)
+
+
+# Payloads, generation and models -------------------------------------------
+
+def ingest_run_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.sources.payloads import ingest_run_payloads as ingest
+    return ingest(_t(spark, folder, "run_payloads")).accepted
+
+
+def payload_type_errors(spark: SparkSession, folder: str) -> DataFrame:
+    from chaosledger.sources.payloads import payload_type_errors as errors
+    return errors(_t(spark, folder, "run_payloads"))
+
+
+def generate_runs(spark: SparkSession, folder: str, as_of=None, num_days: int = 7,
+                  per_day: int = 50, seed: int = 0) -> DataFrame:
+    from chaosledger.sources.generate import generate_runs as generate
+    apps = _t(spark, folder, "apps")
+    as_of = as_of or _latest_day(apps, "created_at")
+    return generate(spark, apps, _t(spark, folder, "scenarios"), as_of, num_days, per_day, seed)
+
+
+def failure_risk_model(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
+    from chaosledger.operators import risk
+    return risk.failure_risk_model(_clean(spark, folder), seed)
