@@ -349,7 +349,6 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def load_raw(spark: SparkSession, folder: str) -> DataFrame:
     from chaosledger.plans import loading
     store = _store(spark, "load_raw")
-    store.create_all()
     store.append("raw", _t(spark, folder, "loaded_runs"))
     loading.load_raw(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
                      _t(spark, folder, "scenarios"))
@@ -359,7 +358,6 @@ def load_raw(spark: SparkSession, folder: str) -> DataFrame:
 def load_raw_resume(spark: SparkSession, folder: str) -> DataFrame:
     from chaosledger.plans import loading
     store = _store(spark, "load_raw_resume")
-    store.create_all()
     store.append("raw", _t(spark, folder, "loaded_runs"))
     loading.load_raw_resume(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
                             _t(spark, folder, "scenarios"))
@@ -371,7 +369,6 @@ def populate_staging(spark: SparkSession, folder: str, day=None) -> DataFrame:
     raw = _t(spark, folder, "loaded_runs")
     day = day or _latest_day(raw, "created_at")
     store = _store(spark, "populate_staging")
-    store.create_all()
     store.append("raw", raw)
     staged_at = dt.datetime.combine(day, dt.time(23, 59, 59))
     loading.populate_staging(store, day, _t(spark, folder, "apps"),
@@ -383,7 +380,6 @@ def refresh_metrics(spark: SparkSession, folder: str, dates=None) -> DataFrame:
     from chaosledger.plans import loading
     raw = _t(spark, folder, "loaded_runs")
     store = _store(spark, "refresh_metrics")
-    store.create_all()
     store.append("staging", raw.select("*", F.lit(None).cast("string").alias("app_name"),
                                        F.lit(None).cast("string").alias("scenario_name")))
     store.append("mart", _t(spark, folder, "metric_history"))
@@ -441,7 +437,6 @@ def _events_path(folder):
 def stream_dedup_raw(spark: SparkSession, folder: str) -> DataFrame:
     from chaosledger.streaming import runs
     store = _store(spark, "stream_dedup_raw")
-    store.create_all()
     store.append("raw", _t(spark, folder, "loaded_runs"))
     source = runs.read_run_stream(spark, _events_path(folder))
     runs.stream_dedup_raw(store, source, _t(spark, folder, "apps"),

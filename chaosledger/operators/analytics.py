@@ -15,15 +15,21 @@ from chaosledger.functions.rounding import percent_half_up, ratio_half_up, round
 from chaosledger.operators.cleaning import enrich
 from chaosledger.operators.metrics import COMPLIANT_UPTIME
 
-FAILED = F.col("status") == "failed"
-PASSED = F.col("status") == "passed"
+
+
+def _failed():
+    return F.col("status") == "failed"
+
+
+def _passed():
+    return F.col("status") == "passed"
 
 
 def rto_breach_runs(runs: DataFrame, apps: DataFrame) -> DataFrame:
     """Failed runs of known applications that took longer than the RTO."""
     rto = dimension(apps.select("app_id", "app_name", "rto_requirement_minutes"))
     limit_ms = F.col("rto_requirement_minutes").cast("bigint") * 60000
-    return (runs.filter(FAILED).join(rto, "app_id", "inner")
+    return (runs.filter(_failed()).join(rto, "app_id", "inner")
             .filter(F.col("duration_ms") > limit_ms)
             .select("test_id", "app_id", "app_name", "scenario_id", "start_time",
                     "duration_ms", "rto_requirement_minutes",
@@ -40,9 +46,9 @@ def app_scorecard(runs: DataFrame, apps: DataFrame) -> DataFrame:
     e = enrich(runs)
     daily = e.groupBy(F.col("test_date"), "app_id").agg(
         F.count("status").alias("total"),
-        F.count_if(PASSED).alias("passed"),
-        F.count_if(FAILED).alias("failed"),
-        F.sum(F.when(FAILED, F.col("duration_ms").cast("long"))).alias("failed_ms"),
+        F.count_if(_passed()).alias("passed"),
+        F.count_if(_failed()).alias("failed"),
+        F.sum(F.when(_failed(), F.col("duration_ms").cast("long"))).alias("failed_ms"),
         F.count_if(F.col("is_critical_failure")).alias("critical"),
     )
     day_uptime = round2_half_even(F.try_divide(F.col("passed").cast("double"), F.col("total"))
@@ -72,8 +78,8 @@ def scenario_app_matrix(runs: DataFrame) -> DataFrame:
     scenario and overall; NULL stands for all."""
     agg = runs.cube("app_id", "scenario_id").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.count_if(FAILED).alias("failed_runs"),
-        F.count_if(PASSED).alias("_passed"),
+        F.count_if(_failed()).alias("failed_runs"),
+        F.count_if(_passed()).alias("_passed"),
     )
     return agg.select("app_id", "scenario_id", "runs", "failed_runs",
                       percent_half_up("_passed", "runs").alias("pass_rate"))
@@ -83,7 +89,7 @@ def hourly_failure_profile(runs: DataFrame) -> DataFrame:
     """Runs, failures and critical failures per scenario and hour of day."""
     return enrich(runs).groupBy("scenario_id", "test_hour").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.count_if(FAILED).alias("failed_runs"),
+        F.count_if(_failed()).alias("failed_runs"),
         F.count_if(F.col("is_critical_failure")).alias("critical_failures"),
     )
 
@@ -96,7 +102,7 @@ def failure_reason_counts(runs: DataFrame) -> DataFrame:
     """
     with duplicate_keys_last_wins(runs.sparkSession):
         meta = F.try_parse_json("metadata_json")
-        fields = runs.filter(FAILED).select(
+        fields = runs.filter(_failed()).select(
             string_field(meta, "failure_reason").alias("failure_reason"),
             int_field(meta, "retry_count").alias("retry_count"),
         )
@@ -106,7 +112,7 @@ def failure_reason_counts(runs: DataFrame) -> DataFrame:
 def critical_failures_daily(runs: DataFrame) -> DataFrame:
     """Per (start date, application) with failures: failed and critical
     counts and the longest failure in minutes."""
-    return (enrich(runs).filter(FAILED).groupBy("test_date", "app_id").agg(
+    return (enrich(runs).filter(_failed()).groupBy("test_date", "app_id").agg(
         F.count(F.lit(1)).alias("failed_runs"),
         F.count_if(F.col("is_critical_failure")).alias("critical_failures"),
         F.max("duration_minutes").alias("max_failed_minutes"),
@@ -133,7 +139,7 @@ def slowest_recoveries(runs: DataFrame, n: int = 10) -> DataFrame:
     so at most n rows per scenario and task cross the network.
     """
     w = Window.partitionBy("scenario_id").orderBy(F.desc("duration_ms"), F.asc("test_id"))
-    ranked = runs.filter(FAILED).select(
+    ranked = runs.filter(_failed()).select(
         "scenario_id", F.row_number().over(w).alias("position"),
         "test_id", "app_id", "duration_ms", "start_time")
     return ranked.filter(F.col("position") <= n)
@@ -160,7 +166,7 @@ def ingestion_lag_quantiles(runs: DataFrame) -> DataFrame:
 def duration_quantiles(runs: DataFrame) -> DataFrame:
     """Per scenario: failed runs and the 50th, 90th and 99th percentile of
     their duration in milliseconds."""
-    agg = runs.filter(FAILED).groupBy("scenario_id").agg(
+    agg = runs.filter(_failed()).groupBy("scenario_id").agg(
         F.count(F.lit(1)).alias("failed_runs"),
         F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("_q"),
     )
@@ -187,5 +193,5 @@ def run_sample_for_review(runs: DataFrame, seed: int = 7, fraction_failed: float
     """A reproducible stratified sample of clean runs, heavier on failures;
     a sampling report. Each run is kept when its draw falls under its
     status's fraction, so reruns at any partitioning agree."""
-    fraction = F.when(FAILED, F.lit(fraction_failed)).otherwise(F.lit(fraction_passed))
+    fraction = F.when(_failed(), F.lit(fraction_failed)).otherwise(F.lit(fraction_passed))
     return runs.filter(sample_draw(seed) < fraction)

@@ -182,3 +182,86 @@ def transform_batch(events: DataFrame) -> TransformedBatch:
         "test_hour", "test_date", "duration_minutes", "is_critical_failure",
     )
     return TransformedBatch(runs=runs, counts=cleaning_counts(events))
+
+
+# Reference SQL (DuckDB) stating what the cleaning operators return, over a
+# view run_events. Tests compare the operators with it.
+
+_ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"
+
+
+def duckdb_wallclock(c: str) -> str:
+    """DuckDB expression parsing ISO text as parse_wallclock does."""
+    return (f"(CASE WHEN regexp_matches({c}, '{_ISO}') THEN try_cast("
+            f"regexp_extract({c}, '{_ISO}', 1) || ' ' || regexp_extract({c}, '{_ISO}', 2)"
+            f" AS TIMESTAMP) END)")
+
+
+IS_VALID_SQL = (
+    "coalesce(test_id IS NOT NULL AND app_id IS NOT NULL AND scenario_id IS NOT NULL"
+    " AND start_time IS NOT NULL AND end_time IS NOT NULL AND duration_ms IS NOT NULL"
+    " AND status IS NOT NULL AND status IN ('passed', 'failed') AND duration_ms > 0"
+    f" AND app_id > 0 AND {duckdb_wallclock('start_time')} IS NOT NULL"
+    f" AND {duckdb_wallclock('end_time')} IS NOT NULL, false)"
+)
+
+VALIDATE_RECORDS_SQL = f"SELECT ingest_seq, test_id, {IS_VALID_SQL} AS is_valid FROM run_events"
+
+FILTER_VALID_SQL = f"SELECT * FROM run_events WHERE {IS_VALID_SQL}"
+
+PARSE_TIMESTAMPS_SQL = (
+    f"SELECT ingest_seq, test_id, {duckdb_wallclock('start_time')} AS start_time,"
+    f" {duckdb_wallclock('end_time')} AS end_time FROM run_events"
+)
+
+DEDUP_KEEP_FIRST_SQL = (
+    "SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER"
+    " (PARTITION BY test_id ORDER BY ingest_seq) AS _r FROM run_events"
+    " WHERE test_id IS NOT NULL) WHERE _r = 1"
+)
+
+CLEAN_RUNS_SQL = (
+    f"SELECT test_id, app_id, scenario_id, {duckdb_wallclock('start_time')} AS start_time,"
+    f" {duckdb_wallclock('end_time')} AS end_time, duration_ms, status, error_message,"
+    " metadata_json, ingest_seq, received_at FROM (SELECT *, row_number() OVER"
+    f" (PARTITION BY test_id ORDER BY ingest_seq) AS _r FROM run_events WHERE {IS_VALID_SQL})"
+    " WHERE _r = 1"
+)
+
+ENRICH_RUNS_SQL = (
+    "SELECT *, CAST(hour(start_time) AS INTEGER) AS test_hour,"
+    " CAST(start_time AS DATE) AS test_date,"
+    " duration_ms / 60000::DOUBLE AS duration_minutes,"
+    " (status = 'failed' AND duration_ms / 60000::DOUBLE > 5) AS is_critical_failure"
+    f" FROM ({CLEAN_RUNS_SQL})"
+)
+
+FORMAT_TIMESTAMPS_SQL = (
+    "SELECT test_id, strftime(start_time, '%Y-%m-%dT%H:%M:%S.%f') AS start_time,"
+    " strftime(end_time, '%Y-%m-%dT%H:%M:%S.%f') AS end_time"
+    f" FROM ({CLEAN_RUNS_SQL})"
+)
+
+PROJECT_RAW_SQL = (
+    "SELECT test_id, app_id, scenario_id, start_time, end_time, duration_ms, status,"
+    f" error_message, metadata_json FROM ({CLEAN_RUNS_SQL})"
+)
+
+TRANSFORM_BATCH_SQL = (
+    "SELECT test_id, app_id, scenario_id,"
+    " strftime(start_time, '%Y-%m-%dT%H:%M:%S.%f') AS start_time,"
+    " strftime(end_time, '%Y-%m-%dT%H:%M:%S.%f') AS end_time, duration_ms, status,"
+    " error_message, metadata_json, test_hour, test_date, duration_minutes,"
+    f" is_critical_failure FROM ({ENRICH_RUNS_SQL})"
+)
+
+CLEANING_COUNTS_SQL = (
+    "SELECT records_in, valid_records, records_cleaned,"
+    " records_in - valid_records AS invalid_removed,"
+    " valid_records - records_cleaned AS duplicates_removed,"
+    " records_in - records_cleaned AS total_removed"
+    f" FROM (SELECT count(*) AS records_in, count(*) FILTER (WHERE {IS_VALID_SQL})"
+    " AS valid_records,"
+    f" count(DISTINCT CASE WHEN {IS_VALID_SQL} THEN test_id END) AS records_cleaned"
+    " FROM run_events)"
+)

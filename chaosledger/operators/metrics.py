@@ -69,3 +69,55 @@ def metrics_summary(metrics: DataFrame) -> DataFrame:
         F.count_if(F.col("rto_compliant")).alias("compliant_rows"),
         F.count(F.lit(1)).alias("total_rows"),
     )
+
+
+# Reference SQL (DuckDB) for the metrics over a view run_events.
+
+def daily_metrics_sql(runs_sql: str) -> str:
+    """DuckDB SQL of daily_metrics over the clean runs that runs_sql gives."""
+    uptime = ("round_even(count(*) FILTER (WHERE status = 'passed')::DOUBLE"
+              " / count(status) * 100 * 100, 0) / 100")
+    return (
+        "SELECT CAST(start_time AS DATE) AS test_date, app_id,"
+        " count(status) AS total_tests,"
+        " count(*) FILTER (WHERE status = 'passed') AS passed_tests,"
+        " count(*) FILTER (WHERE status = 'failed') AS failed_tests,"
+        " sum(duration_ms)::DOUBLE / count(duration_ms) AS avg_duration_ms,"
+        " max(duration_ms) AS max_duration_ms,"
+        " coalesce(round_even((sum(duration_ms) FILTER (WHERE status = 'failed'))::DOUBLE"
+        " / count(*) FILTER (WHERE status = 'failed') / 60000 * 100, 0) / 100, 0.0)"
+        " AS mttr_minutes,"
+        f" {uptime} AS uptime_percentage, {uptime} >= 99.0 AS rto_compliant"
+        f" FROM ({runs_sql}) WHERE start_time IS NOT NULL AND app_id IS NOT NULL"
+        " GROUP BY 1, 2"
+    )
+
+
+def project_metrics_sql(metrics_sql: str) -> str:
+    """DuckDB SQL of project_metrics over the daily metrics metrics_sql gives."""
+    return (
+        "SELECT CAST(app_id AS INTEGER) AS app_id, test_date AS metric_date,"
+        " CAST(total_tests AS INTEGER) AS total_tests,"
+        " CAST(passed_tests AS INTEGER) AS passed_tests,"
+        " CAST(failed_tests AS INTEGER) AS failed_tests,"
+        " CAST(uptime_percentage AS DECIMAL(5,2)) AS uptime_percentage,"
+        " CAST(trunc(avg_duration_ms) AS INTEGER) AS avg_duration_ms,"
+        " CAST(mttr_minutes AS DECIMAL(10,2)) AS mttr_minutes, rto_compliant"
+        f" FROM ({metrics_sql})"
+    )
+
+
+def _clean_sql() -> str:
+    from chaosledger.operators.cleaning import CLEAN_RUNS_SQL
+    return CLEAN_RUNS_SQL
+
+
+DAILY_METRICS_SQL = daily_metrics_sql(_clean_sql())
+
+PROJECT_METRICS_SQL = project_metrics_sql(DAILY_METRICS_SQL)
+
+METRICS_SUMMARY_SQL = (
+    "SELECT coalesce(avg(uptime_percentage), 0.0) AS avg_uptime,"
+    " count(*) FILTER (WHERE rto_compliant) AS compliant_rows, count(*) AS total_rows"
+    f" FROM ({DAILY_METRICS_SQL})"
+)

@@ -134,7 +134,7 @@ def load_raw(store: LayerStore, events: DataFrame, apps: DataFrame,
               .when(~F.col("_scenario_known"), "unknown scenario_id"))
     violations = (v.select("ingest_seq", "test_id", reason.alias("reason"))
                   .filter(F.col("reason").isNotNull()))
-    violations = violations.checkpoint()
+    violations = store.stash(violations, "violations")
     if violations.limit(1).count() > 0:
         flagged.unpersist()
         return RawLoad(rows_inserted=0, violations=violations)
@@ -153,12 +153,12 @@ def load_raw_resume(store: LayerStore, events: DataFrame, apps: DataFrame,
     """Append a cleaned batch to raw, quarantining bad rows and skipping
     runs raw already has, so a rerun loads nothing twice.
 
-    The new rows are saved to the checkpoint folder before the append, so
-    the count and the write see the same rows even if tasks are retried.
+    The new rows are saved to the work folder before the append, so the
+    count and the write see the same rows even if tasks are retried.
     """
     split = split_batch(events, apps, scenarios, per_arrival_day, clean_first)
-    new = first_new_runs(split.loadable, store.read("raw")).checkpoint()
-    quarantine = split.quarantine.checkpoint()
+    new = store.stash(first_new_runs(split.loadable, store.read("raw")), "new_raw")
+    quarantine = store.stash(split.quarantine, "quarantine")
     store.append("quarantine", quarantine)
     store.append("raw", new.select(*RAW_TABLE_COLUMNS))
     per_day = (new.groupBy(F.col("_day").alias("run_date"))
@@ -184,11 +184,11 @@ def _on_day(c: str, day) -> Column:
 def stage_new_runs(store: LayerStore, raw_rows: DataFrame, apps: DataFrame,
                    scenarios: DataFrame, staged_at) -> DataFrame:
     """Stage raw rows whose test id staging lacks, with current names.
-    Returns the rows staged, saved to the checkpoint folder."""
+    Returns the rows staged, saved to the work folder."""
     present = keys_present(store.read("staging"), raw_rows)
     new = raw_rows.join(present, "test_id", "left_anti")
-    staged = (stage_enrich(new, apps, scenarios).withColumn("created_at", _ts(staged_at))
-              .checkpoint())
+    staged = store.stash(
+        stage_enrich(new, apps, scenarios).withColumn("created_at", _ts(staged_at)), "staged")
     store.append("staging", staged)
     return staged
 
@@ -239,7 +239,7 @@ def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at, run_date=None) -
     and the mart is rewritten from that copy; `finish_pending` replays a
     rewrite that a stop cut short, so no kept row is lost.
     """
-    fresh = fresh.checkpoint()
+    fresh = store.stash(fresh, "fresh_metrics")
     dates = fresh.select("metric_date").distinct()
     mart = store.read("mart")
     current = store.read_partitions("mart", dates)
@@ -288,7 +288,6 @@ def initialize(store: LayerStore, raw: DataFrame, apps: DataFrame, scenarios: Da
                mart: DataFrame) -> None:
     """Start state of the layers: raw as given, staging as raw with names,
     the mart as given."""
-    store.create_all()
     store.append("raw", raw.select(*RAW_TABLE_COLUMNS))
     store.append("staging", stage_enrich(raw, apps, scenarios))
     store.append("mart", mart.select(*MART_COLUMNS))

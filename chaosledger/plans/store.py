@@ -9,6 +9,7 @@ date from a saved copy, so a rerun after a stop completes the work.
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,11 +59,19 @@ class LayerStore:
             return T.StructType(schema.fields + [T.StructField(part, T.DateType())])
         return schema
 
+    def _stored(self, name: str) -> DataFrame:
+        schema = self._stored_schema(name)
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            return self.spark.createDataFrame([], schema)
+
     def read(self, name: str) -> DataFrame:
-        """The table's rows with its declared columns."""
-        schema = LAYOUT[name][0]
-        df = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
-        return df.select(*schema.fieldNames())
+        """The table's rows with its declared columns; a table never written
+        reads as empty."""
+        return self._stored(name).select(*LAYOUT[name][0].fieldNames())
 
     def read_partitions(self, name: str, dates: DataFrame) -> DataFrame:
         """Rows of the partitions whose date is in `dates` (one column).
@@ -71,9 +80,18 @@ class LayerStore:
         at run time.
         """
         schema, part, _ = LAYOUT[name]
-        stored = self.spark.read.schema(self._stored_schema(name)).parquet(self.path(name))
         keys = dates.toDF(part)
-        return stored.join(keys, part, "left_semi").select(*schema.fieldNames())
+        return self._stored(name).join(keys, part, "left_semi").select(*schema.fieldNames())
+
+    def stash(self, df: DataFrame, label: str) -> DataFrame:
+        """df written once to this store's work folder and read back.
+
+        Cuts the lineage, so later uses read the same rows without
+        recomputing them, and the copy survives the loss of executors.
+        """
+        path = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
         schema, part, expr = LAYOUT[name]

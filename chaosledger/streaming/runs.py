@@ -45,9 +45,9 @@ def load_stream_batch(store: LayerStore, batch: DataFrame, apps: DataFrame,
                       scenarios: DataFrame) -> DataFrame:
     """Load one micro-batch into raw: valid rows with a UUID and known ids,
     per canonical test id the earliest row, ids raw has skipped. Returns
-    the rows appended, saved to the checkpoint folder."""
+    the rows appended, saved to the work folder."""
     split = loading.split_batch(batch, apps, scenarios, clean_first=False)
-    new = loading.first_new_runs(split.loadable, store.read("raw")).checkpoint()
+    new = store.stash(loading.first_new_runs(split.loadable, store.read("raw")), "new_raw")
     _quarantine_new(store, split.quarantine)
     store.append("raw", new.select(*RAW_TABLE_COLUMNS))
     return new
