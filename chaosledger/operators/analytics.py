@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from chaosledger.functions.joins import dimension
 from chaosledger.functions.json import duplicate_keys_last_wins, int_field, string_field
 from chaosledger.functions.rounding import percent_half_up, ratio_half_up, round2_half_even
-from chaosledger.operators.cleaning import enrich
+from chaosledger.functions import duckdb_sql as dsql
+from chaosledger.operators.cleaning import CLEAN_RUNS_SQL, ENRICH_RUNS_SQL, enrich
 from chaosledger.operators.metrics import COMPLIANT_UPTIME
 
 
@@ -195,3 +196,75 @@ def run_sample_for_review(runs: DataFrame, seed: int = 7, fraction_failed: float
     status's fraction, so reruns at any partitioning agree."""
     fraction = F.when(_failed(), F.lit(fraction_failed)).otherwise(F.lit(fraction_passed))
     return runs.filter(sample_draw(seed) < fraction)
+
+
+# Reference SQL (DuckDB) over views run_events, apps and scenarios.
+
+_ENRICHED = f"({ENRICH_RUNS_SQL})"
+_CLEAN = f"({CLEAN_RUNS_SQL})"
+
+RTO_BREACH_RUNS_SQL = (
+    "SELECT c.test_id, c.app_id, a.app_name, c.scenario_id, c.start_time, c.duration_ms,"
+    " a.rto_requirement_minutes,"
+    " CAST(c.duration_ms - a.rto_requirement_minutes::BIGINT * 60000 AS BIGINT) AS overrun_ms"
+    f" FROM {_CLEAN} c JOIN apps a ON c.app_id = a.app_id WHERE c.status = 'failed'"
+    " AND c.duration_ms > a.rto_requirement_minutes::BIGINT * 60000"
+)
+
+APP_SCORECARD_SQL = (
+    "WITH d AS (SELECT test_date, app_id, count(status) AS total,"
+    " count(*) FILTER (WHERE status = 'passed') AS passed,"
+    " count(*) FILTER (WHERE status = 'failed') AS failed,"
+    " sum(duration_ms) FILTER (WHERE status = 'failed') AS failed_ms,"
+    " count(*) FILTER (WHERE is_critical_failure) AS critical"
+    f" FROM {_ENRICHED} GROUP BY 1, 2), p AS (SELECT app_id, count(*) AS days_with_runs,"
+    " count(*) FILTER (WHERE round_even(passed::DOUBLE / total * 100 * 100, 0) / 100"
+    " >= 99.0) AS compliant_days, CAST(sum(total) AS BIGINT) AS total_tests,"
+    " sum(passed) AS passed, CAST(sum(failed) AS BIGINT) AS failed_tests,"
+    " sum(failed_ms) AS failed_ms, CAST(sum(critical) AS BIGINT) AS critical_failures"
+    " FROM d GROUP BY app_id)"
+    " SELECT p.app_id, a.app_name, a.rto_requirement_minutes, a.is_critical,"
+    " days_with_runs, compliant_days, total_tests, failed_tests,"
+    f" {dsql.half_up('passed', 'total_tests', 100, 5)} AS uptime_percentage,"
+    f" coalesce({dsql.half_up('coalesce(failed_ms, 0)', 'failed_tests * 60000', 1, 10)},"
+    " 0) AS mttr_minutes, critical_failures"
+    " FROM p LEFT JOIN apps a ON p.app_id = a.app_id"
+)
+
+SCENARIO_APP_MATRIX_SQL = (
+    "SELECT app_id, scenario_id, runs, failed_runs,"
+    f" {dsql.half_up('passed', 'runs', 100, 5)} AS pass_rate FROM (SELECT app_id,"
+    " scenario_id, count(*) AS runs, count(*) FILTER (WHERE status = 'failed')"
+    " AS failed_runs, count(*) FILTER (WHERE status = 'passed') AS passed"
+    f" FROM {_CLEAN} GROUP BY CUBE (app_id, scenario_id))"
+)
+
+HOURLY_FAILURE_PROFILE_SQL = (
+    "SELECT scenario_id, test_hour, count(*) AS runs,"
+    " count(*) FILTER (WHERE status = 'failed') AS failed_runs,"
+    " count(*) FILTER (WHERE is_critical_failure) AS critical_failures"
+    f" FROM {_ENRICHED} GROUP BY 1, 2"
+)
+
+CRITICAL_FAILURES_DAILY_SQL = (
+    "SELECT test_date, app_id, count(*) AS failed_runs,"
+    " count(*) FILTER (WHERE is_critical_failure) AS critical_failures,"
+    f" max(duration_minutes) AS max_failed_minutes FROM {_ENRICHED}"
+    " WHERE status = 'failed' GROUP BY 1, 2"
+)
+
+LATE_ARRIVALS_SQL = (
+    "SELECT test_date, count(*) AS runs,"
+    " count(*) FILTER (WHERE CAST(received_at AS DATE) > test_date) AS late_runs,"
+    " CAST(max(date_diff('day', test_date, CAST(received_at AS DATE))) AS INTEGER)"
+    " AS max_lag_days,"
+    " count(*) FILTER (WHERE CAST(received_at AS DATE) > test_date) > 0 AS refresh_needed"
+    f" FROM (SELECT *, CAST(start_time AS DATE) AS test_date FROM {_CLEAN}) GROUP BY 1"
+)
+
+SLOWEST_RECOVERIES_SQL = (
+    "SELECT scenario_id, CAST(position AS INTEGER) AS position, test_id, app_id,"
+    " duration_ms, start_time FROM (SELECT *, row_number() OVER (PARTITION BY scenario_id"
+    f" ORDER BY duration_ms DESC, test_id) AS position FROM {_CLEAN}"
+    " WHERE status = 'failed') WHERE position <= 10"
+)

@@ -8,10 +8,12 @@ run them before writing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaosledger.functions import duckdb_sql as dsql
 from chaosledger.functions.ids import canonical_uuid, is_uuid
 from chaosledger.functions.joins import dimension
 from chaosledger.functions.json import duplicate_keys_last_wins, is_json_text
 from chaosledger.functions.timestamps import parse_wallclock
+from chaosledger.operators.cleaning import CLEAN_RUNS_SQL, duckdb_wallclock
 from chaosledger.schemas import MAX_STATUS_LENGTH, REQUIRED_COLUMNS, STATUSES
 
 
@@ -136,3 +138,72 @@ def unmapped_dimensions(staged: DataFrame) -> DataFrame:
         F.count_if(F.col("app_name").isNull()).alias("unmapped_apps"),
         F.count_if(F.col("scenario_name").isNull()).alias("unmapped_scenarios"),
     )
+
+
+# Reference SQL (DuckDB) over views run_events, loaded_runs, apps, scenarios.
+
+_ISSUES = "null_app_ids + null_status + invalid_status_values + invalid_duration"
+
+QUALITY_CHECKS_SQL = (
+    f"SELECT *, {_ISSUES} AS total_issues, CASE WHEN total_records = 0 THEN 'failed'"
+    f" WHEN {_ISSUES} > 0 THEN 'warning' ELSE 'passed' END AS verdict FROM ("
+    "SELECT count(*) AS total_records,"
+    " count(*) FILTER (WHERE app_id IS NULL) AS null_app_ids,"
+    " count(*) FILTER (WHERE status IS NULL) AS null_status,"
+    " count(*) FILTER (WHERE status IS NULL OR status NOT IN ('passed', 'failed'))"
+    " AS invalid_status_values,"
+    " count(*) FILTER (WHERE duration_ms <= 0) AS invalid_duration FROM run_events)"
+)
+
+CHECK_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT ingest_seq, '{c}' AS column_name FROM run_events WHERE {c} IS NULL"
+    for c in REQUIRED_COLUMNS)
+
+CHECK_DOMAIN_SQL = (
+    "SELECT ingest_seq, status FROM run_events"
+    " WHERE status IS NOT NULL AND status NOT IN ('passed', 'failed')"
+)
+
+CHECK_UNIQUE_SQL = (
+    f"SELECT g.test_id, g.deliveries, r.test_id IS NOT NULL AS in_raw FROM ("
+    f"SELECT {dsql.canonical_uuid('test_id')} AS test_id, count(DISTINCT ingest_seq)"
+    f" AS deliveries FROM run_events WHERE {dsql.is_uuid('test_id')} GROUP BY 1) g"
+    " LEFT JOIN (SELECT DISTINCT test_id FROM loaded_runs) r ON g.test_id = r.test_id"
+    " WHERE g.deliveries > 1 OR r.test_id IS NOT NULL"
+)
+
+CHECK_FOREIGN_KEYS_SQL = (
+    "SELECT ingest_seq, app_id, scenario_id, CASE WHEN ba AND bs THEN 'both' WHEN ba"
+    " THEN 'app' ELSE 'scenario' END AS missing FROM (SELECT e.ingest_seq, e.app_id,"
+    " e.scenario_id, (e.app_id IS NOT NULL AND a.app_id IS NULL) AS ba,"
+    " (e.scenario_id IS NOT NULL AND s.scenario_id IS NULL) AS bs FROM run_events e"
+    " LEFT JOIN apps a ON e.app_id = a.app_id"
+    " LEFT JOIN scenarios s ON e.scenario_id = s.scenario_id) WHERE ba OR bs"
+)
+
+RESEND_CONFLICTS_SQL = (
+    "SELECT * FROM (SELECT test_id, count(DISTINCT ingest_seq) AS deliveries,"
+    " count(DISTINCT {'a': app_id, 'b': scenario_id, 'c': start_time, 'd': end_time,"
+    " 'e': duration_ms, 'f': status, 'g': error_message, 'h': metadata_json}) AS versions,"
+    " min(ingest_seq) AS first_ingest_seq FROM run_events WHERE test_id IS NOT NULL"
+    " GROUP BY test_id) WHERE versions > 1"
+)
+
+UNMAPPED_DIMENSIONS_SQL = (
+    "SELECT count(*) AS rows_staged, count(*) FILTER (WHERE a.app_id IS NULL)"
+    " AS unmapped_apps, count(*) FILTER (WHERE s.scenario_id IS NULL) AS unmapped_scenarios"
+    f" FROM ({CLEAN_RUNS_SQL}) c LEFT JOIN apps a ON c.app_id = a.app_id"
+    " LEFT JOIN scenarios s ON c.scenario_id = s.scenario_id"
+)
+
+# The JSON rule of check_types is left out here: the engines differ on
+# repeated keys, which are valid JSON for the raw table.
+CHECK_TYPES_NON_JSON_SQL = " UNION ALL ".join([
+    f"SELECT ingest_seq, 'test_id' AS column_name FROM run_events"
+    f" WHERE test_id IS NOT NULL AND NOT {dsql.is_uuid('test_id')}",
+    "SELECT ingest_seq, 'status' FROM run_events WHERE length(status) > 50",
+    f"SELECT ingest_seq, 'start_time' FROM run_events"
+    f" WHERE start_time IS NOT NULL AND {duckdb_wallclock('start_time')} IS NULL",
+    f"SELECT ingest_seq, 'end_time' FROM run_events"
+    f" WHERE end_time IS NOT NULL AND {duckdb_wallclock('end_time')} IS NULL",
+])

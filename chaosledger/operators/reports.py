@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaosledger.functions import duckdb_sql as dsql
 from chaosledger.functions.joins import dimension
 from chaosledger.functions.rounding import percent_half_up, ratio_half_up
 
@@ -195,3 +196,113 @@ def monthly_uptime_rollup(mart: DataFrame) -> DataFrame:
 def default_as_of(mart: DataFrame) -> dt.date:
     """The reporting date when none is given: the mart's newest date."""
     return mart.agg(F.max("metric_date")).first()[0]
+
+
+# Reference SQL (DuckDB) over views metric_history, apps, loaded_runs and
+# scenarios. The reporting date is the mart's newest date.
+
+_AS_OF = "(SELECT max(metric_date) FROM metric_history)"
+
+REPORT_DAILY_UPTIME_SQL = (
+    "SELECT m.app_id, a.app_name, m.metric_date, m.total_tests, m.passed_tests,"
+    " m.failed_tests, m.uptime_percentage, m.rto_compliant FROM metric_history m"
+    " LEFT JOIN apps a ON m.app_id = a.app_id ORDER BY m.metric_date DESC, m.app_id"
+)
+
+REPORT_RTO_COMPLIANCE_SQL = (
+    "SELECT app_name, rto_requirement_minutes, is_critical, total_tests_all_time,"
+    " compliant_days, non_compliant_days,"
+    f" {dsql.half_up('compliant_days', 'n', 100, 5)} AS compliance_percentage FROM ("
+    "SELECT a.app_name, a.rto_requirement_minutes, a.is_critical,"
+    " CAST(sum(m.total_tests) AS BIGINT) AS total_tests_all_time,"
+    " count(*) FILTER (WHERE m.rto_compliant) AS compliant_days,"
+    " count(*) FILTER (WHERE NOT m.rto_compliant) AS non_compliant_days, count(*) AS n"
+    " FROM metric_history m LEFT JOIN apps a ON m.app_id = a.app_id GROUP BY 1, 2, 3)"
+)
+
+REPORT_SCENARIO_STATS_SQL = (
+    "SELECT scenario_name, component_tested, test_count,"
+    f" {dsql.half_up('total_ms', 'n_ms')} AS avg_duration_ms,"
+    f" {dsql.half_up('total_ms', 'n_ms * 60000')} AS avg_duration_minutes,"
+    " passed_count, failed_count,"
+    f" {dsql.half_up('passed_count', 'test_count', 100, 5)} AS success_rate FROM ("
+    "SELECT s.scenario_name, s.component_tested, count(*) AS test_count,"
+    " sum(r.duration_ms) AS total_ms, count(r.duration_ms) AS n_ms,"
+    " count(*) FILTER (WHERE r.status = 'passed') AS passed_count,"
+    " count(*) FILTER (WHERE r.status = 'failed') AS failed_count FROM loaded_runs r"
+    " LEFT JOIN scenarios s ON r.scenario_id = s.scenario_id GROUP BY 1, 2)"
+)
+
+REPORT_WEEKLY_TREND_SQL = (
+    "SELECT metric_date, total_tests_per_day, total_passed_per_day, total_failed_per_day,"
+    f" {dsql.half_up('total_passed_per_day', 'total_tests_per_day', 100, 5)}"
+    " AS overall_uptime_percentage FROM (SELECT metric_date,"
+    " CAST(sum(total_tests) AS BIGINT) AS total_tests_per_day,"
+    " CAST(sum(passed_tests) AS BIGINT) AS total_passed_per_day,"
+    " CAST(sum(failed_tests) AS BIGINT) AS total_failed_per_day FROM metric_history"
+    f" WHERE metric_date >= {_AS_OF} - INTERVAL 7 DAY GROUP BY metric_date)"
+)
+
+AVG_MTTR_BY_APP_SQL = (
+    "SELECT app_id, CAST(sum(mttr_minutes) AS DOUBLE) / count(mttr_minutes) AS avg_mttr"
+    " FROM metric_history GROUP BY app_id"
+)
+
+RECENT_RTO_STATUS_SQL = (
+    "SELECT app_id, metric_date, rto_compliant FROM metric_history"
+    f" WHERE metric_date >= {_AS_OF} - INTERVAL 7 DAY"
+)
+
+UPTIME_HISTORY_SQL = "SELECT app_id, metric_date, uptime_percentage FROM metric_history"
+
+LATEST_METRICS_SQL = (
+    "SELECT * FROM metric_history ORDER BY metric_date DESC, app_id LIMIT 10"
+)
+
+RECENT_FAILURES_SQL = (
+    "SELECT r.test_id, r.app_id, s.scenario_name, r.start_time, r.duration_ms,"
+    " r.error_message FROM loaded_runs r LEFT JOIN scenarios s"
+    " ON r.scenario_id = s.scenario_id WHERE r.status = 'failed'"
+    " ORDER BY r.start_time DESC NULLS FIRST, r.test_id LIMIT 50"
+)
+
+TEAM_COMPLIANCE_SQL = (
+    "SELECT owner_team, apps_count, mart_rows, compliant_rows,"
+    f" {dsql.half_up('compliant_rows', 'mart_rows', 100, 5)} AS compliance_percentage"
+    " FROM (SELECT a.owner_team, count(DISTINCT m.app_id) AS apps_count,"
+    " count(*) AS mart_rows, count(*) FILTER (WHERE m.rto_compliant) AS compliant_rows"
+    " FROM metric_history m JOIN apps a ON m.app_id = a.app_id GROUP BY a.owner_team)"
+)
+
+ROLLING_UPTIME_7D_SQL = (
+    "SELECT app_id, metric_date, days_in_window, tests_7d, passed_7d,"
+    f" {dsql.half_up('passed_7d', 'tests_7d', 100, 5)} AS uptime_7d FROM ("
+    "SELECT m.app_id, m.metric_date, count(*) AS days_in_window,"
+    " CAST(sum(w.total_tests) AS BIGINT) AS tests_7d,"
+    " CAST(sum(w.passed_tests) AS BIGINT) AS passed_7d FROM metric_history m"
+    " JOIN metric_history w ON w.app_id = m.app_id"
+    " AND w.metric_date BETWEEN m.metric_date - INTERVAL 6 DAY AND m.metric_date"
+    " GROUP BY m.app_id, m.metric_date)"
+)
+
+COMPLIANCE_STREAKS_SQL = (
+    "WITH good AS (SELECT DISTINCT app_id, metric_date FROM metric_history"
+    " WHERE rto_compliant), isl AS (SELECT app_id, metric_date, date_diff('day',"
+    " DATE '1970-01-01', metric_date) - row_number() OVER (PARTITION BY app_id"
+    " ORDER BY metric_date) AS g FROM good), s AS (SELECT app_id, count(*) AS len,"
+    " min(metric_date) AS st, max(metric_date) AS en FROM isl GROUP BY app_id, g),"
+    " best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id"
+    " ORDER BY len DESC, st) AS r FROM s) WHERE r = 1)"
+    " SELECT a.app_id, CAST(coalesce(b.len, 0) AS INTEGER) AS longest_streak,"
+    " b.st AS streak_start, b.en AS streak_end"
+    " FROM (SELECT DISTINCT app_id FROM metric_history) a LEFT JOIN best b"
+    " ON a.app_id = b.app_id"
+)
+
+MONTHLY_UPTIME_ROLLUP_SQL = (
+    "SELECT app_id, month, tests, passed,"
+    f" {dsql.half_up('passed', 'tests', 100, 5)} AS uptime_percentage FROM ("
+    "SELECT app_id, CAST(date_trunc('month', metric_date) AS DATE) AS month,"
+    " CAST(sum(total_tests) AS BIGINT) AS tests, CAST(sum(passed_tests) AS BIGINT) AS passed"
+    " FROM metric_history GROUP BY ROLLUP (CAST(date_trunc('month', metric_date) AS DATE), app_id))"
+)
