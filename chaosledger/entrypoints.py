@@ -385,7 +385,8 @@ def refresh_metrics(spark: SparkSession, folder: str, dates=None) -> DataFrame:
     store.append("mart", _t(spark, folder, "metric_history"))
     if dates is None:
         dates = raw.select(F.to_date("start_time").alias("d")).distinct()
-    loading.refresh_metrics(store, dates, _load_ts(spark, folder))
+    loaded_at = raw.agg(F.max("created_at")).first()[0]
+    loading.refresh_metrics(store, dates, loaded_at)
     return store.read("mart")
 
 

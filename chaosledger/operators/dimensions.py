@@ -129,3 +129,63 @@ def stale_staged_names(staged: DataFrame, apps: DataFrame, current: DataFrame) -
     j = per_app.join(was, "app_id", "left").join(now, "app_id", "left")
     return (j.filter(~F.col("staged_name").eqNullSafe(F.col("current_name")))
             .select("app_id", "staged_name", "current_name", "staged_rows"))
+
+
+# Reference SQL (DuckDB) over views apps, app_changes and loaded_runs. The
+# load time is the newest change in the feed, as the entry points default.
+
+_FEED_TIME = "(SELECT max(changed_at) FROM app_changes)"
+_APP_SELECT = ("app_id, app_name, rto_requirement_minutes, is_critical, owner_team,"
+               " description, created_at, updated_at")
+
+SEED_DIMENSIONS_SQL = (
+    "WITH cand AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_name"
+    " ORDER BY change_id) AS _r FROM app_changes WHERE app_id IS NULL) WHERE _r = 1),"
+    " new AS (SELECT * FROM cand c WHERE NOT EXISTS (SELECT 1 FROM apps a"
+    " WHERE a.app_name = c.app_name) AND rto_requirement_minutes IS NOT NULL)"
+    f" SELECT {_APP_SELECT} FROM apps UNION ALL SELECT CAST((SELECT max(app_id) FROM apps)"
+    " + row_number() OVER (ORDER BY change_id) AS INTEGER), app_name,"
+    " rto_requirement_minutes, is_critical, owner_team, NULL,"
+    f" {_FEED_TIME}, {_FEED_TIME} FROM new"
+)
+
+
+def _upsert_sql(update_columns) -> str:
+    def pick(c):
+        if c in update_columns:
+            return f"CASE WHEN x.app_id IS NOT NULL THEN x.{c} ELSE a.{c} END AS {c}"
+        return f"CASE WHEN a.app_id IS NOT NULL THEN a.{c} ELSE x.{c} END AS {c}"
+
+    def applied(changes: str) -> str:
+        return (
+            f"SELECT coalesce(a.app_id, x.app_id) AS app_id, {pick('app_name')},"
+            f" {pick('rto_requirement_minutes')}, {pick('is_critical')}, {pick('owner_team')},"
+            " a.description,"
+            f" CASE WHEN a.app_id IS NOT NULL THEN a.created_at ELSE {_FEED_TIME} END"
+            " AS created_at,"
+            f" CASE WHEN a.app_id IS NOT NULL THEN a.updated_at ELSE {_FEED_TIME} END"
+            " AS updated_at, x.app_id IS NOT NULL AS _changed"
+            f" FROM apps a FULL OUTER JOIN ({changes}) x ON a.app_id = x.app_id"
+        )
+
+    winners = ("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY"
+               " change_id DESC) AS _r FROM app_changes WHERE app_id IS NOT NULL) WHERE _r = 1"
+               " AND rto_requirement_minutes IS NOT NULL")
+    first = applied(winners)
+    clashes = (f"SELECT app_id FROM ({first}) WHERE _changed AND app_name IN (SELECT app_name"
+               f" FROM ({first}) GROUP BY app_name HAVING count(*) > 1)")
+    accepted = f"SELECT * FROM ({winners}) WHERE app_id NOT IN ({clashes})"
+    return f"SELECT {_APP_SELECT} FROM ({applied(accepted)})"
+
+
+UPSERT_RECORDS_SQL = _upsert_sql(SUPPLIED_COLUMNS)
+
+UPSERT_COLUMNS_SQL = _upsert_sql(("rto_requirement_minutes", "owner_team"))
+
+STALE_STAGED_NAMES_SQL = (
+    f"WITH cur AS ({UPSERT_RECORDS_SQL}), per AS (SELECT app_id, count(*) AS n"
+    " FROM loaded_runs GROUP BY app_id)"
+    " SELECT p.app_id, a.app_name AS staged_name, c.app_name AS current_name,"
+    " p.n AS staged_rows FROM per p LEFT JOIN apps a ON p.app_id = a.app_id"
+    " LEFT JOIN cur c ON p.app_id = c.app_id WHERE a.app_name IS DISTINCT FROM c.app_name"
+)

@@ -14,13 +14,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaosledger.functions import duckdb_sql as dsql
 from chaosledger.functions.ids import canonical_uuid, is_uuid
 from chaosledger.functions.joins import is_small
 from chaosledger.functions.keys import max_or_zero, sequence_ids, upsert
 from chaosledger.functions.timestamps import parse_wallclock
 from chaosledger.operators.checks import quality_checks
-from chaosledger.operators.cleaning import clean_runs, is_valid_record
-from chaosledger.operators.metrics import daily_metrics, project_metrics
+from chaosledger.operators.cleaning import (CLEAN_RUNS_SQL, IS_VALID_SQL, clean_runs,
+                                            duckdb_wallclock, is_valid_record)
+from chaosledger.operators.metrics import (daily_metrics, daily_metrics_sql, project_metrics,
+                                           project_metrics_sql)
 from chaosledger.operators.staging import known_ids, stage_enrich
 from chaosledger.plans.store import LayerStore
 from chaosledger.schemas import MART_COLUMNS, MART_MEASURES, RAW_TABLE_COLUMNS
@@ -89,12 +92,15 @@ def split_batch(events: DataFrame, apps: DataFrame, scenarios: DataFrame,
     return Split(loadable=shaped, quarantine=quarantine)
 
 
-def first_new_runs(loadable: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per canonical test id not yet in raw, the earliest loadable row by
-    arrival day and sequence."""
+def first_new_runs(loadable: DataFrame, raw: DataFrame, per_arrival_day: bool = False
+                   ) -> DataFrame:
+    """Per canonical test id not yet in raw, the loadable row with the
+    smallest ingest_seq; in a day-by-day replay, the smallest of the first
+    arrival day that has one."""
     present = keys_present(raw, loadable)
     fresh = loadable.join(present, "test_id", "left_anti")
-    w = Window.partitionBy("test_id").orderBy("_day", "ingest_seq")
+    order = ["_day", "ingest_seq"] if per_arrival_day else ["ingest_seq"]
+    w = Window.partitionBy("test_id").orderBy(*order)
     return fresh.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
@@ -157,7 +163,8 @@ def load_raw_resume(store: LayerStore, events: DataFrame, apps: DataFrame,
     count and the write see the same rows even if tasks are retried.
     """
     split = split_batch(events, apps, scenarios, per_arrival_day, clean_first)
-    new = store.stash(first_new_runs(split.loadable, store.read("raw")), "new_raw")
+    new = store.stash(first_new_runs(split.loadable, store.read("raw"), per_arrival_day),
+                      "new_raw")
     quarantine = store.stash(split.quarantine, "quarantine")
     store.append("quarantine", quarantine)
     store.append("raw", new.select(*RAW_TABLE_COLUMNS))
@@ -406,3 +413,177 @@ def mart_reconciliation(raw: DataFrame, mart: DataFrame) -> DataFrame:
                      F.col("m_uptime_percentage").alias("mart_uptime_percentage"),
                      F.col("r_uptime_percentage").alias("recomputed_uptime_percentage"))
             .filter(F.col("issue").isNotNull()))
+
+
+# Reference SQL (DuckDB) over views run_events, loaded_runs, apps, scenarios
+# and metric_history, stating the layers' contents after each job. Load
+# times default as the jobs' entry points set them.
+
+RAW_SELECT = ("test_id, app_id, scenario_id, start_time, end_time, duration_ms, status,"
+              " error_message, metadata_json, created_at")
+
+
+def loadable_sql(source: str = "run_events", per_day: bool = False,
+                 clean_first: bool = True) -> str:
+    """Valid rows of `source` with a UUID and known ids, raw-shaped, with
+    _day and ingest_seq; cleaned first as split_batch does."""
+    base = (f"SELECT *, CAST(received_at AS DATE) AS _day FROM ({source})"
+            f" WHERE {IS_VALID_SQL}")
+    if clean_first:
+        part = "_day, test_id" if per_day else "test_id"
+        base = (f"SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY"
+                f" {part} ORDER BY ingest_seq) AS _r FROM ({base})) WHERE _r = 1")
+    return (
+        f"SELECT {dsql.canonical_uuid('b.test_id')} AS test_id, b.app_id, b.scenario_id,"
+        f" {duckdb_wallclock('b.start_time')} AS start_time,"
+        f" {duckdb_wallclock('b.end_time')} AS end_time, b.duration_ms, b.status,"
+        " b.error_message, b.metadata_json, b.received_at AS created_at, b._day, b.ingest_seq"
+        f" FROM ({base}) b JOIN apps a ON b.app_id = a.app_id"
+        f" JOIN scenarios s ON b.scenario_id = s.scenario_id WHERE {dsql.is_uuid('b.test_id')}"
+    )
+
+
+def new_runs_sql(source: str = "run_events", per_day: bool = False,
+                 clean_first: bool = True) -> str:
+    """Per canonical id missing from loaded_runs, its first loadable row."""
+    order = "_day, ingest_seq" if per_day else "ingest_seq"
+    return (
+        f"SELECT {RAW_SELECT} FROM (SELECT *, row_number() OVER (PARTITION BY test_id"
+        f" ORDER BY {order}) AS _r FROM ({loadable_sql(source, per_day, clean_first)}) l"
+        " WHERE test_id NOT IN (SELECT test_id FROM loaded_runs)) WHERE _r = 1"
+    )
+
+
+LOAD_RAW_RESUME_SQL = f"SELECT * FROM loaded_runs UNION ALL {new_runs_sql()}"
+
+STREAM_DEDUP_RAW_SQL = (
+    f"SELECT * FROM loaded_runs UNION ALL {new_runs_sql(clean_first=False)}"
+)
+
+LOAD_RAW_SQL = (
+    f"WITH b AS (SELECT c.*, {dsql.canonical_uuid('c.test_id')} AS cid,"
+    " a.app_id IS NOT NULL AS ka, s.scenario_id IS NOT NULL AS ks"
+    f" FROM ({CLEAN_RUNS_SQL}) c LEFT JOIN apps a ON c.app_id = a.app_id"
+    " LEFT JOIN scenarios s ON c.scenario_id = s.scenario_id),"
+    " bad AS (SELECT count(*) AS n FROM b WHERE cid IS NULL OR NOT ka OR NOT ks"
+    " OR cid IN (SELECT test_id FROM loaded_runs)"
+    " OR cid IN (SELECT cid FROM b WHERE cid IS NOT NULL GROUP BY cid HAVING count(*) > 1))"
+    " SELECT * FROM loaded_runs UNION ALL SELECT cid, app_id, scenario_id, start_time,"
+    " end_time, duration_ms, status, error_message, metadata_json, received_at FROM b"
+    " WHERE (SELECT n FROM bad) = 0"
+)
+
+
+def mart_upsert_sql(fresh_sql: str, loaded_at_sql: str) -> str:
+    """metric_history upserted with the mart rows fresh_sql gives."""
+    measures = ("total_tests, passed_tests, failed_tests, uptime_percentage, avg_duration_ms,"
+                " mttr_minutes, rto_compliant")
+    fm = ", ".join(f"f.{c.strip()}" for c in measures.split(","))
+    return (
+        f"WITH f AS ({fresh_sql}), m AS (SELECT * FROM metric_history)"
+        " SELECT m.* FROM m WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.app_id = m.app_id"
+        " AND f.metric_date = m.metric_date)"
+        f" UNION ALL SELECT m.metric_id, f.app_id, f.metric_date, {fm}, m.created_at"
+        " FROM f JOIN m ON f.app_id = m.app_id AND f.metric_date = m.metric_date"
+        " UNION ALL SELECT CAST((SELECT coalesce(max(metric_id), 0) FROM m)"
+        " + row_number() OVER (ORDER BY f.metric_date, f.app_id) AS INTEGER), f.app_id,"
+        f" f.metric_date, {fm}, {loaded_at_sql} FROM f WHERE NOT EXISTS (SELECT 1 FROM m"
+        " WHERE m.app_id = f.app_id AND m.metric_date = f.metric_date)"
+    )
+
+
+def _fresh(runs_sql: str) -> str:
+    return project_metrics_sql(daily_metrics_sql(runs_sql))
+
+
+_RUN_EVENTS_LOAD_TIME = "(SELECT max(received_at) FROM run_events)"
+
+REFRESH_METRICS_SQL = mart_upsert_sql(_fresh("SELECT * FROM loaded_runs"),
+                                      "(SELECT max(created_at) FROM loaded_runs)")
+
+
+def _replay_sql(new_sql: str, dates_sql: str) -> str:
+    staged = (f"SELECT {RAW_SELECT} FROM loaded_runs UNION ALL {new_sql}")
+    runs = (f"SELECT * FROM ({staged}) WHERE CAST(start_time AS DATE) IN ({dates_sql})")
+    return mart_upsert_sql(_fresh(runs), _RUN_EVENTS_LOAD_TIME)
+
+
+_NEW_BY_DAY = new_runs_sql(per_day=True)
+BACKFILL_LAYERS_SQL = _replay_sql(
+    _NEW_BY_DAY, "SELECT CAST(received_at AS DATE) FROM run_events UNION SELECT"
+    f" CAST(start_time AS DATE) FROM ({_NEW_BY_DAY})")
+
+_NEW_STREAMED = new_runs_sql(clean_first=False)
+STREAM_RUNS_TO_MART_SQL = _replay_sql(
+    _NEW_STREAMED, f"SELECT CAST(start_time AS DATE) FROM ({_NEW_STREAMED})")
+
+_RUN_DAY = (f"(SELECT max(CAST({duckdb_wallclock('start_time')} AS DATE)) FROM run_events"
+            f" WHERE {IS_VALID_SQL})")
+_DAY_BATCH = f"SELECT * FROM run_events WHERE CAST(received_at AS DATE) = {_RUN_DAY}"
+DAILY_RUN_SQL = (
+    f"SELECT * FROM ({_replay_sql(new_runs_sql(_DAY_BATCH), f'SELECT {_RUN_DAY}')})"
+    f" WHERE metric_date = {_RUN_DAY}"
+)
+
+STAGE_ENRICH_SQL = (
+    "SELECT r.test_id, r.app_id, a.app_name, r.scenario_id, s.scenario_name, r.start_time,"
+    " r.end_time, r.duration_ms, r.status, r.error_message, r.metadata_json, r.created_at"
+    " FROM loaded_runs r LEFT JOIN apps a ON r.app_id = a.app_id"
+    " LEFT JOIN scenarios s ON r.scenario_id = s.scenario_id"
+)
+
+_INGEST_DAY = "(SELECT max(CAST(created_at AS DATE)) FROM loaded_runs)"
+POPULATE_STAGING_SQL = (
+    "SELECT test_id, app_id, app_name, scenario_id, scenario_name, start_time, end_time,"
+    " duration_ms, status, error_message, metadata_json,"
+    f" CAST({_INGEST_DAY} AS TIMESTAMP) + INTERVAL 86399 SECOND AS created_at"
+    f" FROM ({STAGE_ENRICH_SQL}) WHERE CAST(created_at AS DATE) = {_INGEST_DAY}"
+)
+
+SLICE_BY_INGEST_DATE_SQL = (
+    f"SELECT * FROM loaded_runs WHERE CAST(created_at AS DATE) = {_INGEST_DAY}"
+)
+
+SLICE_BY_EVENT_DATE_SQL = (
+    "SELECT test_id, app_id, scenario_id, start_time, end_time, duration_ms, status"
+    " FROM loaded_runs WHERE CAST(start_time AS DATE) ="
+    " (SELECT max(CAST(start_time AS DATE)) FROM loaded_runs)"
+)
+
+LAYER_COUNTS_SQL = (
+    "SELECT 'raw' AS layer, count(*) AS record_count FROM loaded_runs"
+    " UNION ALL SELECT 'staging', count(*) FROM loaded_runs"
+    " UNION ALL SELECT 'mart', count(*) FROM metric_history"
+)
+
+TRUNCATE_LAYERS_SQL = (
+    "SELECT 'raw' AS layer, 0::BIGINT AS record_count UNION ALL SELECT 'staging', 0"
+    " UNION ALL SELECT 'mart', 0 UNION ALL SELECT 'applications', count(*) FROM apps"
+    " UNION ALL SELECT 'scenarios', count(*) FROM scenarios"
+)
+
+_RECOMPUTED = _fresh("SELECT * FROM loaded_runs")
+MART_RECONCILIATION_SQL = (
+    f"WITH r AS ({_RECOMPUTED}), m AS (SELECT * FROM metric_history WHERE metric_date"
+    " BETWEEN (SELECT min(CAST(start_time AS DATE)) FROM loaded_runs)"
+    " AND (SELECT max(CAST(start_time AS DATE)) FROM loaded_runs)),"
+    " j AS (SELECT coalesce(m.app_id, r.app_id) AS app_id,"
+    " coalesce(m.metric_date, r.metric_date) AS metric_date, m.app_id IS NOT NULL AS in_m,"
+    " r.app_id IS NOT NULL AS in_r, m.total_tests AS mt, r.total_tests AS rt,"
+    " m.uptime_percentage AS mu, r.uptime_percentage AS ru, ("
+    + " OR ".join(f"m.{c} IS DISTINCT FROM r.{c}" for c in MART_MEASURES)
+    + ") AS differs FROM m FULL OUTER JOIN r ON m.app_id = r.app_id"
+    " AND m.metric_date = r.metric_date)"
+    " SELECT app_id, metric_date, CASE WHEN NOT in_m THEN 'missing_in_mart'"
+    " WHEN NOT in_r THEN 'extra_in_mart' ELSE 'mismatch' END AS issue,"
+    " mt AS mart_total_tests, rt AS recomputed_total_tests,"
+    " mu AS mart_uptime_percentage, ru AS recomputed_uptime_percentage"
+    " FROM j WHERE NOT in_m OR NOT in_r OR differs"
+)
+
+ASSIGN_SURROGATE_KEYS_SQL = (
+    "SELECT CAST((SELECT max(metric_id) FROM metric_history) + row_number() OVER"
+    " (ORDER BY metric_date, app_id) AS INTEGER) AS metric_id, app_id, metric_date"
+    f" FROM ({_RECOMPUTED}) f WHERE NOT EXISTS (SELECT 1 FROM metric_history m"
+    " WHERE m.app_id = f.app_id AND m.metric_date = f.metric_date)"
+)

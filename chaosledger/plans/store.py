@@ -17,9 +17,9 @@ from pyspark.sql import types as T
 from chaosledger import schemas
 
 LAYOUT = {
-    # name: (schema, partition column, expression giving it)
-    "raw": (schemas.RAW, "ingest_date", F.to_date("created_at")),
-    "staging": (schemas.STAGING, "event_date", F.to_date("start_time")),
+    # name: (schema, partition column, timestamp column whose date it is)
+    "raw": (schemas.RAW, "ingest_date", "created_at"),
+    "staging": (schemas.STAGING, "event_date", "start_time"),
     "mart": (schemas.MART, "metric_date", None),
     "quarantine": (T.StructType(schemas.QUARANTINE.fields + [
         T.StructField("run_date", T.DateType())]), "run_date", None),
@@ -94,10 +94,10 @@ class LayerStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
-        schema, part, expr = LAYOUT[name]
+        schema, part, source = LAYOUT[name]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if part and expr is not None:
-            df = df.withColumn(part, expr)
+        if part and source is not None:
+            df = df.withColumn(part, F.to_date(source))
         return df
 
     def _writer(self, name: str, df: DataFrame):

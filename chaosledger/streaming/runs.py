@@ -105,3 +105,15 @@ def stream_quality_counts(source: DataFrame, target: str, checkpoint: str) -> No
          .partitionBy("received_date").parquet(target))
     _run(quality_counts_by_day(source).writeStream.outputMode("update").foreachBatch(each),
          checkpoint)
+
+
+# Reference SQL (DuckDB) for the per-day quality counts over run_events.
+STREAM_QUALITY_COUNTS_SQL = (
+    "SELECT CAST(received_at AS DATE) AS received_date, count(*) AS total_records,"
+    " count(*) FILTER (WHERE app_id IS NULL) AS null_app_ids,"
+    " count(*) FILTER (WHERE status IS NULL) AS null_status,"
+    " count(*) FILTER (WHERE status IS NULL OR status NOT IN ('passed', 'failed'))"
+    " AS invalid_status_values,"
+    " count(*) FILTER (WHERE duration_ms <= 0) AS invalid_duration"
+    " FROM run_events GROUP BY 1"
+)
