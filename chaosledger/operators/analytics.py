@@ -176,12 +176,29 @@ def duration_quantiles(runs: DataFrame) -> DataFrame:
                         for i, name in enumerate(["p50_ms", "p90_ms", "p99_ms"])])
 
 
+# Groups whose sketch estimate is below this are counted exactly: a single
+# register collision is a large relative error only for small counts.
+EXACT_BELOW = 10_000
+
+
 def approx_distinct_runs(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per application: exact deliveries and an estimate of distinct test ids."""
-    return (events.filter(F.col("app_id").isNotNull() & F.col("test_id").isNotNull())
-            .groupBy("app_id").agg(
-                F.count(F.lit(1)).alias("deliveries"),
-                F.approx_count_distinct("test_id", rsd).alias("distinct_runs_approx")))
+    """Per application: exact deliveries and an estimate of distinct test ids.
+
+    A HyperLogLog++ sketch per application is merged across tasks, so ids
+    are never shuffled. Applications the sketch puts under EXACT_BELOW are
+    then counted exactly; that pass reads only their rows, and shuffles
+    (application, id) pairs that are already de-duplicated on the map side.
+    """
+    keyed = events.filter(F.col("app_id").isNotNull() & F.col("test_id").isNotNull())
+    est = keyed.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.approx_count_distinct("test_id", rsd).alias("_estimate"))
+    small = dimension(est.filter(F.col("_estimate") < EXACT_BELOW).select("app_id"))
+    exact = (keyed.join(small, "app_id", "left_semi").select("app_id", "test_id").distinct()
+             .groupBy("app_id").agg(F.count(F.lit(1)).alias("_exact")))
+    return est.join(exact, "app_id", "left").select(
+        "app_id", "deliveries",
+        F.coalesce("_exact", "_estimate").alias("distinct_runs_approx"))
 
 
 def sample_draw(seed: int, key: str = "test_id"):
