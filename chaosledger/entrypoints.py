@@ -380,13 +380,11 @@ def refresh_metrics(spark: SparkSession, folder: str, dates=None) -> DataFrame:
     from chaosledger.plans import loading
     raw = _t(spark, folder, "loaded_runs")
     store = _store(spark, "refresh_metrics")
-    store.append("staging", raw.select("*", F.lit(None).cast("string").alias("app_name"),
-                                       F.lit(None).cast("string").alias("scenario_name")))
     store.append("mart", _t(spark, folder, "metric_history"))
     if dates is None:
         dates = raw.select(F.to_date("start_time").alias("d")).distinct()
     loaded_at = raw.agg(F.max("created_at")).first()[0]
-    loading.refresh_metrics(store, dates, loaded_at)
+    loading.refresh_metrics(store, dates, loaded_at, staged=raw)
     return store.read("mart")
 
 

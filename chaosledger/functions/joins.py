@@ -1,5 +1,7 @@
 """Joins of fact rows to dimension tables."""
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,21 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_checked: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictionary()
+
+
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when df has at most max_rows rows; stops counting past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when df has at most max_rows rows; stops counting past the bound.
+
+    The answer is remembered for the DataFrame object, which is immutable,
+    so one job passing the same dimension around counts it once. Call it
+    on tables or written results, not on long lazy pipelines, since the
+    count runs the pipeline.
+    """
+    known = _checked.setdefault(df, {})
+    if max_rows not in known:
+        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return known[max_rows]
 
 
 def dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

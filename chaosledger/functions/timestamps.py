@@ -21,13 +21,12 @@ def _col(c) -> Column:
 def parse_wallclock(c) -> Column:
     """Text to timestamp_ntz, or NULL when the text is not an ISO date-time.
 
-    Calendar checks (month 13, 31 September, hour 25) come from the cast,
-    which gives NULL for impossible values.
+    The pattern admits only the accepted layouts; Spark's cast to
+    timestamp_ntz then drops any offset, keeping the wall-clock time, and
+    gives NULL for impossible values (month 13, 31 September, hour 24).
     """
     c = _col(c)
-    wall = F.concat(F.regexp_extract(c, ISO_DATETIME, 1), F.lit("T"),
-                    F.regexp_extract(c, ISO_DATETIME, 2))
-    return F.when(c.rlike(ISO_DATETIME), wall.try_cast("timestamp_ntz"))
+    return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz"))
 
 
 def format_wallclock(c) -> Column:

@@ -27,17 +27,22 @@ ENRICHED_COLUMNS = CLEAN_COLUMNS + (
 CRITICAL_FAILURE_MINUTES = 5
 
 
-def is_valid_record() -> Column:
+def is_valid_record(start: Column | None = None, end: Column | None = None) -> Column:
     """Never-NULL flag: the required fields are present, status is exactly
     'passed' or 'failed', duration and app id are positive and both times
-    parse. Scenario range, id format and unknown ids are not checked."""
+    parse. Scenario range, id format and unknown ids are not checked.
+
+    start and end are the parsed times when the caller has them already.
+    """
+    start = parse_wallclock("start_time") if start is None else start
+    end = parse_wallclock("end_time") if end is None else end
     present = [F.col(c).isNotNull() for c in REQUIRED_COLUMNS]
     rules = present + [
         F.col("status").isin(*STATUSES),
         F.col("duration_ms") > 0,
         F.col("app_id") > 0,
-        parse_wallclock("start_time").isNotNull(),
-        parse_wallclock("end_time").isNotNull(),
+        start.isNotNull(),
+        end.isNotNull(),
     ]
     cond = rules[0]
     for r in rules[1:]:
@@ -83,13 +88,22 @@ def dedup_keep_first(events: DataFrame) -> DataFrame:
 
 
 def clean_runs(events: DataFrame) -> DataFrame:
-    """Valid records, first valid arrival per test_id, times parsed."""
-    valid = filter_valid(events)
+    """Valid records, first valid arrival per test_id, times parsed.
+
+    Times are parsed once, and validation reads the parsed values.
+    """
+    parsed = events.select(
+        "test_id", "app_id", "scenario_id",
+        parse_wallclock("start_time").alias("_start"),
+        parse_wallclock("end_time").alias("_end"),
+        "duration_ms", "status", "error_message", "metadata_json", "ingest_seq", "received_at",
+        "start_time", "end_time",
+    )
+    valid = parsed.filter(is_valid_record(F.col("_start"), F.col("_end")))
     first = keep_first(valid)
     return first.select(
         "test_id", "app_id", "scenario_id",
-        parse_wallclock("start_time").alias("start_time"),
-        parse_wallclock("end_time").alias("end_time"),
+        F.col("_start").alias("start_time"), F.col("_end").alias("end_time"),
         "duration_ms", "status", "error_message", "metadata_json", "ingest_seq", "received_at",
     )
 

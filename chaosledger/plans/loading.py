@@ -41,7 +41,8 @@ def keys_present(target: DataFrame, batch_keys: DataFrame, key: str = "test_id")
     """The distinct keys of batch_keys that the target already has.
 
     When the batch's keys fit the bound they are broadcast, so the target
-    is scanned for one column and never shuffled.
+    is scanned for one column and never shuffled. batch_keys should be a
+    written result, since checking its size counts it.
     """
     keys = batch_keys.select(key).distinct()
     target_keys = target.select(key)
@@ -112,6 +113,7 @@ class RawLoad:
     violations: DataFrame | None = None
     quarantined: int = 0
     per_day: DataFrame | None = None
+    rows: DataFrame | None = None
 
 
 def load_raw(store: LayerStore, events: DataFrame, apps: DataFrame,
@@ -163,14 +165,15 @@ def load_raw_resume(store: LayerStore, events: DataFrame, apps: DataFrame,
     count and the write see the same rows even if tasks are retried.
     """
     split = split_batch(events, apps, scenarios, per_arrival_day, clean_first)
-    new = store.stash(first_new_runs(split.loadable, store.read("raw"), per_arrival_day),
-                      "new_raw")
+    loadable = store.stash(split.loadable, "loadable")
+    new = store.stash(first_new_runs(loadable, store.read("raw"), per_arrival_day), "new_raw")
     quarantine = store.stash(split.quarantine, "quarantine")
     store.append("quarantine", quarantine)
     store.append("raw", new.select(*RAW_TABLE_COLUMNS))
     per_day = (new.groupBy(F.col("_day").alias("run_date"))
                .agg(F.count(F.lit(1)).alias("rows_inserted")))
-    return RawLoad(rows_inserted=new.count(), quarantined=quarantine.count(), per_day=per_day)
+    return RawLoad(rows_inserted=new.count(), quarantined=quarantine.count(), per_day=per_day,
+                   rows=new.select(*RAW_TABLE_COLUMNS))
 
 
 @dataclass
@@ -279,11 +282,20 @@ def finish_pending(store: LayerStore, loaded_at) -> list:
     return [r["token"] for r in open_rewrites]
 
 
-def refresh_metrics(store: LayerStore, dates, loaded_at, run_date=None) -> int:
+def refresh_metrics(store: LayerStore, dates, loaded_at, run_date=None,
+                    staged: DataFrame | None = None) -> int:
     """Recompute the mart rows of `dates` (a list, or a one-column
     DataFrame) from staged runs and upsert them. A date without staged runs
-    writes nothing. Returns the rows upserted."""
-    if isinstance(dates, DataFrame):
+    writes nothing. Returns the rows upserted.
+
+    Staged runs come from the store's staging layer unless given.
+    """
+    if staged is not None:
+        days = dates if isinstance(dates, DataFrame) else staged.sparkSession.createDataFrame(
+            [(d,) for d in dates], "d date")
+        staged = staged.join(days.toDF("_d"), F.to_date("start_time") == F.col("_d"),
+                             "left_semi")
+    elif isinstance(dates, DataFrame):
         staged = store.read_partitions("staging", dates)
     else:
         staged = store.read("staging").filter(F.to_date("start_time").isin(list(dates)))
@@ -360,10 +372,7 @@ def backfill(store: LayerStore, events: DataFrame, apps: DataFrame, scenarios: D
     start dates of the staged runs.
     """
     load = load_raw_resume(store, events, apps, scenarios, per_arrival_day=True)
-    new_raw = store.read("raw").join(
-        events.select(F.to_date("received_at").alias("d")).distinct(),
-        F.to_date("created_at") == F.col("d"), "left_semi")
-    staged = stage_new_runs(store, new_raw, apps, scenarios, loaded_at)
+    staged = stage_new_runs(store, load.rows, apps, scenarios, loaded_at)
     dates = (events.select(F.to_date("received_at").alias("d"))
              .union(staged.select(F.to_date("start_time").alias("d"))).distinct())
     upserted = refresh_metrics(store, dates, loaded_at)

@@ -1,7 +1,9 @@
 """The ledger's layers as Parquet tables under one root folder.
 
-raw is partitioned by ingestion date, staging by event date and the mart by
-metric date, so the daily jobs read and rewrite only the days they touch.
+raw is partitioned by ingestion date and staging by event date, so the
+daily jobs read only the days they touch. The mart holds one row per
+application and day, a table that stays small however many runs there are,
+so it is partitioned by month: an upsert rewrites the months it touches.
 Parquet has no transactions: appends are made idempotent by the loaders
 (they skip keys already present) and the mart is rewritten per touched
 date from a saved copy, so a rerun after a stop completes the work.
@@ -17,21 +19,25 @@ from pyspark.sql import types as T
 from chaosledger import schemas
 
 LAYOUT = {
-    # name: (schema, partition column, timestamp column whose date it is)
-    "raw": (schemas.RAW, "ingest_date", "created_at"),
-    "staging": (schemas.STAGING, "event_date", "start_time"),
-    "mart": (schemas.MART, "metric_date", None),
+    # name: (schema, partition column, column it is derived from, derivation)
+    "raw": (schemas.RAW, "ingest_date", "created_at", "date"),
+    "staging": (schemas.STAGING, "event_date", "start_time", "date"),
+    "mart": (schemas.MART, "metric_month", "metric_date", "month"),
     "quarantine": (T.StructType(schemas.QUARANTINE.fields + [
-        T.StructField("run_date", T.DateType())]), "run_date", None),
+        T.StructField("run_date", T.DateType())]), "run_date", None, None),
     "journal": (T.StructType([
         T.StructField("run_date", T.DateType()),
         T.StructField("step", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("finished_at", T.TimestampNTZType()),
-    ]), None, None),
+    ]), None, None, None),
 }
 
 
+def _derive(source: str, how: str):
+    return F.to_date(source) if how == "date" else F.trunc(source, "month")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one job's tables inside the session's checkpoint
     folder, which every executor can reach."""
@@ -54,7 +60,7 @@ class LayerStore:
         return f"{self.root}/{name}"
 
     def _stored_schema(self, name: str) -> T.StructType:
-        schema, part, _ = LAYOUT[name]
+        schema, part = LAYOUT[name][:2]
         if part and part not in schema.fieldNames():
             return T.StructType(schema.fields + [T.StructField(part, T.DateType())])
         return schema
@@ -74,13 +80,14 @@ class LayerStore:
         return self._stored(name).select(*LAYOUT[name][0].fieldNames())
 
     def read_partitions(self, name: str, dates: DataFrame) -> DataFrame:
-        """Rows of the partitions whose date is in `dates` (one column).
+        """Every row of the partitions holding a date in `dates` (one date
+        column); for the mart, whole months.
 
         The semi-join on the partition column lets Spark prune partitions
         at run time.
         """
-        schema, part, _ = LAYOUT[name]
-        keys = dates.toDF(part)
+        schema, part, _, how = LAYOUT[name]
+        keys = dates.toDF("_d").select(_derive("_d", how).alias(part)).distinct()
         return self._stored(name).join(keys, part, "left_semi").select(*schema.fieldNames())
 
     def stash(self, df: DataFrame, label: str) -> DataFrame:
@@ -94,10 +101,10 @@ class LayerStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
-        schema, part, source = LAYOUT[name]
+        schema, part, source, how = LAYOUT[name]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if part and source is not None:
-            df = df.withColumn(part, F.to_date(source))
+            df = df.withColumn(part, _derive(source, how))
         return df
 
     def _writer(self, name: str, df: DataFrame):
@@ -140,8 +147,10 @@ class LayerStore:
 
     def record_step(self, run_date, step: str, rows: int, finished_at) -> None:
         """Append one line to the journal of completed steps."""
-        row = self.spark.createDataFrame(
-            [(run_date, step, int(rows), finished_at)], LAYOUT["journal"][0])
+        row = self.spark.range(1).select(
+            F.lit(run_date).cast("date").alias("run_date"), F.lit(step).alias("step"),
+            F.lit(int(rows)).cast("bigint").alias("rows"),
+            F.lit(finished_at).cast("timestamp_ntz").alias("finished_at"))
         self.append("journal", row)
 
     def steps_done(self, run_date) -> DataFrame:

@@ -47,7 +47,8 @@ def load_stream_batch(store: LayerStore, batch: DataFrame, apps: DataFrame,
     per canonical test id the earliest row, ids raw has skipped. Returns
     the rows appended, saved to the work folder."""
     split = loading.split_batch(batch, apps, scenarios, clean_first=False)
-    new = store.stash(loading.first_new_runs(split.loadable, store.read("raw")), "new_raw")
+    loadable = store.stash(split.loadable, "loadable")
+    new = store.stash(loading.first_new_runs(loadable, store.read("raw")), "new_raw")
     _quarantine_new(store, split.quarantine)
     store.append("raw", new.select(*RAW_TABLE_COLUMNS))
     return new
