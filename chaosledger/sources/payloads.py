@@ -103,7 +103,13 @@ def ingest_run_payloads(payloads: DataFrame) -> PayloadIngest:
         parsed = payloads.select("payload_id", "source", "received_at", "body",
                                  v.alias("_v"))
         v = F.col("_v")
-        checked = parsed.withColumn("_reason", _reason(F.col("body"), v))
+        # The reason comes out of a one-row generator: a filter on a
+        # generator's output stays above it, so the checks read the single
+        # parse instead of being copied, each with its own parse, into the
+        # filter.
+        checked = parsed.select(
+            "payload_id", "source", "received_at", "_v",
+            F.inline(F.array(F.struct(_reason(F.col("body"), v).alias("_reason")))))
         meta = F.try_variant_get(v, "$.metadata", "variant")
         accepted = checked.filter(F.col("_reason").isNull()).select(
             "payload_id",
