@@ -486,3 +486,49 @@ def generate_runs(spark: SparkSession, folder: str, as_of=None, num_days: int =
 def failure_risk_model(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
     from chaosledger.operators import risk
     return risk.failure_risk_model(_clean(spark, folder), seed)
+
+
+# Catalog ------------------------------------------------------------------
+
+def _catalog_store(spark, folder, name):
+    store = _initial_store(spark, folder, name)
+    store.append("apps", _t(spark, folder, "apps"))
+    store.append("scenarios", _t(spark, folder, "scenarios"))
+    return store
+
+
+def create_tables(spark: SparkSession, folder: str, database: str = "ledger") -> DataFrame:
+    """Layer tables of a new store, registered in a catalog namespace with
+    comments: one row per table with its comment and row count."""
+    from chaosledger.plans import catalog
+    store = _catalog_store(spark, folder, "create_tables")
+    parts = []
+    for qualified in catalog.create_tables(spark, store, database):
+        name = qualified.split(".")[-1]
+        parts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("record_count"))
+                     .select(F.lit(name).alias("table_name"),
+                             F.lit(catalog.TABLE_COMMENTS[name]).alias("comment"),
+                             "record_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def sql_insert_select(spark: SparkSession, folder: str, day=None,
+                      database: str = "ledger_sql") -> DataFrame:
+    """Stage one ingestion day through a parameterised INSERT ... SELECT over
+    catalog tables (raw = loaded_runs, staging empty); returns staging."""
+    from chaosledger.plans import catalog
+    raw = _t(spark, folder, "loaded_runs")
+    day = day or _latest_day(raw, "created_at")
+    store = _store(spark, "sql_insert_select")
+    store.append("raw", raw)
+    store.append("apps", _t(spark, folder, "apps"))
+    store.append("scenarios", _t(spark, folder, "scenarios"))
+    catalog.create_tables(spark, store, database)
+    staged_at = dt.datetime.combine(day, dt.time(23, 59, 59))
+    catalog.execute(spark, catalog.STAGE_DAY_INSERT.format(db=database),
+                    {"day": day, "staged_at": staged_at})
+    spark.sql(f"REFRESH TABLE {database}.staging")
+    return store.read("staging")

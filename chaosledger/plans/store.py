@@ -25,6 +25,8 @@ LAYOUT = {
     "mart": (schemas.MART, "metric_month", "metric_date", "month"),
     "quarantine": (T.StructType(schemas.QUARANTINE.fields + [
         T.StructField("run_date", T.DateType())]), "run_date", None, None),
+    "apps": (schemas.APPS, None, None, None),
+    "scenarios": (schemas.SCENARIOS, None, None, None),
     "journal": (T.StructType([
         T.StructField("run_date", T.DateType()),
         T.StructField("step", T.StringType()),

@@ -103,6 +103,14 @@ APPS = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 
+SCENARIOS = T.StructType([
+    T.StructField("scenario_id", T.IntegerType()),
+    T.StructField("scenario_name", T.StringType()),
+    T.StructField("scenario_description", T.StringType()),
+    T.StructField("component_tested", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("ingest_seq", T.LongType()),
     T.StructField("test_id", T.StringType()),

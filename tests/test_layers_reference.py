@@ -4,7 +4,7 @@ import pytest
 
 from chaosledger import entrypoints as ep
 from chaosledger.operators import dimensions
-from chaosledger.plans import loading
+from chaosledger.plans import catalog, loading
 from chaosledger.streaming import runs
 from tests.compare import assert_same, duckdb_over
 
@@ -29,6 +29,8 @@ CASES = [
     ("upsert_records", ep.upsert_records, dimensions.UPSERT_RECORDS_SQL),
     ("upsert_columns", ep.upsert_columns, dimensions.UPSERT_COLUMNS_SQL),
     ("stale_staged_names", ep.stale_staged_names, dimensions.STALE_STAGED_NAMES_SQL),
+    ("create_tables", ep.create_tables, catalog.CREATE_TABLES_SQL),
+    ("sql_insert_select", ep.sql_insert_select, loading.POPULATE_STAGING_SQL),
 ]
 
 

@@ -198,3 +198,25 @@ def test_rows_per_partition_do_not_change_results(spark):
     many = metrics.daily_metrics(cleaning.clean_runs(frame(spark, rows).repartition(7)))
     key = lambda r: (r.test_date, r.app_id)
     assert sorted(one.collect(), key=key) == sorted(many.collect(), key=key)
+
+
+def test_records_from_dicts_and_json_lines(spark, tmp_path):
+    from chaosledger.sources.records import read_run_records, records_frame
+    # Made-up records: one complete, one missing a key and carrying an extra one.
+    good = {"test_id": uid(1), "app_id": 1, "scenario_id": 1,
+            "start_time": "2025-01-01T10:00:00", "end_time": "2025-01-01T10:00:05",
+            "duration_ms": 5000, "status": "passed"}
+    partial = {"test_id": uid(2), "app_id": 1, "status": "passed", "runner_host": "x"}
+    df = records_frame(spark, [good, partial])
+    assert [r.ingest_seq for r in df.orderBy("ingest_seq").collect()] == [1, 2]
+    assert [r.is_valid for r in cleaning.validate_records(df).orderBy("ingest_seq").collect()] \
+        == [True, False]
+    path = tmp_path / "records.jsonl"
+    path.write_text("\n".join([
+        '{"test_id": "%s", "app_id": 1, "scenario_id": 1, "start_time": "2025-01-01T10:00:00",'
+        ' "end_time": "2025-01-01T10:00:05", "duration_ms": 5000, "status": "passed",'
+        ' "ingest_seq": 1, "received_at": "2025-01-02T00:00:00"}' % uid(1),
+        '{"test_id": "%s", "app_id": "1", "ingest_seq": 2}' % uid(2)]))
+    read = read_run_records(spark, str(path)).orderBy("ingest_seq").collect()
+    assert read[0].duration_ms == 5000 and read[0].received_at == RECEIVED
+    assert read[1].scenario_id is None
