@@ -497,11 +497,12 @@ def _catalog_store(spark, folder, name):
     return store
 
 
-def create_tables(spark: SparkSession, folder: str, database: str = "ledger") -> DataFrame:
+def create_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Layer tables of a new store, registered in a catalog namespace with
     comments: one row per table with its comment and row count."""
     from chaosledger.plans import catalog
     store = _catalog_store(spark, folder, "create_tables")
+    database = database or catalog.namespace_for(store)
     parts = []
     for qualified in catalog.create_tables(spark, store, database):
         name = qualified.split(".")[-1]
@@ -516,7 +517,7 @@ def create_tables(spark: SparkSession, folder: str, database: str = "ledger") ->
 
 
 def sql_insert_select(spark: SparkSession, folder: str, day=None,
-                      database: str = "ledger_sql") -> DataFrame:
+                      database: str | None = None) -> DataFrame:
     """Stage one ingestion day through a parameterised INSERT ... SELECT over
     catalog tables (raw = loaded_runs, staging empty); returns staging."""
     from chaosledger.plans import catalog
@@ -526,6 +527,7 @@ def sql_insert_select(spark: SparkSession, folder: str, day=None,
     store.append("raw", raw)
     store.append("apps", _t(spark, folder, "apps"))
     store.append("scenarios", _t(spark, folder, "scenarios"))
+    database = database or catalog.namespace_for(store)
     catalog.create_tables(spark, store, database)
     staged_at = dt.datetime.combine(day, dt.time(23, 59, 59))
     catalog.execute(spark, catalog.STAGE_DAY_INSERT.format(db=database),

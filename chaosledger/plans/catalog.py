@@ -28,16 +28,32 @@ def _columns(store: LayerStore, name: str) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _location(spark: SparkSession, qualified: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").filter(
+        "col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else ""
+
+
+def namespace_for(store: LayerStore) -> str:
+    """A namespace name of the store's own, from its folder name."""
+    return "ledger_" + "".join(ch if ch.isalnum() else "_" for ch in store.root.split("/")[-1])
+
+
 def create_tables(spark: SparkSession, store: LayerStore, database: str = "ledger") -> list:
     """Create the namespace and every layer table if absent, with comments,
     over the store's folders; partitions already on disk are registered.
-    Returns the qualified table names."""
+    A table that exists over another folder is an error rather than being
+    silently reused. Returns the qualified table names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT '{NAMESPACE_COMMENT}'")
     names = []
     for name, (_, part, _, _) in LAYOUT.items():
         partitioned = f" PARTITIONED BY ({part})" if part else ""
         qualified = f"{database}.{name}"
         store.create(name)
+        if spark.catalog.tableExists(qualified):
+            where = _location(spark, qualified).rstrip("/")
+            if not where.endswith(store.path(name).rstrip("/")):
+                raise ValueError(f"{qualified} already exists over {where}")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {qualified} ({_columns(store, name)}) USING parquet"
             f"{partitioned} LOCATION '{store.path(name)}' COMMENT '{TABLE_COMMENTS[name]}'")
