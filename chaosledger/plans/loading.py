@@ -57,23 +57,17 @@ def _quarantine_reason() -> Column:
             .when(~F.col("_scenario_known"), "unknown scenario_id"))
 
 
-@dataclass
-class Split:
-    """Runs ready to load, with their arrival order, and rejected rows."""
-
-    loadable: DataFrame
-    quarantine: DataFrame
-
-
-def split_batch(events: DataFrame, apps: DataFrame, scenarios: DataFrame,
-                per_arrival_day: bool = False, clean_first: bool = True) -> Split:
-    """Clean a batch and split it into loadable runs and quarantined rows.
+def flag_batch(events: DataFrame, apps: DataFrame, scenarios: DataFrame,
+               per_arrival_day: bool = False, clean_first: bool = True) -> DataFrame:
+    """Clean a batch and flag each remaining row loadable or not.
 
     clean_first keeps the first valid arrival of each exact test id before
     ids are checked, as a batch loader does; per_arrival_day does so within
     each arrival day, as a day-by-day replay does. Without clean_first,
     every valid row is a candidate and the earliest loadable one wins, as a
-    stream loader does. Loadable rows carry _day and ingest_seq for ordering.
+    stream loader does. Rows carry the raw columns (canonical id, parsed
+    times), the received test id, _day, ingest_seq and _reason, NULL when
+    the row is loadable.
     """
     valid = events.filter(is_valid_record()).withColumn("_day", F.to_date("received_at"))
     if clean_first:
@@ -81,16 +75,23 @@ def split_batch(events: DataFrame, apps: DataFrame, scenarios: DataFrame,
         w = Window.partitionBy(*part).orderBy("ingest_seq")
         valid = valid.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
     flagged = known_ids(valid, apps, scenarios).withColumn("_reason", _quarantine_reason())
-    quarantine = flagged.filter(F.col("_reason").isNotNull()).select(
-        "ingest_seq", "test_id", F.col("_reason").alias("reason"), F.col("_day").alias("run_date"))
-    loadable = flagged.filter(F.col("_reason").isNull())
-    shaped = loadable.select(
-            canonical_uuid("test_id").alias("test_id"), "app_id", "scenario_id",
-            parse_wallclock("start_time").alias("start_time"),
-            parse_wallclock("end_time").alias("end_time"),
-            "duration_ms", "status", "error_message", "metadata_json",
-            F.col("received_at").alias("created_at"), "_day", "ingest_seq")
-    return Split(loadable=shaped, quarantine=quarantine)
+    return flagged.select(
+        canonical_uuid("test_id").alias("test_id"), "app_id", "scenario_id",
+        parse_wallclock("start_time").alias("start_time"),
+        parse_wallclock("end_time").alias("end_time"),
+        "duration_ms", "status", "error_message", "metadata_json",
+        F.col("received_at").alias("created_at"), "_day", "ingest_seq",
+        F.col("test_id").alias("_received_id"), "_reason")
+
+
+def loadable_rows(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(F.col("_reason").isNull()).drop("_received_id", "_reason")
+
+
+def quarantined_rows(flagged: DataFrame) -> DataFrame:
+    return flagged.filter(F.col("_reason").isNotNull()).select(
+        "ingest_seq", F.col("_received_id").alias("test_id"), F.col("_reason").alias("reason"),
+        F.col("_day").alias("run_date"))
 
 
 def first_new_runs(loadable: DataFrame, raw: DataFrame, per_arrival_day: bool = False
@@ -164,10 +165,11 @@ def load_raw_resume(store: LayerStore, events: DataFrame, apps: DataFrame,
     The new rows are saved to the work folder before the append, so the
     count and the write see the same rows even if tasks are retried.
     """
-    split = split_batch(events, apps, scenarios, per_arrival_day, clean_first)
-    loadable = store.stash(split.loadable, "loadable")
-    new = store.stash(first_new_runs(loadable, store.read("raw"), per_arrival_day), "new_raw")
-    quarantine = store.stash(split.quarantine, "quarantine")
+    flagged = store.stash(flag_batch(events, apps, scenarios, per_arrival_day, clean_first),
+                          "batch")
+    new = store.stash(first_new_runs(loadable_rows(flagged), store.read("raw"), per_arrival_day),
+                      "new_raw")
+    quarantine = quarantined_rows(flagged)
     store.append("quarantine", quarantine)
     store.append("raw", new.select(*RAW_TABLE_COLUMNS))
     per_day = (new.groupBy(F.col("_day").alias("run_date"))
@@ -435,7 +437,7 @@ RAW_SELECT = ("test_id, app_id, scenario_id, start_time, end_time, duration_ms,
 def loadable_sql(source: str = "run_events", per_day: bool = False,
                  clean_first: bool = True) -> str:
     """Valid rows of `source` with a UUID and known ids, raw-shaped, with
-    _day and ingest_seq; cleaned first as split_batch does."""
+    _day and ingest_seq; cleaned first as flag_batch does."""
     base = (f"SELECT *, CAST(received_at AS DATE) AS _day FROM ({source})"
             f" WHERE {IS_VALID_SQL}")
     if clean_first:

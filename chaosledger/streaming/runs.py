@@ -46,10 +46,10 @@ def load_stream_batch(store: LayerStore, batch: DataFrame, apps: DataFrame,
     """Load one micro-batch into raw: valid rows with a UUID and known ids,
     per canonical test id the earliest row, ids raw has skipped. Returns
     the rows appended, saved to the work folder."""
-    split = loading.split_batch(batch, apps, scenarios, clean_first=False)
-    loadable = store.stash(split.loadable, "loadable")
-    new = store.stash(loading.first_new_runs(loadable, store.read("raw")), "new_raw")
-    _quarantine_new(store, split.quarantine)
+    flagged = store.stash(loading.flag_batch(batch, apps, scenarios, clean_first=False), "batch")
+    new = store.stash(loading.first_new_runs(loading.loadable_rows(flagged), store.read("raw")),
+                      "new_raw")
+    _quarantine_new(store, loading.quarantined_rows(flagged))
     store.append("raw", new.select(*RAW_TABLE_COLUMNS))
     return new
 
