@@ -534,3 +534,18 @@ def sql_insert_select(spark: SparkSession, folder: str, day=None,
                     {"day": day, "staged_at": staged_at})
     spark.sql(f"REFRESH TABLE {database}.staging")
     return store.read("staging")
+
+
+# Added reports ---------------------------------------------------------------
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What the resumable loader would quarantine from run_events, per
+    arrival date and reason."""
+    from chaosledger.plans.loading import flag_batch
+    flagged = flag_batch(_t(spark, folder, "run_events"), _t(spark, folder, "apps"),
+                         _t(spark, folder, "scenarios"))
+    return checks.quarantine_summary(flagged)
+
+
+def rto_breach_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rto_breach_summary(_clean(spark, folder), _t(spark, folder, "apps"))

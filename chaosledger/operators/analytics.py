@@ -285,3 +285,36 @@ SLOWEST_RECOVERIES_SQL = (
     f" ORDER BY duration_ms DESC, test_id) AS position FROM {_CLEAN}"
     " WHERE status = 'failed') WHERE position <= 10"
 )
+
+
+def rto_breach_summary(runs: DataFrame, apps: DataFrame) -> DataFrame:
+    """Per known application: failed runs, how many broke the RTO, the
+    breach rate among failures and the worst overrun in minutes."""
+    rto = dimension(apps.select("app_id", "app_name", "rto_requirement_minutes"))
+    limit_ms = F.col("rto_requirement_minutes").cast("bigint") * 60000
+    failed = runs.filter(_failed()).join(rto, "app_id", "inner")
+    agg = failed.groupBy("app_id", "app_name", "rto_requirement_minutes").agg(
+        F.count(F.lit(1)).alias("failed_runs"),
+        F.count_if(F.col("duration_ms") > limit_ms).alias("breaches"),
+        F.max(F.col("duration_ms") - limit_ms).alias("_worst_ms"),
+    )
+    return agg.select(
+        "app_id", "app_name", "rto_requirement_minutes", "failed_runs", "breaches",
+        percent_half_up("breaches", "failed_runs").alias("breach_rate"),
+        F.when(F.col("breaches") > 0,
+               ratio_half_up(F.col("_worst_ms"), F.lit(60000), precision=10))
+        .alias("worst_overrun_minutes"),
+    )
+
+
+RTO_BREACH_SUMMARY_SQL = (
+    "SELECT app_id, app_name, rto_requirement_minutes, failed_runs, breaches,"
+    f" {dsql.half_up('breaches', 'failed_runs', 100, 5)} AS breach_rate,"
+    f" CASE WHEN breaches > 0 THEN {dsql.half_up('worst_ms', '60000', 1, 10)} END"
+    " AS worst_overrun_minutes FROM (SELECT c.app_id, a.app_name,"
+    " a.rto_requirement_minutes, count(*) AS failed_runs,"
+    " count(*) FILTER (WHERE c.duration_ms > a.rto_requirement_minutes::BIGINT * 60000)"
+    " AS breaches, max(c.duration_ms - a.rto_requirement_minutes::BIGINT * 60000) AS worst_ms"
+    f" FROM {_CLEAN} c JOIN apps a ON c.app_id = a.app_id WHERE c.status = 'failed'"
+    " GROUP BY 1, 2, 3)"
+)

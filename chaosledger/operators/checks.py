@@ -207,3 +207,13 @@ CHECK_TYPES_NON_JSON_SQL = " UNION ALL ".join([
     f"SELECT ingest_seq, 'end_time' FROM run_events"
     f" WHERE end_time IS NOT NULL AND {duckdb_wallclock('end_time')} IS NULL",
 ])
+
+
+def quarantine_summary(flagged: DataFrame) -> DataFrame:
+    """Rows a loader would quarantine, per arrival date and reason, from a
+    flagged batch (see chaosledger.plans.loading.flag_batch)."""
+    rejected = flagged.filter(F.col("_reason").isNotNull())
+    return rejected.groupBy(F.col("_day").alias("received_date"),
+                            F.col("_reason").alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("_received_id").alias("distinct_test_ids"))

@@ -598,3 +598,17 @@ ASSIGN_SURROGATE_KEYS_SQL = (
     f" FROM ({_RECOMPUTED}) f WHERE NOT EXISTS (SELECT 1 FROM metric_history m"
     " WHERE m.app_id = f.app_id AND m.metric_date = f.metric_date)"
 )
+
+QUARANTINE_SUMMARY_SQL = (
+    "SELECT CAST(b.received_at AS DATE) AS received_date, CASE"
+    f" WHEN NOT {dsql.is_uuid('b.test_id')} THEN 'test_id is not a UUID'"
+    " WHEN a.app_id IS NULL THEN 'unknown app_id'"
+    " ELSE 'unknown scenario_id' END AS reason, count(*) AS rows,"
+    " count(DISTINCT b.test_id) AS distinct_test_ids FROM (SELECT * EXCLUDE (_r) FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY test_id ORDER BY ingest_seq) AS _r"
+    f" FROM run_events WHERE {IS_VALID_SQL}) WHERE _r = 1) b"
+    " LEFT JOIN apps a ON b.app_id = a.app_id LEFT JOIN scenarios s"
+    " ON b.scenario_id = s.scenario_id"
+    f" WHERE NOT {dsql.is_uuid('b.test_id')} OR a.app_id IS NULL OR s.scenario_id IS NULL"
+    " GROUP BY 1, 2"
+)

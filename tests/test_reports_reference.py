@@ -4,6 +4,7 @@ import pytest
 
 from chaosledger import entrypoints as ep
 from chaosledger.operators import analytics, checks, reports
+from chaosledger.plans import loading
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
@@ -34,6 +35,8 @@ CASES = [
      analytics.CRITICAL_FAILURES_DAILY_SQL),
     ("late_arrivals", ep.late_arrivals, analytics.LATE_ARRIVALS_SQL),
     ("slowest_recoveries", ep.slowest_recoveries, analytics.SLOWEST_RECOVERIES_SQL),
+    ("rto_breach_summary", ep.rto_breach_summary, analytics.RTO_BREACH_SUMMARY_SQL),
+    ("quarantine_summary", ep.quarantine_summary, loading.QUARANTINE_SUMMARY_SQL),
 ]
 
 
