@@ -547,5 +547,12 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return checks.quarantine_summary(flagged)
 
 
+def failure_risk_daily(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
+    """Per start date and application, failures expected by the risk model
+    next to those seen, with a z-score flagging unusual days."""
+    from chaosledger.operators import risk
+    return risk.daily_risk(risk.failure_risk_model(_clean(spark, folder), seed))
+
+
 def rto_breach_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rto_breach_summary(_clean(spark, folder), _t(spark, folder, "apps"))

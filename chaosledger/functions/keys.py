@@ -49,11 +49,30 @@ def max_or_zero(df: DataFrame, c: str) -> Column:
     return F.lit(value if value is not None else 0)
 
 
-def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list) -> DataFrame:
-    """Batch rows whose key the target lacks. The caller de-duplicates the
-    batch first, so that one row per key is inserted."""
-    existing = target.select(*keys).distinct()
-    return batch.join(existing, keys, "left_anti")
+# Key sets up to this many rows are broadcast to filter a large table's keys
+# without shuffling it; larger ones are joined with a shuffle.
+KEY_BROADCAST_MAX_ROWS = 5_000_000
+
+
+def keys_present(target: DataFrame, batch_keys: DataFrame, key: str = "test_id") -> DataFrame:
+    """The distinct keys of batch_keys that the target already has.
+
+    When the batch's keys fit the bound they are broadcast, so the target
+    is scanned for one column and never shuffled. batch_keys should be a
+    written result, since checking its size counts it.
+    """
+    wanted = batch_keys.select(key).distinct()
+    target_keys = target.select(key)
+    if is_small(wanted, KEY_BROADCAST_MAX_ROWS):
+        return target_keys.join(F.broadcast(wanted), key, "left_semi").distinct()
+    return target_keys.join(wanted, key, "left_semi").distinct()
+
+
+def insert_if_absent(target: DataFrame, batch: DataFrame, key: str = "test_id") -> DataFrame:
+    """Batch rows whose key the target lacks: the rows an insert that skips
+    conflicting keys would add. The caller de-duplicates the batch first,
+    so that one row per key is inserted."""
+    return batch.join(keys_present(target, batch, key), key, "left_anti")
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: list, update_columns: list,

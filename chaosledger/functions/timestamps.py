@@ -32,8 +32,3 @@ def parse_wallclock(c) -> Column:
 def format_wallclock(c) -> Column:
     """timestamp_ntz to ISO text with six fraction digits and no offset."""
     return F.date_format(_col(c), ISO_OUTPUT_FORMAT)
-
-
-def date_of(c) -> Column:
-    """The calendar date of a wall-clock timestamp."""
-    return F.to_date(_col(c))

@@ -88,20 +88,26 @@ def log_loss(scored: DataFrame, p: str = "p_fail") -> DataFrame:
 def failure_risk_model(runs: DataFrame, seed: int = 11) -> DataFrame:
     """Fit on training runs and score every run; `held_out` marks the runs
     the model did not see. Columns: test_id, app_id, scenario_id,
-    test_hour, status, held_out, p_fail."""
+    start_time, test_hour, status, held_out, p_fail."""
     feats = with_features(runs)
     train, _ = split(feats, seed, HELD_OUT)
     model = fit(train)
     held = sample_draw(seed) < HELD_OUT
     scored = score(model, feats.withColumn("held_out", held))
-    return scored.select("test_id", "app_id", "scenario_id", "test_hour", "status",
-                         "held_out", "p_fail")
+    return scored.select("test_id", "app_id", "scenario_id", "start_time", "test_hour",
+                         "status", "held_out", "p_fail")
 
 
 def daily_risk(scored: DataFrame) -> DataFrame:
     """Per start date and application: expected failures under the model
-    next to the failures seen."""
-    return scored.groupBy(F.to_date("start_time").alias("test_date"), "app_id").agg(
+    next to the failures seen, and how unusual the day is as a z-score of
+    the difference (a sum of independent Bernoulli draws)."""
+    agg = scored.groupBy(F.to_date("start_time").alias("test_date"), "app_id").agg(
         F.count(F.lit(1)).alias("runs"),
+        F.count_if(F.col("status") == "failed").alias("failed_runs"),
         F.sum("p_fail").alias("expected_failures"),
-        F.count_if(F.col("status") == "failed").alias("failed_runs"))
+        F.sum(F.col("p_fail") * (1 - F.col("p_fail"))).alias("_variance"))
+    return agg.select(
+        "test_date", "app_id", "runs", "failed_runs", "expected_failures",
+        ((F.col("failed_runs") - F.col("expected_failures")) / F.sqrt("_variance"))
+        .alias("surprise"))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from chaosledger.functions import duckdb_sql as dsql
 from chaosledger.functions.ids import canonical_uuid, is_uuid
-from chaosledger.functions.joins import is_small
-from chaosledger.functions.keys import max_or_zero, sequence_ids, upsert
+from chaosledger.functions.keys import (insert_if_absent, keys_present, max_or_zero,
+                                        sequence_ids, upsert)
 from chaosledger.functions.timestamps import parse_wallclock
 from chaosledger.operators.checks import quality_checks
 from chaosledger.operators.cleaning import (CLEAN_RUNS_SQL, IS_VALID_SQL, clean_runs,
@@ -28,29 +28,10 @@ from chaosledger.operators.staging import known_ids, stage_enrich
 from chaosledger.plans.store import LayerStore
 from chaosledger.schemas import MART_COLUMNS, MART_MEASURES, RAW_TABLE_COLUMNS
 
-# Key sets up to this many rows are broadcast to filter a large table's keys
-# without shuffling it; larger ones are joined with a shuffle.
-KEY_BROADCAST_MAX_ROWS = 5_000_000
-
-
 def _ts(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
 
 
-def keys_present(target: DataFrame, batch_keys: DataFrame, key: str = "test_id") -> DataFrame:
-    """The distinct keys of batch_keys that the target already has.
-
-    When the batch's keys fit the bound they are broadcast, so the target
-    is scanned for one column and never shuffled. batch_keys should be a
-    written result, since checking its size counts it.
-    """
-    keys = batch_keys.select(key).distinct()
-    target_keys = target.select(key)
-    if is_small(keys, KEY_BROADCAST_MAX_ROWS):
-        return target_keys.join(F.broadcast(keys), key, "left_semi").distinct()
-    return target_keys.join(keys, key, "left_semi").distinct()
-
-
 def _quarantine_reason() -> Column:
     return (F.when(~is_uuid("test_id"), "test_id is not a UUID")
             .when(~F.col("_app_known"), "unknown app_id")
@@ -99,8 +80,7 @@ def first_new_runs(loadable: DataFrame, raw: DataFrame, per_arrival_day: bool =
     """Per canonical test id not yet in raw, the loadable row with the
     smallest ingest_seq; in a day-by-day replay, the smallest of the first
     arrival day that has one."""
-    present = keys_present(raw, loadable)
-    fresh = loadable.join(present, "test_id", "left_anti")
+    fresh = insert_if_absent(raw, loadable)
     order = ["_day", "ingest_seq"] if per_arrival_day else ["ingest_seq"]
     w = Window.partitionBy("test_id").orderBy(*order)
     return fresh.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
@@ -197,8 +177,7 @@ def stage_new_runs(store: LayerStore, raw_rows: DataFrame, apps: DataFrame,
                    scenarios: DataFrame, staged_at) -> DataFrame:
     """Stage raw rows whose test id staging lacks, with current names.
     Returns the rows staged, saved to the work folder."""
-    present = keys_present(store.read("staging"), raw_rows)
-    new = raw_rows.join(present, "test_id", "left_anti")
+    new = insert_if_absent(store.read("staging"), raw_rows)
     staged = store.stash(
         stage_enrich(new, apps, scenarios).withColumn("created_at", _ts(staged_at)), "staged")
     store.append("staging", staged)

@@ -126,10 +126,6 @@ class LayerStore:
         empty = self.spark.createDataFrame([], LAYOUT[name][0])
         self._writer(name, empty).mode("append").parquet(self.path(name))
 
-    def create_all(self) -> None:
-        for name in LAYOUT:
-            self.create(name)
-
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df).mode("append").parquet(self.path(name))
 

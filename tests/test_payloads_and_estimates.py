@@ -6,11 +6,10 @@ import datetime as dt
 import json
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from chaosledger import entrypoints as ep
-from chaosledger.operators import analytics, cleaning, risk
+from chaosledger.operators import analytics, cleaning
 from chaosledger.schemas import RUN_EVENTS
 from chaosledger.sources.generate import generate_runs
 from chaosledger.sources.payloads import ingest_run_payloads, payload_type_errors
@@ -191,3 +190,14 @@ def test_risk_model_beats_base_rate_on_held_out_runs(spark, small_folder):
     base_loss = -(y * np.log(train_rate) + (1 - y) * np.log(1 - train_rate)).mean()
     assert model_loss < base_loss
     assert pd.api.types.is_float_dtype(scored.p_fail)
+
+
+def test_daily_risk_adds_up_runs(spark, small_folder):
+    days = ep.failure_risk_daily(spark, small_folder).toPandas()
+    clean = cleaning.clean_runs(read_table(spark, small_folder, "run_events")).toPandas()
+    clean["d"] = clean.start_time.dt.date
+    want = clean.groupby(["d", "app_id"]).size()
+    got = days.set_index(["test_date", "app_id"]).runs
+    assert len(got) == len(want)
+    assert all(got[k] == v for k, v in want.items())
+    assert (days.expected_failures >= 0).all() and (days.expected_failures <= days.runs).all()
