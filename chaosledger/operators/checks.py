@@ -196,10 +196,10 @@ UNMAPPED_DIMENSIONS_SQL = (
     " LEFT JOIN scenarios s ON c.scenario_id = s.scenario_id"
 )
 
-# The JSON rule of check_types is left out here: the engines differ on
-# repeated keys, which are valid JSON for the raw table.
-CHECK_TYPES_NON_JSON_SQL = " UNION ALL ".join([
-    f"SELECT ingest_seq, 'test_id' AS column_name FROM run_events"
+CHECK_TYPES_SQL = " UNION ALL ".join([
+    "SELECT ingest_seq, 'metadata_json' AS column_name FROM run_events"
+    " WHERE metadata_json IS NOT NULL AND NOT json_valid(metadata_json)",
+    f"SELECT ingest_seq, 'test_id' FROM run_events"
     f" WHERE test_id IS NOT NULL AND NOT {dsql.is_uuid('test_id')}",
     "SELECT ingest_seq, 'status' FROM run_events WHERE length(status) > 50",
     f"SELECT ingest_seq, 'start_time' FROM run_events"

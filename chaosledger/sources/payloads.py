@@ -134,3 +134,69 @@ def payload_type_errors(payloads: DataFrame) -> DataFrame:
     """Rejected payloads per source and reason."""
     q = ingest_run_payloads(payloads).quarantine
     return q.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
+# Reference SQL (DuckDB) over a view run_payloads. Bodies with a repeated
+# key are rejected before any value is read, so the engines' different
+# handling of repeated keys does not matter here.
+
+def _duck_type(path: str) -> str:
+    return f"json_type(jb, '{path}')"
+
+
+def _duck_int(path: str) -> str:
+    return (f"(CASE WHEN {_duck_type(path)} IN ('UBIGINT', 'BIGINT')"
+            f" THEN TRY_CAST(json_extract(jb, '{path}') AS INTEGER) END)")
+
+
+def _duck_str(path: str) -> str:
+    return f"(CASE WHEN {_duck_type(path)} = 'VARCHAR' THEN json_extract_string(jb, '{path}') END)"
+
+
+def _duck_repeated(path: str) -> str:
+    keys = f"json_keys(jb, '{path}')"
+    return (f"coalesce({_duck_type(path)} = 'OBJECT' AND len({keys})"
+            f" <> len(list_distinct({keys})), false)")
+
+
+_MISSING = " OR ".join(f"coalesce({_duck_type('$.' + k)}, 'NULL') = 'NULL'"
+                       for k in REQUIRED_FIELDS)
+_WRONG = " OR ".join(f"{_duck_int('$.' + k)} IS NULL" for k in INTEGER_FIELDS)
+
+
+def _payload_reasons_sql() -> str:
+    from chaosledger.operators.cleaning import duckdb_wallclock
+    invalid = (f"{_duck_int('$.app_id')} <= 0 OR {_duck_int('$.duration_ms')} <= 0"
+               f" OR coalesce({_duck_str('$.status')} NOT IN ('passed', 'failed'), true)"
+               f" OR {duckdb_wallclock(_duck_str('$.start_time'))} IS NULL"
+               f" OR {duckdb_wallclock(_duck_str('$.end_time'))} IS NULL")
+    return (
+        "SELECT *, CASE WHEN NOT coalesce(json_type(jb) = 'OBJECT', false) THEN 'unparseable'"
+        f" WHEN {_duck_repeated('$')} OR {_duck_repeated('$.metadata')} THEN 'repeated_key'"
+        f" WHEN {_MISSING} THEN 'missing_field' WHEN {_WRONG} THEN 'wrong_type'"
+        f" WHEN {invalid} THEN 'invalid_value' END AS reason FROM (SELECT *,"
+        " CASE WHEN json_valid(body) THEN body END AS jb FROM run_payloads)"
+    )
+
+
+def _accepted_sql() -> str:
+    from chaosledger.operators.cleaning import duckdb_wallclock
+    return (
+        "SELECT payload_id, json_extract_string(jb, '$.test_id') AS test_id,"
+        f" {_duck_int('$.app_id')} AS app_id, {_duck_int('$.scenario_id')} AS scenario_id,"
+        f" {duckdb_wallclock(_duck_str('$.start_time'))} AS start_time,"
+        f" {duckdb_wallclock(_duck_str('$.end_time'))} AS end_time,"
+        f" {_duck_int('$.duration_ms')} AS duration_ms, {_duck_str('$.status')} AS status,"
+        f" {_duck_str('$.error_message')} AS error_message,"
+        f" {_duck_str('$.metadata.failure_reason')} AS failure_reason,"
+        f" {_duck_int('$.metadata.retry_count')} AS retry_count, received_at"
+        f" FROM ({_payload_reasons_sql()}) WHERE reason IS NULL"
+    )
+
+
+INGEST_RUN_PAYLOADS_SQL = _accepted_sql()
+
+PAYLOAD_TYPE_ERRORS_SQL = (
+    f"SELECT source, reason, count(*) AS rejected FROM ({_payload_reasons_sql()})"
+    " WHERE reason IS NOT NULL GROUP BY source, reason"
+)

@@ -5,6 +5,7 @@ import pytest
 from chaosledger import entrypoints as ep
 from chaosledger.operators import analytics, checks, reports
 from chaosledger.plans import loading
+from chaosledger.sources import payloads
 from tests.compare import assert_same, duckdb_over
 
 CASES = [
@@ -37,6 +38,8 @@ CASES = [
     ("slowest_recoveries", ep.slowest_recoveries, analytics.SLOWEST_RECOVERIES_SQL),
     ("rto_breach_summary", ep.rto_breach_summary, analytics.RTO_BREACH_SUMMARY_SQL),
     ("quarantine_summary", ep.quarantine_summary, loading.QUARANTINE_SUMMARY_SQL),
+    ("ingest_run_payloads", ep.ingest_run_payloads, payloads.INGEST_RUN_PAYLOADS_SQL),
+    ("payload_type_errors", ep.payload_type_errors, payloads.PAYLOAD_TYPE_ERRORS_SQL),
 ]
 
 
@@ -55,8 +58,6 @@ def test_avg_mttr_by_app(spark, request, which):
 
 
 @pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
-def test_check_types_outside_json(spark, request, which):
-    from pyspark.sql import functions as F
+def test_check_types(spark, request, which):
     folder = request.getfixturevalue(which)
-    got = ep.check_types(spark, folder).filter(F.col("column_name") != "metadata_json")
-    assert_same(got, duckdb_over(folder), checks.CHECK_TYPES_NON_JSON_SQL)
+    assert_same(ep.check_types(spark, folder), duckdb_over(folder), checks.CHECK_TYPES_SQL)
