@@ -403,7 +403,7 @@ def daily_run(spark: SparkSession, folder: str, day=None) -> DataFrame:
     store = _initial_store(spark, folder, "daily_run")
     loading.daily_run(store, events, day, _t(spark, folder, "apps"),
                       _t(spark, folder, "scenarios"), _load_ts(spark, folder))
-    return store.read("mart").filter(F.col("metric_date") == F.lit(day))
+    return store.read_days("mart", [day]).filter(F.col("metric_date") == F.lit(day))
 
 
 def backfill_layers(spark: SparkSession, folder: str) -> DataFrame:

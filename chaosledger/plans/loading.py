@@ -188,7 +188,7 @@ def populate_staging(store: LayerStore, day, apps: DataFrame, scenarios: DataFra
                      staged_at) -> Staged:
     """Stage the raw rows ingested on `day`; rows already staged keep their
     first version, so later renames do not reach them."""
-    raw_day = store.read("raw").filter(_on_day("created_at", day))
+    raw_day = store.read_days("raw", [day]).filter(_on_day("created_at", day))
     staged = stage_new_runs(store, raw_day, apps, scenarios, staged_at)
     today = store.read("staging").filter(_on_day("created_at", day)).agg(
         F.count(F.lit(1)).alias("n"),
@@ -231,9 +231,8 @@ def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at, run_date=None) -
     rewrite that a stop cut short, so no kept row is lost.
     """
     fresh = store.stash(fresh, "fresh_metrics")
-    dates = fresh.select("metric_date").distinct()
     mart = store.read("mart")
-    current = store.read_partitions("mart", dates)
+    current = store.read_days("mart", distinct_dates(fresh.select("metric_date")))
     ids = assign_metric_ids(fresh, mart)
     batch = fresh.join(ids, ["app_id", "metric_date"], "left")
     merged = upsert(current, batch, ["app_id", "metric_date"], list(MART_MEASURES),
@@ -263,6 +262,18 @@ def finish_pending(store: LayerStore, loaded_at) -> list:
     return [r["token"] for r in open_rewrites]
 
 
+def distinct_dates(dates) -> list:
+    """The distinct dates of a list or a one-column DataFrame, as a list.
+
+    A set of calendar dates is bounded by the span of the data (a few
+    hundred values), so it is brought to the driver and used as a static
+    partition filter, which prunes folders before any file is read.
+    """
+    if isinstance(dates, DataFrame):
+        return sorted(r[0] for r in dates.distinct().collect() if r[0] is not None)
+    return sorted(set(dates))
+
+
 def refresh_metrics(store: LayerStore, dates, loaded_at, run_date=None,
                     staged: DataFrame | None = None) -> int:
     """Recompute the mart rows of `dates` (a list, or a one-column
@@ -271,15 +282,12 @@ def refresh_metrics(store: LayerStore, dates, loaded_at, run_date=None,
 
     Staged runs come from the store's staging layer unless given.
     """
-    if staged is not None:
-        days = dates if isinstance(dates, DataFrame) else staged.sparkSession.createDataFrame(
-            [(d,) for d in dates], "d date")
-        staged = staged.join(days.toDF("_d"), F.to_date("start_time") == F.col("_d"),
-                             "left_semi")
-    elif isinstance(dates, DataFrame):
-        staged = store.read_partitions("staging", dates)
-    else:
-        staged = store.read("staging").filter(F.to_date("start_time").isin(list(dates)))
+    days = distinct_dates(dates)
+    if not days:
+        return 0
+    if staged is None:
+        staged = store.read_days("staging", days)
+    staged = staged.filter(F.to_date("start_time").isin(days))
     fresh = project_metrics(daily_metrics(staged))
     return upsert_mart(store, fresh, loaded_at, run_date)
 

@@ -81,16 +81,14 @@ class LayerStore:
         reads as empty."""
         return self._stored(name).select(*LAYOUT[name][0].fieldNames())
 
-    def read_partitions(self, name: str, dates: DataFrame) -> DataFrame:
-        """Every row of the partitions holding a date in `dates` (one date
-        column); for the mart, whole months.
-
-        The semi-join on the partition column lets Spark prune partitions
-        at run time.
-        """
+    def read_days(self, name: str, days: list) -> DataFrame:
+        """Every row of the partitions holding one of `days` (for the mart,
+        their months); the filter on the partition column prunes folders
+        before any file is listed or read."""
         schema, part, _, how = LAYOUT[name]
-        keys = dates.toDF("_d").select(_derive("_d", how).alias(part)).distinct()
-        return self._stored(name).join(keys, part, "left_semi").select(*schema.fieldNames())
+        keys = sorted({d if how == "date" else d.replace(day=1) for d in days})
+        return (self._stored(name).filter(F.col(part).isin(keys))
+                .select(*schema.fieldNames()))
 
     def stash(self, df: DataFrame, label: str) -> DataFrame:
         """df written once to this store's work folder and read back.
