@@ -190,9 +190,11 @@ def approx_distinct_runs(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     (application, id) pairs that are already de-duplicated on the map side.
     """
     keyed = events.filter(F.col("app_id").isNotNull() & F.col("test_id").isNotNull())
+    # One row per application; cached because both the size check below and
+    # the final join read it.
     est = keyed.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct("test_id", rsd).alias("_estimate"))
+        F.approx_count_distinct("test_id", rsd).alias("_estimate")).cache()
     small = dimension(est.filter(F.col("_estimate") < EXACT_BELOW).select("app_id"))
     exact = (keyed.join(small, "app_id", "left_semi").select("app_id", "test_id").distinct()
              .groupBy("app_id").agg(F.count(F.lit(1)).alias("_exact")))
