@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaosledger.functions.joins import dimension
 from chaosledger.operators.analytics import sample_draw
 
 FEATURES = ("app_id", "scenario_id", "test_hour")
@@ -63,7 +64,10 @@ def fit(train: DataFrame) -> RiskModel:
         g = train.groupBy(feature).agg(F.count(F.lit(1)).alias("n"),
                                        F.sum("_failed").alias("f"))
         p = (F.col("f") + F.lit(PRIOR_RUNS * rate)) / (F.col("n") + F.lit(PRIOR_RUNS))
-        tables[feature] = g.select(feature, (_logit(p) - F.lit(base)).alias(f"_w_{feature}"))
+        # One row per feature value, cached: the size check and the scoring
+        # join both read it.
+        tables[feature] = g.select(
+            feature, (_logit(p) - F.lit(base)).alias(f"_w_{feature}")).cache()
     return RiskModel(base_logit=base, tables=tables)
 
 
@@ -72,7 +76,7 @@ def score(model: RiskModel, runs: DataFrame) -> DataFrame:
     out = runs
     z = F.lit(model.base_logit)
     for feature, table in model.tables.items():
-        out = out.join(F.broadcast(table), feature, "left")
+        out = out.join(dimension(table), feature, "left")
         z = z + F.coalesce(F.col(f"_w_{feature}"), F.lit(0.0))
     return out.withColumn("p_fail", 1 / (1 + F.exp(-z))).drop(
         *[f"_w_{f}" for f in model.tables])
