@@ -9,6 +9,7 @@ Parquet has no transactions: appends are made idempotent by the loaders
 date from a saved copy, so a rerun after a stop completes the work.
 """
 
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -40,15 +41,25 @@ def _derive(source: str, how: str):
     return F.to_date(source) if how == "date" else F.trunc(source, "month")
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. A local session without one gets a
+    new temporary folder; a cluster must name a folder every executor can
+    reach."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if base:
+        return base
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
+    base = tempfile.mkdtemp(prefix="chaosledger-")
+    spark.conf.set("spark.checkpoint.dir", base)
+    spark.sparkContext.setCheckpointDir(base)
+    return base
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one job's tables inside the session's checkpoint
-    folder, which every executor can reach."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
-    return f"{base.rstrip('/')}/chaosledger/{name}-{uuid.uuid4().hex[:12]}"
+    folder."""
+    return f"{checkpoint_folder(spark).rstrip('/')}/chaosledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
 class LayerStore:
