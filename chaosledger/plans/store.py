@@ -51,7 +51,6 @@ def checkpoint_folder(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
     base = tempfile.mkdtemp(prefix="chaosledger-")
-    spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
     return base
 
