@@ -1,4 +1,4 @@
-"""DuckDB expressions shared by the reference SQL that states what the
+"""DuckDB expressions shared by the expected-result SQL that states what the
 operators return. Tests run that SQL and compare."""
 
 # A run id is a UUID: 32 hex digits, plain or hyphenated 8-4-4-4-12, any case.

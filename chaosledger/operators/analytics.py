@@ -217,7 +217,7 @@ def run_sample_for_review(runs: DataFrame, seed: int = 7, fraction_failed: float
     return runs.filter(sample_draw(seed) < fraction)
 
 
-# Reference SQL (DuckDB) over views run_events, apps and scenarios.
+# Expected-result SQL (DuckDB) over views run_events, apps and scenarios.
 
 _ENRICHED = f"({ENRICH_RUNS_SQL})"
 _CLEAN = f"({CLEAN_RUNS_SQL})"

@@ -140,7 +140,7 @@ def unmapped_dimensions(staged: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over views run_events, loaded_runs, apps, scenarios.
+# Expected-result SQL (DuckDB) over views run_events, loaded_runs, apps, scenarios.
 
 _ISSUES = "null_app_ids + null_status + invalid_status_values + invalid_duration"
 

@@ -198,7 +198,7 @@ def transform_batch(events: DataFrame) -> TransformedBatch:
     return TransformedBatch(runs=runs, counts=cleaning_counts(events))
 
 
-# Reference SQL (DuckDB) stating what the cleaning operators return, over a
+# Expected-result SQL (DuckDB) stating what the cleaning operators return, over a
 # view run_events. Tests compare the operators with it.
 
 _ISO = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?$"

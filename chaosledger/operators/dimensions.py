@@ -131,7 +131,7 @@ def stale_staged_names(staged: DataFrame, apps: DataFrame, current: DataFrame) -
             .select("app_id", "staged_name", "current_name", "staged_rows"))
 
 
-# Reference SQL (DuckDB) over views apps, app_changes and loaded_runs. The
+# Expected-result SQL (DuckDB) over views apps, app_changes and loaded_runs. The
 # load time is the newest change in the feed, as the entry points default.
 
 _FEED_TIME = "(SELECT max(changed_at) FROM app_changes)"

@@ -71,7 +71,7 @@ def metrics_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the metrics over a view run_events.
+# Expected-result SQL (DuckDB) for the metrics over a view run_events.
 
 def daily_metrics_sql(runs_sql: str) -> str:
     """DuckDB SQL of daily_metrics over the clean runs that runs_sql gives."""

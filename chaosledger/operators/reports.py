@@ -198,7 +198,7 @@ def default_as_of(mart: DataFrame) -> dt.date:
     return mart.agg(F.max("metric_date")).first()[0]
 
 
-# Reference SQL (DuckDB) over views metric_history, apps, loaded_runs and
+# Expected-result SQL (DuckDB) over views metric_history, apps, loaded_runs and
 # scenarios. The reporting date is the mart's newest date.
 
 _AS_OF = "(SELECT max(metric_date) FROM metric_history)"

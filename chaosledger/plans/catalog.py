@@ -84,7 +84,7 @@ WHERE r.ingest_date = :day
 """
 
 
-# Reference SQL (DuckDB): the tables create_tables registers over a store
+# Expected-result SQL (DuckDB): the tables create_tables registers over a store
 # initialised from loaded_runs, metric_history, apps and scenarios.
 CREATE_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{TABLE_COMMENTS[name]}' AS comment, {count}"

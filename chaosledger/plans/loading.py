@@ -413,7 +413,7 @@ def mart_reconciliation(raw: DataFrame, mart: DataFrame) -> DataFrame:
             .filter(F.col("issue").isNotNull()))
 
 
-# Reference SQL (DuckDB) over views run_events, loaded_runs, apps, scenarios
+# Expected-result SQL (DuckDB) over views run_events, loaded_runs, apps, scenarios
 # and metric_history, stating the layers' contents after each job. Load
 # times default as the jobs' entry points set them.
 

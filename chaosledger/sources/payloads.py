@@ -136,7 +136,7 @@ def payload_type_errors(payloads: DataFrame) -> DataFrame:
     return q.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejected"))
 
 
-# Reference SQL (DuckDB) over a view run_payloads. Bodies with a repeated
+# Expected-result SQL (DuckDB) over a view run_payloads. Bodies with a repeated
 # key are rejected before any value is read, so the engines' different
 # handling of repeated keys does not matter here.
 

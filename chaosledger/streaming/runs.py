@@ -108,7 +108,7 @@ def stream_quality_counts(source: DataFrame, target: str, checkpoint: str) -> No
          checkpoint)
 
 
-# Reference SQL (DuckDB) for the per-day quality counts over run_events.
+# Expected-result SQL (DuckDB) for the per-day quality counts over run_events.
 STREAM_QUALITY_COUNTS_SQL = (
     "SELECT CAST(received_at AS DATE) AS received_date, count(*) AS total_records,"
     " count(*) FILTER (WHERE app_id IS NULL) AS null_app_ids,"

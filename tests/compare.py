@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run in DuckDB."""
+"""Comparing a Spark result with expected-result SQL run in DuckDB."""
 
 import datetime as dt
 import decimal
@@ -56,6 +56,6 @@ def assert_same(df, con, sql: str, columns=None, digits: int = 9):
     columns = columns or df.columns
     got = spark_rows(df, columns, digits)
     want = duckdb_rows(con, sql, columns, digits)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the expected result has {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row differs:\n spark     {g}\n reference {w}"
+        assert g == w, f"row differs:\n spark     {g}\n expected  {w}"

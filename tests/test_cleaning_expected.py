@@ -1,4 +1,4 @@
-"""Cleaning and metrics operators against their reference SQL."""
+"""Cleaning and metrics operators against their expected-result SQL."""
 
 import pytest
 
@@ -25,6 +25,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
-def test_matches_reference(spark, request, which, name, job, sql):
+def test_matches_expected_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duckdb_over(folder), sql)

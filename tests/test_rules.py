@@ -131,7 +131,7 @@ def test_mttr_rounds_half_to_even_on_doubles(spark, ms, mttr):
     assert _day(spark, 0, 1, failed_ms=ms).mttr_minutes == mttr
 
 
-def test_reference_case_of_two_runs(spark):
+def test_two_runs_one_failed(spark):
     rows = [event(1), event(2, scen=2, start="2025-01-01T11:00:00", end="2025-01-01T11:01:00",
                              ms=60000, status="failed")]
     m = metrics.daily_metrics(cleaning.clean_runs(frame(spark, rows))).first()
