@@ -416,12 +416,16 @@ def backfill_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_query(spark: SparkSession, folder: str, statement: str | None = None,
               args: dict | None = None) -> DataFrame:
+    from chaosledger.operators.staging import stage_enrich as enrich_names
     from chaosledger.plans.sql import run_sql
+    raw, apps, scenarios = (_t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
+                            _t(spark, folder, "scenarios"))
     tables = {
-        "raw": _t(spark, folder, "loaded_runs"),
+        "raw": raw,
+        "staging": enrich_names(raw, apps, scenarios),
         "mart": _t(spark, folder, "metric_history"),
-        "apps": _t(spark, folder, "apps"),
-        "scenarios": _t(spark, folder, "scenarios"),
+        "apps": apps,
+        "scenarios": scenarios,
     }
     return run_sql(spark, tables, statement, args)
 

@@ -220,3 +220,14 @@ def test_records_from_dicts_and_json_lines(spark, tmp_path):
     read = read_run_records(spark, str(path)).orderBy("ingest_seq").collect()
     assert read[0].duration_ms == 5000 and read[0].received_at == RECEIVED
     assert read[1].scenario_id is None
+
+
+def test_sql_over_layer_tables_binds_values(spark, small_folder):
+    from chaosledger import entrypoints as ep
+    statement = ("SELECT s.scenario_name, count(*) AS runs FROM {staging} s"
+                 " WHERE s.status = :status AND s.duration_ms > :ms GROUP BY s.scenario_name")
+    got = ep.sql_query(spark, small_folder, statement, {"status": "failed", "ms": 60000})
+    raw = spark.read.parquet(f"{small_folder}/loaded_runs.parquet")
+    want = raw.filter("status = 'failed' AND duration_ms > 60000").count()
+    assert sum(r.runs for r in got.collect()) == want
+    assert ep.sql_query(spark, small_folder).count() > 0
