@@ -231,6 +231,8 @@ def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at, run_date=None) -
     rewrite that a stop cut short, so no kept row is lost.
     """
     fresh = store.stash(fresh, "fresh_metrics")
+    if fresh.limit(1).count() == 0:
+        return 0
     mart = store.read("mart")
     current = store.read_days("mart", distinct_dates(fresh.select("metric_date")))
     ids = assign_metric_ids(fresh, mart)

@@ -196,3 +196,14 @@ def test_stream_restart_loads_nothing_twice(spark, store, apps, scenarios, tmp_p
     streams.stream_dedup_raw(store, source(), apps, scenarios, store.path("_stream_lost"))
     assert raw_ids(store) == [uid(1), uid(2), uid(3)]
     assert store.read("raw").filter(F.col("test_id") == uid(2)).first().duration_ms == 1000
+
+
+def test_day_without_runs_writes_nothing(spark, store, apps, scenarios):
+    old = spark.createDataFrame([(3, 1, D1, 4, 4, 0, None, 10, None, True, LOAD_TS)], MART)
+    store.append("mart", old)
+    assert loading.refresh_metrics(store, [D2], LOAD_TS) == 0
+    assert store.read("journal").count() == 0
+    result = loading.daily_run(store, events(spark, []), D2, apps, scenarios, LOAD_TS)
+    assert (result.rows_loaded, result.rows_staged, result.rows_upserted) == (0, 0, 0)
+    assert result.quality["verdict"] == "failed"
+    assert [(r.metric_id, r.total_tests) for r in store.read("mart").collect()] == [(3, 4)]
