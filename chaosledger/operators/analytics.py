@@ -185,17 +185,19 @@ def approx_distinct_runs(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per application: exact deliveries and an estimate of distinct test ids.
 
     A HyperLogLog++ sketch per application is merged across tasks, so ids
-    are never shuffled. Applications the sketch puts under EXACT_BELOW are
-    then counted exactly; that pass reads only their rows, and shuffles
-    (application, id) pairs that are already de-duplicated on the map side.
+    are never shuffled for it. Applications the sketch puts under
+    EXACT_BELOW are then counted exactly; that pass reads only their rows,
+    and shuffles (application, id) pairs already de-duplicated on the map
+    side.
     """
     keyed = events.filter(F.col("app_id").isNotNull() & F.col("test_id").isNotNull())
-    # One row per application; cached because both the size check below and
-    # the final join read it.
     est = keyed.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct("test_id", rsd).alias("_estimate")).cache()
-    small = dimension(est.filter(F.col("_estimate") < EXACT_BELOW).select("app_id"))
+        F.approx_count_distinct("test_id", rsd).alias("_estimate"))
+    # One row per application. Adaptive execution sees its real size once
+    # the estimate stage has run and broadcasts it when small, else joins
+    # with a shuffle; Spark reuses that stage for the final join.
+    small = est.filter(F.col("_estimate") < EXACT_BELOW).select("app_id")
     exact = (keyed.join(small, "app_id", "left_semi").select("app_id", "test_id").distinct()
              .groupBy("app_id").agg(F.count(F.lit(1)).alias("_exact")))
     return est.join(exact, "app_id", "left").select(
