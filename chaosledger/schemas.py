@@ -111,6 +111,23 @@ SCENARIOS = T.StructType([
     T.StructField("created_at", T.TimestampNTZType()),
 ])
 
+RUN_PAYLOADS = T.StructType([
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
+APP_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType()),
+    T.StructField("app_id", T.IntegerType()),
+    T.StructField("app_name", T.StringType()),
+    T.StructField("rto_requirement_minutes", T.IntegerType()),
+    T.StructField("is_critical", T.BooleanType()),
+    T.StructField("owner_team", T.StringType()),
+    T.StructField("changed_at", T.TimestampNTZType()),
+])
+
 QUARANTINE = T.StructType([
     T.StructField("ingest_seq", T.LongType()),
     T.StructField("test_id", T.StringType()),
@@ -141,3 +158,15 @@ GENERATOR_FAILURE_MS = {
 GENERATOR_OTHER_FAILURE_MS = (1_000, 30_000)
 GENERATOR_PASSED_MS = (100, 5_000)
 GENERATOR_FAILED_SHARE = 0.15
+
+# The declared schema of each input table; tables are read with these, never
+# with a schema inferred from the files.
+INPUT_TABLES = {
+    "run_events": RUN_EVENTS,
+    "run_payloads": RUN_PAYLOADS,
+    "loaded_runs": RAW,
+    "apps": APPS,
+    "scenarios": SCENARIOS,
+    "app_changes": APP_CHANGES,
+    "metric_history": MART,
+}

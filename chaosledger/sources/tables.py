@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("run_events", "run_payloads", "loaded_runs", "apps", "scenarios", "app_changes",
-          "metric_history")
+from chaosledger.schemas import INPUT_TABLES
+
+TABLES = tuple(INPUT_TABLES)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -12,5 +13,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the folder; its schema comes from the Parquet footer."""
-    return spark.read.parquet(table_path(folder, name))
+    """A table of the folder, read with its declared schema; a file whose
+    types differ fails the read instead of changing types downstream."""
+    schema = INPUT_TABLES.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(folder, name))
