@@ -207,3 +207,43 @@ def test_day_without_runs_writes_nothing(spark, store, apps, scenarios):
     assert (result.rows_loaded, result.rows_staged, result.rows_upserted) == (0, 0, 0)
     assert result.quality["verdict"] == "failed"
     assert [(r.metric_id, r.total_tests) for r in store.read("mart").collect()] == [(3, 4)]
+
+
+def test_streamed_quality_counts_accumulate_across_batches(spark, store, tmp_path):
+    folder = tmp_path / "arrivals"
+    events(spark, [ev(1, D1, 1), ev(2, D1, 2, status=None)]).write.parquet(str(folder / "a"))
+    target, checkpoint = store.path("counts"), store.path("_counts_stream")
+
+    def source():
+        return streams.read_run_stream(spark, str(folder / "*"))
+    streams.stream_quality_counts(source(), target, checkpoint)
+    events(spark, [ev(3, D1, 3, ms=0), ev(4, D2, 4, app=None)]).write.parquet(str(folder / "b"))
+    streams.stream_quality_counts(source(), target, checkpoint)
+    got = {r.received_date: (r.total_records, r.null_app_ids, r.null_status,
+                             r.invalid_status_values, r.invalid_duration)
+           for r in spark.read.parquet(target).collect()}
+    assert got == {D1: (3, 0, 1, 1, 1), D2: (1, 1, 0, 0, 0)}
+
+
+def test_streamed_mart_matches_final_staging(spark, apps, scenarios, tmp_path):
+    from chaosledger.operators.metrics import daily_metrics, project_metrics
+    store = LayerStore(spark, work_folder(spark, "test-stream-mart"))
+    mart = spark.createDataFrame([(1, 1, D1, 9, 9, 0, None, 1, None, True, LOAD_TS)], MART)
+    loading.initialize(store, spark.createDataFrame([], store.read("raw").schema), apps,
+                       scenarios, mart)
+    folder = tmp_path / "arrivals"
+    events(spark, [ev(1, D1, 1), ev(2, D1, 2, status="failed", ms=400000)]).write.parquet(
+        str(folder / "a"))
+    events(spark, [ev(3, D2, 3, start_day=D1), ev(4, D2, 4, app=2)]).write.parquet(
+        str(folder / "b"))
+    source = streams.read_run_stream(spark, str(folder / "*"))
+    streams.stream_runs_to_mart(store, source, apps, scenarios, store.path("_stream"), LOAD_TS)
+    want = project_metrics(daily_metrics(store.read("staging")))
+    key = ["app_id", "metric_date"]
+    cols = ["total_tests", "passed_tests", "failed_tests", "uptime_percentage",
+            "avg_duration_ms", "mttr_minutes", "rto_compliant"]
+    got = store.read("mart").join(want.select(*key), key, "left_semi")
+    assert sorted(tuple(r) for r in got.select(*key, *cols).collect()) == \
+        sorted(tuple(r) for r in want.select(*key, *cols).collect())
+    by_key = {(r.app_id, r.metric_date): r for r in store.read("mart").collect()}
+    assert by_key[(1, D1)].metric_id == 1 and by_key[(1, D1)].total_tests == 3
