@@ -11,8 +11,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaosledger.operators import analytics, checks, cleaning, dimensions, metrics, reports
+from chaosledger.functions import timestamps
+from chaosledger.operators import (analytics, checks, cleaning, dimensions, metrics, reports, risk,
+                                   staging)
+from chaosledger.plans import catalog, loading
+from chaosledger.plans import sql as plan_sql
+from chaosledger.plans import store as store_mod
+from chaosledger.sources import generate, payloads, tables
 from chaosledger.sources.tables import read_table
+from chaosledger.streaming import runs as streams
 
 
 def _t(spark, folder, name) -> DataFrame:
@@ -266,14 +273,12 @@ def stale_staged_names(spark: SparkSession, folder: str) -> DataFrame:
 # Layers -------------------------------------------------------------------
 
 def _store(spark, name):
-    from chaosledger.plans.store import LayerStore, work_folder
-    return LayerStore(spark, work_folder(spark, name))
+    return store_mod.LayerStore(spark, store_mod.work_folder(spark, name))
 
 
 def _initial_store(spark, folder, name):
     """A new layer store holding raw = loaded_runs, staging = loaded_runs
     with names, mart = metric_history."""
-    from chaosledger.plans import loading
     store = _store(spark, name)
     loading.initialize(store, _t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
                        _t(spark, folder, "scenarios"), _t(spark, folder, "metric_history"))
@@ -285,16 +290,14 @@ def _latest_day(df: DataFrame, c: str) -> dt.date:
 
 
 def stage_enrich(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.operators.staging import stage_enrich as enrich_names
-    return enrich_names(_t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
+    return staging.stage_enrich(_t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
                         _t(spark, folder, "scenarios"))
 
 
 def unmapped_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.operators.staging import stage_enrich as enrich_names
     runs = cleaning.project_raw(_clean(spark, folder)).withColumn(
         "created_at", F.lit(None).cast("timestamp_ntz"))
-    staged = enrich_names(runs, _t(spark, folder, "apps"), _t(spark, folder, "scenarios"))
+    staged = staging.stage_enrich(runs, _t(spark, folder, "apps"), _t(spark, folder, "scenarios"))
     return checks.unmapped_dimensions(staged)
 
 
@@ -317,13 +320,11 @@ def slice_by_event_date(spark: SparkSession, folder: str, day=None) -> DataFrame
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans import loading
     raw = _t(spark, folder, "loaded_runs")
     return loading.layer_counts(raw, raw, _t(spark, folder, "metric_history"))
 
 
 def truncate_layers(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans import loading
     store = _initial_store(spark, folder, "truncate_layers")
     loading.truncate_layers(store)
     return loading.layer_counts(store.read("raw"), store.read("staging"),
@@ -335,19 +336,16 @@ def truncate_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans import loading
     return loading.mart_reconciliation(_t(spark, folder, "loaded_runs"),
                                        _t(spark, folder, "metric_history"))
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans import loading
     fresh = metrics.project_metrics(metrics.daily_metrics(_t(spark, folder, "loaded_runs")))
     return loading.assign_metric_ids(fresh, _t(spark, folder, "metric_history"))
 
 
 def load_raw(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans import loading
     store = _store(spark, "load_raw")
     store.append("raw", _t(spark, folder, "loaded_runs"))
     loading.load_raw(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
@@ -356,7 +354,6 @@ def load_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_raw_resume(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans import loading
     store = _store(spark, "load_raw_resume")
     store.append("raw", _t(spark, folder, "loaded_runs"))
     loading.load_raw_resume(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
@@ -365,7 +362,6 @@ def load_raw_resume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def populate_staging(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    from chaosledger.plans import loading
     raw = _t(spark, folder, "loaded_runs")
     day = day or _latest_day(raw, "created_at")
     store = _store(spark, "populate_staging")
@@ -377,7 +373,6 @@ def populate_staging(spark: SparkSession, folder: str, day=None) -> DataFrame:
 
 
 def refresh_metrics(spark: SparkSession, folder: str, dates=None) -> DataFrame:
-    from chaosledger.plans import loading
     raw = _t(spark, folder, "loaded_runs")
     store = _store(spark, "refresh_metrics")
     store.append("mart", _t(spark, folder, "metric_history"))
@@ -392,12 +387,10 @@ def _run_day(spark, folder, events) -> dt.date:
     """The day a daily run covers when none is given: the newest start date
     among valid incoming runs."""
     valid = cleaning.filter_valid(events)
-    from chaosledger.functions.timestamps import parse_wallclock
-    return valid.agg(F.max(F.to_date(parse_wallclock("start_time")))).first()[0]
+    return valid.agg(F.max(F.to_date(timestamps.parse_wallclock("start_time")))).first()[0]
 
 
 def daily_run(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    from chaosledger.plans import loading
     events = _t(spark, folder, "run_events")
     day = day or _run_day(spark, folder, events)
     store = _initial_store(spark, folder, "daily_run")
@@ -407,7 +400,6 @@ def daily_run(spark: SparkSession, folder: str, day=None) -> DataFrame:
 
 
 def backfill_layers(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans import loading
     store = _initial_store(spark, folder, "backfill_layers")
     loading.backfill(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
                      _t(spark, folder, "scenarios"), _load_ts(spark, folder))
@@ -416,67 +408,58 @@ def backfill_layers(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_query(spark: SparkSession, folder: str, statement: str | None = None,
               args: dict | None = None) -> DataFrame:
-    from chaosledger.operators.staging import stage_enrich as enrich_names
-    from chaosledger.plans.sql import run_sql
     raw, apps, scenarios = (_t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
                             _t(spark, folder, "scenarios"))
-    tables = {
+    views = {
         "raw": raw,
-        "staging": enrich_names(raw, apps, scenarios),
+        "staging": staging.stage_enrich(raw, apps, scenarios),
         "mart": _t(spark, folder, "metric_history"),
         "apps": apps,
         "scenarios": scenarios,
     }
-    return run_sql(spark, tables, statement, args)
+    return plan_sql.run_sql(spark, views, statement, args)
 
 
 # Streams ------------------------------------------------------------------
 
 def _events_path(folder):
-    from chaosledger.sources.tables import table_path
-    return table_path(folder, "run_events")
+    return tables.table_path(folder, "run_events")
 
 
 def stream_dedup_raw(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.streaming import runs
     store = _store(spark, "stream_dedup_raw")
     store.append("raw", _t(spark, folder, "loaded_runs"))
-    source = runs.read_run_stream(spark, _events_path(folder))
-    runs.stream_dedup_raw(store, source, _t(spark, folder, "apps"),
+    source = streams.read_run_stream(spark, _events_path(folder))
+    streams.stream_dedup_raw(store, source, _t(spark, folder, "apps"),
                           _t(spark, folder, "scenarios"), store.path("_stream"))
     return store.read("raw")
 
 
 def stream_runs_to_mart(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.streaming import runs
     store = _initial_store(spark, folder, "stream_runs_to_mart")
-    source = runs.read_run_stream(spark, _events_path(folder))
-    runs.stream_runs_to_mart(store, source, _t(spark, folder, "apps"),
+    source = streams.read_run_stream(spark, _events_path(folder))
+    streams.stream_runs_to_mart(store, source, _t(spark, folder, "apps"),
                              _t(spark, folder, "scenarios"), store.path("_stream"),
                              _load_ts(spark, folder))
     return store.read("mart")
 
 
 def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.plans.store import work_folder
-    from chaosledger.streaming import runs
-    root = work_folder(spark, "stream_quality_counts")
-    source = runs.read_run_stream(spark, _events_path(folder))
-    runs.stream_quality_counts(source, f"{root}/counts", f"{root}/_stream")
+    root = store_mod.work_folder(spark, "stream_quality_counts")
+    source = streams.read_run_stream(spark, _events_path(folder))
+    streams.stream_quality_counts(source, f"{root}/counts", f"{root}/_stream")
     counts = spark.read.parquet(f"{root}/counts")
-    return counts.select("received_date", *runs.COUNT_COLUMNS)
+    return counts.select("received_date", *streams.COUNT_COLUMNS)
 
 
 # Payloads, generation and models -------------------------------------------
 
 def ingest_run_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.sources.payloads import ingest_run_payloads as ingest
-    return ingest(_t(spark, folder, "run_payloads")).accepted
+    return payloads.ingest_run_payloads(_t(spark, folder, "run_payloads")).accepted
 
 
 def payload_type_errors(spark: SparkSession, folder: str) -> DataFrame:
-    from chaosledger.sources.payloads import payload_type_errors as errors
-    return errors(_t(spark, folder, "run_payloads"))
+    return payloads.payload_type_errors(_t(spark, folder, "run_payloads"))
 
 
 def generate_runs(spark: SparkSession, folder: str, as_of=None, num_days: int = 7,
@@ -484,7 +467,6 @@ def generate_runs(spark: SparkSession, folder: str, as_of=None, num_days: int =
     """Synthetic runs over the folder's applications and scenarios. Without
     per_day it generates as many runs a day as arrive on an average day of
     run_events, so a load test matches the real volume."""
-    from chaosledger.sources.generate import generate_runs as generate
     apps = _t(spark, folder, "apps")
     as_of = as_of or _latest_day(apps, "created_at")
     if per_day is None:
@@ -492,11 +474,11 @@ def generate_runs(spark: SparkSession, folder: str, as_of=None, num_days: int =
         volume = events.agg(F.count(F.lit(1)).alias("n"),
                             F.count_distinct(F.to_date("received_at")).alias("days")).first()
         per_day = max(1, round(volume["n"] / max(volume["days"], 1)))
-    return generate(spark, apps, _t(spark, folder, "scenarios"), as_of, num_days, per_day, seed)
+    return generate.generate_runs(spark, apps, _t(spark, folder, "scenarios"), as_of, num_days,
+                                  per_day, seed)
 
 
 def failure_risk_model(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
-    from chaosledger.operators import risk
     return risk.failure_risk_model(_clean(spark, folder), seed)
 
 
@@ -512,7 +494,6 @@ def _catalog_store(spark, folder, name):
 def create_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Layer tables of a new store, registered in a catalog namespace with
     comments: one row per table with its comment and row count."""
-    from chaosledger.plans import catalog
     store = _catalog_store(spark, folder, "create_tables")
     database = database or catalog.namespace_for(store)
     parts = []
@@ -532,7 +513,6 @@ def sql_insert_select(spark: SparkSession, folder: str, day=None,
                       database: str | None = None) -> DataFrame:
     """Stage one ingestion day through a parameterised INSERT ... SELECT over
     catalog tables (raw = loaded_runs, staging empty); returns staging."""
-    from chaosledger.plans import catalog
     raw = _t(spark, folder, "loaded_runs")
     day = day or _latest_day(raw, "created_at")
     store = _store(spark, "sql_insert_select")
@@ -553,8 +533,7 @@ def sql_insert_select(spark: SparkSession, folder: str, day=None,
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """What the resumable loader would quarantine from run_events, per
     arrival date and reason."""
-    from chaosledger.plans.loading import flag_batch
-    flagged = flag_batch(_t(spark, folder, "run_events"), _t(spark, folder, "apps"),
+    flagged = loading.flag_batch(_t(spark, folder, "run_events"), _t(spark, folder, "apps"),
                          _t(spark, folder, "scenarios"))
     return checks.quarantine_summary(flagged)
 
@@ -562,7 +541,6 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
 def failure_risk_daily(spark: SparkSession, folder: str, seed: int = 11) -> DataFrame:
     """Per start date and application, failures expected by the risk model
     next to those seen, with a z-score flagging unusual days."""
-    from chaosledger.operators import risk
     return risk.daily_risk(risk.failure_risk_model(_clean(spark, folder), seed))
 
 
