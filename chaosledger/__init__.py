@@ -7,4 +7,5 @@ and recovery-time-objective compliance. Every operator is a DataFrame
 transformation built from Spark's own expressions.
 """
 
-__all__ = ["schemas"]
+__all__ = ["entrypoints", "functions", "operators", "plans", "schemas", "session", "sources",
+           "streaming"]

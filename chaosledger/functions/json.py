@@ -13,13 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from chaosledger.functions import as_column
+
 _DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
 
 @contextmanager
 def duplicate_keys_last_wins(spark: SparkSession):
@@ -35,14 +34,14 @@ def duplicate_keys_last_wins(spark: SparkSession):
 def is_json_text(c) -> Column:
     """True when the text is valid JSON, NULL for NULL text. Use inside
     `duplicate_keys_last_wins` so that a repeated key stays valid."""
-    c = _col(c)
+    c = as_column(c)
     return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull()
                   | (F.trim(c) == F.lit("null")))
 
 
 def has_repeated_key(c, path: str = "$") -> Column:
     """True when the JSON object at `path` names a key twice."""
-    obj = _col(c) if path == "$" else F.get_json_object(_col(c), path)
+    obj = as_column(c) if path == "$" else F.get_json_object(as_column(c), path)
     keys = F.json_object_keys(obj)
     return F.coalesce(F.size(keys) != F.size(F.array_distinct(keys)), F.lit(False))
 

@@ -9,15 +9,14 @@ order in which partitions are combined.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chaosledger.functions import as_column
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
 
 def round2_half_even(x) -> Column:
     """Round a double to two decimals: x * 100 to the nearest integer, ties
     to even, then divided by 100."""
-    return F.rint(_col(x) * 100) / 100
+    return F.rint(as_column(x) * 100) / 100
 
 
 def ratio_half_up(num, den, scale: int = 2, factor: int = 1,
@@ -29,8 +28,8 @@ def ratio_half_up(num, den, scale: int = 2, factor: int = 1,
     (2 * |n| * 10^scale + d) div (2 * d), which is the exact rounded value
     scaled by 10^scale, and then turned into a decimal.
     """
-    n = _col(num).cast("decimal(38,0)") * F.lit(factor * 10 ** scale)
-    d = _col(den).cast("decimal(38,0)")
+    n = as_column(num).cast("decimal(38,0)") * F.lit(factor * 10 ** scale)
+    d = as_column(den).cast("decimal(38,0)")
     d = F.when(d != 0, d)
     sign = F.when(n * d < 0, F.lit(-1)).otherwise(F.lit(1))
     scaled = F.floor((F.abs(n) * 2 + F.abs(d)) / (F.abs(d) * 2))

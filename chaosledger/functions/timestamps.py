@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chaosledger.functions import as_column
+
 # ISO 8601 date-time as runs arrive: date, 'T' or one space, time, an optional
 # fraction of up to six digits and an optional 'Z' or +-HH:MM offset. The
 # offset is dropped and the wall-clock time kept. \z anchors at the very end,
@@ -14,9 +16,6 @@ ISO_DATETIME = (
 ISO_OUTPUT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
 
 def parse_wallclock(c) -> Column:
     """Text to timestamp_ntz, or NULL when the text is not an ISO date-time.
@@ -25,10 +24,10 @@ def parse_wallclock(c) -> Column:
     timestamp_ntz then drops any offset, keeping the wall-clock time, and
     gives NULL for impossible values (month 13, 31 September, hour 24).
     """
-    c = _col(c)
+    c = as_column(c)
     return F.when(c.rlike(ISO_DATETIME), c.try_cast("timestamp_ntz"))
 
 
 def format_wallclock(c) -> Column:
     """timestamp_ntz to ISO text with six fraction digits and no offset."""
-    return F.date_format(_col(c), ISO_OUTPUT_FORMAT)
+    return F.date_format(as_column(c), ISO_OUTPUT_FORMAT)
