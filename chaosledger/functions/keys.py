@@ -83,7 +83,13 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list, update_columns: list
     NULL included, and keeps every other column. A new key is inserted with
     the batch's columns and `insert_defaults` for the rest. The choice is
     made on a match flag, not on NULLs. One full outer join on the keys.
+    A batch that names a key twice is refused, as one SQL statement may
+    not change a row twice.
     """
+    repeated = (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).limit(1).collect())
+    if repeated:
+        raise ValueError(f"upsert batch repeats key {repeated[0].asDict()}")
     insert_defaults = insert_defaults or {}
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in target.columns
                                if c not in keys], F.lit(True).alias("_in_target"))

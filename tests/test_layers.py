@@ -247,3 +247,12 @@ def test_streamed_mart_matches_final_staging(spark, apps, scenarios, tmp_path):
         sorted(tuple(r) for r in want.select(*key, *cols).collect())
     by_key = {(r.app_id, r.metric_date): r for r in store.read("mart").collect()}
     assert by_key[(1, D1)].metric_id == 1 and by_key[(1, D1)].total_tests == 3
+
+
+def test_upsert_refuses_a_repeated_key(spark):
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    batch = spark.createDataFrame([(2, "b"), (2, "c")], "k int, v string")
+    with pytest.raises(ValueError):
+        keys.upsert(target, batch, ["k"], ["v"])
+    ok = keys.upsert(target, batch.limit(1), ["k"], ["v"])
+    assert sorted(tuple(r) for r in ok.collect()) == [(1, "a"), (2, "b")]
