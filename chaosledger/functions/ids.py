@@ -17,10 +17,13 @@ def is_uuid(c) -> Column:
     return as_column(c).rlike(UUID_TEXT)
 
 
-def canonical_uuid(c) -> Column:
-    """Lower-case hyphenated form of a UUID, NULL when the text is not one."""
+def canonical_uuid(c, validated: bool = False) -> Column:
+    """Lower-case hyphenated form of a UUID, NULL when the text is not one.
+    With validated, the caller has already kept only UUIDs, and the pattern
+    is not tested again."""
     c = as_column(c)
     h = F.lower(F.regexp_replace(c, "-", ""))
-    return F.when(is_uuid(c), F.concat_ws(
+    canonical = F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
-        F.substring(h, 17, 4), F.substring(h, 21, 12)))
+        F.substring(h, 17, 4), F.substring(h, 21, 12))
+    return canonical if validated else F.when(is_uuid(c), canonical)

@@ -63,7 +63,7 @@ def check_unique(batch: DataFrame, raw: DataFrame) -> DataFrame:
     costs one row per map task; raw's ids are matched with a semi-join.
     """
     ids = (batch.filter(is_uuid("test_id"))
-           .select(canonical_uuid("test_id").alias("test_id"), "ingest_seq"))
+           .select(canonical_uuid("test_id", validated=True).alias("test_id"), "ingest_seq"))
     per_id = ids.groupBy("test_id").agg(F.count_distinct("ingest_seq").alias("deliveries"))
     in_raw = (raw.select(F.col("test_id").alias("_raw_id")).distinct()
               .withColumn("in_raw", F.lit(True)))
