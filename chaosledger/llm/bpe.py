@@ -80,7 +80,7 @@ def join_tree(encoding: tiktoken.Encoding, pieces: list[list[int]]) -> list[int]
     return pieces[0] if pieces else []
 
 
-def _definition(path: str) -> str:
+def read_definition(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
 
@@ -99,7 +99,7 @@ def encode(docs: DataFrame, tokenizer: str, piece_chars: int = PIECE_CHARS) -> D
     tokenizer is the path of a byte-level BPE tokenizer's JSON file, which
     only the driver reads. Null and empty texts have no ids. Rows may repeat.
     """
-    definition = _definition(tokenizer)
+    definition = read_definition(tokenizer)
     docs = docs.select("doc_id", "text")
     is_long = F.coalesce(F.length("text") > piece_chars, F.lit(False))
     short = per_text(docs.filter(~is_long), "text", "ids array<int>", _encoder(definition)).drop("text")
@@ -132,7 +132,7 @@ def encode(docs: DataFrame, tokenizer: str, piece_chars: int = PIECE_CHARS) -> D
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """encoded with `text`, the text that its column `ids` stands for."""
-    definition = _definition(tokenizer)
+    definition = read_definition(tokenizer)
 
     def start() -> Callable:
         encoding = load_encoding(definition)
