@@ -6,6 +6,8 @@ import zlib
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,23 +66,32 @@ class HashedWords:
 
 
 class SparseRows:
-    """Rows of numbers at few places: row i has values[starts[i]:starts[i + 1]]."""
+    """Rows of numbers that are zero but at few places.
 
-    def __init__(self, places: list, values: list | None, width: int):
-        self.starts = np.concatenate([[0], np.cumsum([len(p) for p in places])]).astype(np.int64)
-        join = lambda xs, kind: np.concatenate([np.asarray(x, kind) for x in xs]) if xs else np.zeros(0, kind)
-        self.places = join(places, np.int64)
-        self.values = join(values, np.float64) if values is not None else np.ones(len(self.places))
-        self.row = np.repeat(np.arange(len(places)), np.diff(self.starts))
-        self.width, self.height = width, len(places)
+    The n-th number stands in row `row[n]` at place `place[n]`; without
+    values, all are 1.
+    """
+
+    def __init__(self, row: np.ndarray, place: np.ndarray, values: np.ndarray | None, height: int, width: int):
+        self.row, self.place, self.values, self.height, self.width = row, place, values, height, width
+
+    def _weighted(self, x: np.ndarray) -> np.ndarray:
+        return x if self.values is None else self.values * x
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's sum of values times weights."""
-        return np.bincount(self.row, self.values * weights[self.places], self.height)
+        return np.bincount(self.row, self._weighted(weights[self.place]), self.height)
 
     def back(self, errors: np.ndarray) -> np.ndarray:
         """Each place's sum of values times its rows' errors."""
-        return np.bincount(self.places, self.values * errors[self.row], self.width)
+        return np.bincount(self.place, self._weighted(errors[self.row]), self.width)
+
+
+def flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers and items of a column of lists, without Python objects."""
+    column = column.combine_chunks()
+    lengths = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lengths)), lengths), pc.list_flatten(column).to_numpy(zero_copy_only=False)
 
 
 def sigmoid(x: np.ndarray | float) -> np.ndarray | float:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaosledger.llm.learning import (HashedWords, SparseRows, calibrate, fold, labelled_sample,
+from chaosledger.llm.learning import (HashedWords, SparseRows, calibrate, flat, fold, labelled_sample,
                                       sigmoid)
 from chaosledger.llm.tables import per_text, read
 from chaosledger.llm.words import WORD
@@ -68,17 +68,31 @@ def features(hashed: HashedWords, text: str | None) -> tuple[list[int], list[flo
     return found + ranges, [1 / max(1, len(found))] * len(found) + [1.0] * len(ranges)
 
 
+def pair_sums(vectors: np.ndarray, rows: SparseRows, squared: SparseRows) -> tuple[list, np.ndarray]:
+    """Each factor's sum over a row, and the row's sum over all pairs."""
+    sums = [rows.times(v) for v in vectors]
+    return sums, sum(s ** 2 - squared.times(v ** 2) for s, v in zip(sums, vectors, strict=True)) / 2
+
+
+def squares(rows: SparseRows) -> SparseRows:
+    return SparseRows(rows.row, rows.place, rows.values ** 2, rows.height, rows.width)
+
+
+def values(model: tuple, rows: SparseRows) -> np.ndarray:
+    """The machine's sum for each row."""
+    bias, weights, vectors = model
+    return bias + rows.times(weights) + pair_sums(vectors, rows, squares(rows))[1]
+
+
 def fit(rows: SparseRows, labels: np.ndarray, steps: int = STEPS) -> tuple[float, np.ndarray, np.ndarray]:
     """Intercept, weights and vectors (one row for each factor) of least loss."""
     share = np.where(labels > 0, 0.5 / max(1.0, labels.sum()), 0.5 / max(1.0, (1 - labels).sum()))
-    squared = SparseRows.__new__(SparseRows)
-    squared.__dict__ = rows.__dict__ | {"values": rows.values ** 2}
+    squared = squares(rows)
     bias, weights = 0.0, np.zeros(rows.width)
     vectors = np.random.default_rng(0).normal(0, 0.05, (FACTORS, rows.width))
     seen = [1e-12, np.full(rows.width, 1e-12), np.full(vectors.shape, 1e-12)]
     for _ in range(steps):
-        sums = [rows.times(v) for v in vectors]
-        pairs = sum(s ** 2 - squared.times(v ** 2) for s, v in zip(sums, vectors, strict=True)) / 2
+        sums, pairs = pair_sums(vectors, rows, squared)
         error = share * (sigmoid(bias + rows.times(weights) + pairs) - labels)
         alone = squared.back(error)
         slopes = [error.sum(), rows.back(error),
@@ -108,11 +122,10 @@ def train(sample: DataFrame) -> tuple:
 
     got = per_text(sample, "text", "places array<int>, amounts array<double>", start).drop("text").toArrow()
     labels = got.column("label").to_numpy()
-    rows = SparseRows(*(got.column(c).to_pylist() for c in ("places", "amounts")), WIDTH)
+    (row, place), (_, amounts) = flat(got.column("places")), flat(got.column("amounts"))
+    rows = SparseRows(row, place.astype(np.intp), amounts, len(labels), WIDTH)
     model = fit(rows, labels)
-    scores = np.array([value(model, rows.places[a:b], rows.values[a:b])
-                       for a, b in zip(rows.starts, rows.starts[1:])])
-    return *calibrate(scores, labels), model
+    return *calibrate(values(model, rows), labels), model
 
 
 def score(docs: DataFrame, trained: tuple, name: str) -> DataFrame:

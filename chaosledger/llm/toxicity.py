@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaosledger.llm.learning import (TOKEN, HashedWords, SparseRows, calibrate, fold,
+from chaosledger.llm.learning import (TOKEN, HashedWords, SparseRows, calibrate, flat, fold,
                                       labelled_sample, sigmoid)
 from chaosledger.llm.tables import free_name, per_text, read
 
@@ -35,7 +35,7 @@ SWAPS = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term
 
 BITS = 18
 BEGINNING = 6
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 10_000
 # Words in fewer labelled texts than this have no weight.
 MIN_TEXTS = 4
 SPARSITY = 1e-3
@@ -66,11 +66,12 @@ def fit(rows: SparseRows, labels: np.ndarray, changes: SparseRows, fairness: flo
     share = np.where(labels > 0, 0.5 / max(1.0, labels.sum()), 0.5 / max(1.0, (1 - labels).sum()))
     bias, weights = 0.0, np.zeros(rows.width)
     squares, bias_squares = np.full(rows.width, 1e-12), 1e-12
+    n_changes = len(np.unique(changes.row))
     for _ in range(steps):
         error = share * (sigmoid(bias + rows.times(weights)) - labels)
         slope = rows.back(error)
-        if changes.height:
-            slope += 2 * fairness * changes.back(changes.times(weights)) / changes.height
+        if n_changes:
+            slope += 2 * fairness * changes.back(changes.times(weights)) / n_changes
         squares += slope ** 2
         bias_squares += error.sum() ** 2
         pace = RATE / np.sqrt(squares)
@@ -100,13 +101,13 @@ def train(sample: DataFrame) -> tuple[float, dict[int, float]]:
     got = per_text(sample, "text", "found array<int>, gained array<int>, lost array<int>", start)
     got = got.drop("text").toArrow()
     labels = got.column("label").to_numpy()
-    found, gained, lost = (got.column(c).to_pylist() for c in ("found", "gained", "lost"))
     width = 1 << BITS
-    common = np.bincount(np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int64), minlength=width) >= MIN_TEXTS
-    found = [np.asarray(x, np.int64)[common[np.asarray(x, np.int64)]] for x in found]
-    pairs = [(g, x) for g, x in zip(gained, lost, strict=True) if g or x]
-    changes = SparseRows([g + x for g, x in pairs], [[1.0] * len(g) + [-1.0] * len(x) for g, x in pairs], width)
-    rows = SparseRows(found, None, width)
+    row, word = flat(got.column("found"))
+    common = (np.bincount(word, minlength=width) >= MIN_TEXTS)[word]
+    rows = SparseRows(row[common], word[common].astype(np.intp), None, len(labels), width)
+    (row, word), (lost_row, lost) = flat(got.column("gained")), flat(got.column("lost"))
+    changes = SparseRows(np.concatenate([row, lost_row]), np.concatenate([word, lost]).astype(np.intp),
+                         np.repeat([1.0, -1.0], [len(word), len(lost)]), len(labels), width)
     bias, weights = fit(rows, labels, changes)
     scale, shift = calibrate(bias + rows.times(weights), labels)
     return scale * bias + shift, {int(i): scale * float(weights[i]) for i in np.flatnonzero(weights)}
