@@ -463,17 +463,10 @@ def payload_type_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_runs(spark: SparkSession, folder: str, as_of=None, num_days: int = 7,
-                  per_day: int | None = None, seed: int = 0) -> DataFrame:
-    """Synthetic runs over the folder's applications and scenarios. Without
-    per_day it generates as many runs a day as arrive on an average day of
-    run_events, so a load test matches the real volume."""
+                  per_day: int = 50, seed: int = 0) -> DataFrame:
+    """Synthetic runs over the folder's applications and scenarios."""
     apps = _t(spark, folder, "apps")
     as_of = as_of or _latest_day(apps, "created_at")
-    if per_day is None:
-        events = _t(spark, folder, "run_events")
-        volume = events.agg(F.count(F.lit(1)).alias("n"),
-                            F.count_distinct(F.to_date("received_at")).alias("days")).first()
-        per_day = max(1, round(volume["n"] / max(volume["days"], 1)))
     return generate.generate_runs(spark, apps, _t(spark, folder, "scenarios"), as_of, num_days,
                                   per_day, seed)
 

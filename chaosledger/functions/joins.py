@@ -15,7 +15,7 @@ _checked: "weakref.WeakKeyDictionary[DataFrame, dict]" = weakref.WeakKeyDictiona
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when df has at most max_rows rows; stops counting past the bound.
+    """True when df has at most max_rows rows, counted task by task.
 
     The answer is remembered for the DataFrame object, which is immutable,
     so one job passing the same dimension around counts it once. Call it
@@ -24,7 +24,7 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """
     known = _checked.setdefault(df, {})
     if max_rows not in known:
-        known[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+        known[max_rows] = df.count() <= max_rows
     return known[max_rows]
 
 

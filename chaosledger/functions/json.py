@@ -32,11 +32,16 @@ def duplicate_keys_last_wins(spark: SparkSession):
 
 
 def is_json_text(c) -> Column:
-    """True when the text is valid JSON, NULL for NULL text. Use inside
-    `duplicate_keys_last_wins` so that a repeated key stays valid."""
+    """True when the text is one valid JSON value, NULL for NULL text. Use
+    inside `duplicate_keys_last_wins` so that a repeated key stays valid.
+
+    The parser ignores what follows a value. Inside an array and inside an
+    object, anything after the value is an error in one of the two.
+    """
     c = as_column(c)
-    return F.when(c.isNotNull(), F.try_parse_json(c).isNotNull()
-                  | (F.trim(c) == F.lit("null")))
+    inside = [F.try_parse_json(F.concat(F.lit(a), c, F.lit(b))).isNotNull()
+              for a, b in (("[", "]"), ('{"x":', "}"))]
+    return F.when(c.isNotNull(), inside[0] & inside[1])
 
 
 def has_repeated_key(c, path: str = "$") -> Column:

@@ -8,27 +8,19 @@ rows to the driver or funnels an unbounded set into one task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaosledger.functions.joins import is_small
-
-# Batches up to this many rows are numbered in one window; larger ones per
-# partition with offsets.
-SINGLE_TASK_MAX_ROWS = 100_000
 
 
 def sequence_ids(df: DataFrame, order: list, start, id_col: str,
                  id_type: str = "int") -> DataFrame:
     """Adds id_col = start + 1, start + 2, ... in `order`, without gaps.
 
-    `order` must make rows distinct. A small batch is numbered in one
-    window. A large one is range-partitioned and sorted once, saved to the
+    `order` must make rows distinct. The rows are range-partitioned and
+    sorted once, saved to the
     checkpoint folder so both uses see the same partitions, and each row
     gets its partition's offset (a running total over one row per
     partition) plus its rank within the partition.
     """
     start = start if isinstance(start, Column) else F.lit(start)
-    if is_small(df, SINGLE_TASK_MAX_ROWS):
-        rank = F.row_number().over(Window.orderBy(*order))
-        return df.withColumn(id_col, (start + rank).cast(id_type))
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered = ordered.withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -49,23 +41,13 @@ def max_or_zero(df: DataFrame, c: str) -> Column:
     return F.lit(value if value is not None else 0)
 
 
-# Key sets up to this many rows are broadcast to filter a large table's keys
-# without shuffling it; larger ones are joined with a shuffle.
-KEY_BROADCAST_MAX_ROWS = 5_000_000
-
-
 def keys_present(target: DataFrame, batch_keys: DataFrame, key: str = "test_id") -> DataFrame:
     """The distinct keys of batch_keys that the target already has.
 
-    When the batch's keys fit the bound they are broadcast, so the target
-    is scanned for one column and never shuffled. batch_keys should be a
-    written result, since checking its size counts it.
+    The target is scanned for one column. Spark sends the batch's keys to
+    every task when their measured size allows, and shuffles otherwise.
     """
-    wanted = batch_keys.select(key).distinct()
-    target_keys = target.select(key)
-    if is_small(wanted, KEY_BROADCAST_MAX_ROWS):
-        return target_keys.join(F.broadcast(wanted), key, "left_semi").distinct()
-    return target_keys.join(wanted, key, "left_semi").distinct()
+    return batch_keys.select(key).distinct().join(target.select(key), key, "left_semi")
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: str = "test_id") -> DataFrame:

@@ -13,9 +13,6 @@ ISO_DATETIME = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(?:Z|[+-]\d{2}:\d{2})?\z"
 )
 
-ISO_OUTPUT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-
 
 def parse_wallclock(c) -> Column:
     """Text to timestamp_ntz, or NULL when the text is not an ISO date-time.
@@ -29,5 +26,10 @@ def parse_wallclock(c) -> Column:
 
 
 def format_wallclock(c) -> Column:
-    """timestamp_ntz to ISO text with six fraction digits and no offset."""
-    return F.date_format(as_column(c), ISO_OUTPUT_FORMAT)
+    """timestamp_ntz to ISO text with six fraction digits and no offset.
+
+    Built from the value's own text, which no session time zone changes.
+    """
+    text = as_column(c).cast("string")
+    return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8), F.lit("."),
+                    F.rpad(F.substring(text, 21, 6), 6, "0"))

@@ -176,33 +176,21 @@ def duration_quantiles(runs: DataFrame) -> DataFrame:
                         for i, name in enumerate(["p50_ms", "p90_ms", "p99_ms"])])
 
 
-# Groups whose sketch estimate is below this are counted exactly: a single
-# register collision is a large relative error only for small counts.
-EXACT_BELOW = 10_000
+# Distinct ids up to 2 to this power are counted exactly by the sketch.
+SKETCH_SIZE_LOG2 = 14
 
 
-def approx_distinct_runs(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_runs(events: DataFrame) -> DataFrame:
     """Per application: exact deliveries and an estimate of distinct test ids.
 
-    A HyperLogLog++ sketch per application is merged across tasks, so ids
-    are never shuffled for it. Applications the sketch puts under
-    EXACT_BELOW are then counted exactly; that pass reads only their rows,
-    and shuffles (application, id) pairs already de-duplicated on the map
-    side.
+    One theta sketch per application, merged across tasks, so ids are never
+    shuffled. It is exact until it is full and within about 1% beyond.
     """
     keyed = events.filter(F.col("app_id").isNotNull() & F.col("test_id").isNotNull())
-    est = keyed.groupBy("app_id").agg(
+    return keyed.groupBy("app_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct("test_id", rsd).alias("_estimate"))
-    # One row per application. Adaptive execution sees its real size once
-    # the estimate stage has run and broadcasts it when small, else joins
-    # with a shuffle; Spark reuses that stage for the final join.
-    small = est.filter(F.col("_estimate") < EXACT_BELOW).select("app_id")
-    exact = (keyed.join(small, "app_id", "left_semi").select("app_id", "test_id").distinct()
-             .groupBy("app_id").agg(F.count(F.lit(1)).alias("_exact")))
-    return est.join(exact, "app_id", "left").select(
-        "app_id", "deliveries",
-        F.coalesce("_exact", "_estimate").alias("distinct_runs_approx"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("test_id", SKETCH_SIZE_LOG2))
+        .cast("bigint").alias("distinct_runs_approx"))
 
 
 def sample_draw(seed: int, key: str = "test_id"):

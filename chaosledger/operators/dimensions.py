@@ -77,24 +77,35 @@ def _apply_changes(apps: DataFrame, accepted: DataFrame, update_columns, load_ts
                                    "updated_at": load_ts})
 
 
-def _name_clashes(result: DataFrame, winners: DataFrame) -> DataFrame:
-    """Winning changes whose resulting name another resulting row has."""
-    counts = result.groupBy("app_name").agg(F.count(F.lit(1)).alias("_holders"))
-    clashing = counts.filter(F.col("_holders") > 1).select("app_name")
-    applied = result.join(winners.select("app_id", "change_id"), "app_id")
-    return applied.join(clashing, "app_name", "left_semi").select("app_id")
+def _clashing_changes(result: DataFrame, naming: DataFrame) -> DataFrame:
+    """Ids of changes that set a name which another resulting row has too."""
+    taken = (result.groupBy("app_name").agg(F.count(F.lit(1)).alias("_holders"))
+             .filter(F.col("_holders") > 1).select("app_name"))
+    return naming.join(taken, "app_name", "left_semi").select("app_id")
 
 
 def _update_apps(apps: DataFrame, changes: DataFrame, load_ts, update_columns) -> DimensionUpdate:
+    """Apply the winning changes; a change whose new name is taken is left out.
+
+    Leaving a change out keeps an old name, which may clash with another
+    change, so the check is repeated until it finds nothing new. Only a
+    change that sets a new name can be at fault.
+    """
     load_ts = _as_column(load_ts)
-    winners = _winning_changes(changes)
+    winners = _winning_changes(changes).checkpoint()
     missing_rto = winners.filter(F.col("rto_requirement_minutes").isNull())
-    candidates = winners.filter(F.col("rto_requirement_minutes").isNotNull())
-    first_pass = _apply_changes(apps, candidates, update_columns, load_ts)
-    clash_ids = _name_clashes(first_pass, candidates)
-    clashes = candidates.join(clash_ids, "app_id", "left_semi")
-    accepted = candidates.join(clash_ids, "app_id", "left_anti")
-    table = _apply_changes(apps, accepted, update_columns, load_ts)
+    accepted = winners.filter(F.col("rto_requirement_minutes").isNotNull())
+    old = apps.select("app_id", F.col("app_name").alias("_old_name"), F.lit(True).alias("_exists"))
+    renames = ~F.col("app_name").eqNullSafe(F.col("_old_name")) & F.lit("app_name" in update_columns)
+    clashes = accepted.limit(0)
+    while True:
+        table = _apply_changes(apps, accepted, update_columns, load_ts)
+        naming = accepted.join(old, "app_id", "left").filter(F.col("_exists").isNull() | renames)
+        at_fault = _clashing_changes(table, naming).checkpoint()
+        if at_fault.isEmpty():
+            break
+        clashes = clashes.unionByName(accepted.join(at_fault, "app_id", "left_semi"))
+        accepted = accepted.join(at_fault, "app_id", "left_anti").checkpoint()
     quarantine = _quarantine(missing_rto, "missing rto_requirement_minutes").unionByName(
         _quarantine(clashes, "app_name already taken"))
     return DimensionUpdate(

@@ -46,7 +46,7 @@ def create_tables(spark: SparkSession, store: LayerStore, database: str = "ledge
     silently reused. Returns the qualified table names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT '{NAMESPACE_COMMENT}'")
     names = []
-    for name, (_, part, _, _) in LAYOUT.items():
+    for name, (_, part, _) in LAYOUT.items():
         partitioned = f" PARTITIONED BY ({part})" if part else ""
         qualified = f"{database}.{name}"
         store.create(name)

@@ -92,6 +92,7 @@ class RawLoad:
 
     rows_inserted: int
     violations: DataFrame | None = None
+    rows_cleaned: int = 0
     quarantined: int = 0
     per_day: DataFrame | None = None
     rows: DataFrame | None = None
@@ -138,24 +139,65 @@ def load_raw(store: LayerStore, events: DataFrame, apps: DataFrame,
 
 def load_raw_resume(store: LayerStore, events: DataFrame, apps: DataFrame,
                     scenarios: DataFrame, per_arrival_day: bool = False,
-                    clean_first: bool = True) -> RawLoad:
+                    clean_first: bool = True, attempt: str | None = None) -> RawLoad:
     """Append a cleaned batch to raw, quarantining bad rows and skipping
     runs raw already has, so a rerun loads nothing twice.
 
-    The new rows are saved to the work folder before the append, so the
-    count and the write see the same rows even if tasks are retried.
+    The new rows are saved before the append, so the count and the write see
+    the same rows even if tasks are retried; see `save_once` for `attempt`.
     """
     flagged = store.stash(flag_batch(events, apps, scenarios, per_arrival_day, clean_first),
                           "batch")
-    new = store.stash(first_new_runs(loadable_rows(flagged), store.read("raw"), per_arrival_day),
-                      "new_raw")
+    new = save_once(store, attempt, lambda: first_new_runs(
+        loadable_rows(flagged), store.read("raw"), per_arrival_day))
     quarantine = quarantined_rows(flagged)
-    store.append("quarantine", quarantine)
-    store.append("raw", new.select(*RAW_TABLE_COLUMNS))
+    append_quarantine(store, quarantine)
+    missing = new if attempt is None else insert_if_absent(store.read("raw"), new)
+    store.append("raw", missing.select(*RAW_TABLE_COLUMNS))
     per_day = (new.groupBy(F.col("_day").alias("run_date"))
                .agg(F.count(F.lit(1)).alias("rows_inserted")))
-    return RawLoad(rows_inserted=new.count(), quarantined=quarantine.count(), per_day=per_day,
-                   rows=new.select(*RAW_TABLE_COLUMNS))
+    return RawLoad(rows_inserted=new.count(), rows_cleaned=flagged.count(),
+                   quarantined=quarantine.count(), per_day=per_day, rows=new)
+
+
+SAVED = "batch saved "
+FINISHED = "batch finished "
+
+
+def save_once(store: LayerStore, attempt: str | None, rows) -> DataFrame:
+    """The new rows of a batch, saved before any layer is written.
+
+    With `attempt`, a name that a rerun gives again, a rerun after a stop
+    gets the rows that the stopped run saved: by then some of them may be in
+    raw and would no longer count as new. `finish_attempt` ends this.
+    """
+    if attempt is None:
+        return store.stash(rows(), "new_raw")
+    steps = [r[0] for r in store.read("journal").select("step")
+             .filter(F.col("step").contains(f" {attempt} ")).collect()]
+    tokens = ({s.rsplit(" ", 1)[1] for s in steps if s.startswith(SAVED)}
+              - {s.rsplit(" ", 1)[1] for s in steps if s.startswith(FINISHED)})
+    new = rows()
+    token = min(tokens) if tokens else uuid.uuid4().hex[:16]
+    path = store.path(f"pending/batch-{token}")
+    if not tokens:
+        new.write.parquet(path)
+        store.record_step(None, f"{SAVED}{attempt} {token}", 0, None)
+    return store.spark.read.schema(new.schema).parquet(path)
+
+
+def finish_attempt(store: LayerStore, attempt: str) -> None:
+    """Journal that all layers hold the saved rows of `attempt`."""
+    start = f"{SAVED}{attempt} "
+    saved = store.read("journal").select("step").filter(F.col("step").startswith(start))
+    for step in saved.collect():
+        store.record_step(None, f"{FINISHED}{attempt} {step[0][len(start):]}", 0, None)
+
+
+def append_quarantine(store: LayerStore, quarantine: DataFrame) -> None:
+    """Append quarantined rows not recorded yet, so a rerun adds none twice."""
+    seen = store.read("quarantine").select("ingest_seq", "reason")
+    store.append("quarantine", quarantine.join(seen, ["ingest_seq", "reason"], "left_anti"))
 
 
 @dataclass
@@ -190,7 +232,7 @@ def populate_staging(store: LayerStore, day, apps: DataFrame, scenarios: DataFra
     first version, so later renames do not reach them."""
     raw_day = store.read_days("raw", [day]).filter(_on_day("created_at", day))
     staged = stage_new_runs(store, raw_day, apps, scenarios, staged_at)
-    today = store.read("staging").filter(_on_day("created_at", day)).agg(
+    today = store.read("staging").filter(_on_day("created_at", staged_at.date())).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("app_name").isNull()).alias("a"),
         F.count_if(F.col("scenario_name").isNull()).alias("s")).first()
@@ -227,9 +269,11 @@ def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at, run_date=None) -
     metric_id and created_at; a new key gets the next metric id and
     `loaded_at`. Other rows of a touched date stay. The full new content of
     the touched dates is first written to a pending folder and journaled,
-    and the mart is rewritten from that copy; `finish_pending` replays a
-    rewrite that a stop cut short, so no kept row is lost.
+    and the mart is rewritten from that copy; `finish_pending` first
+    replays a rewrite that a stop cut short, so no kept row is lost and no
+    older copy replaces newer rows.
     """
+    finish_pending(store, loaded_at)
     fresh = store.stash(fresh, "fresh_metrics")
     if fresh.limit(1).count() == 0:
         return 0
@@ -309,6 +353,7 @@ class DailyRun:
 
     run_date: dt.date
     quality: dict
+    rows_cleaned: int
     rows_loaded: int
     rows_quarantined: int
     rows_staged: int
@@ -336,7 +381,8 @@ def daily_run(store: LayerStore, events: DataFrame, day, apps: DataFrame,
     store.record_step(day, "populate_staging", staged.rows_staged, loaded_at)
     upserted = refresh_metrics(store, [day], loaded_at, run_date=day)
     store.record_step(day, "refresh_metrics", upserted, loaded_at)
-    return DailyRun(run_date=day, quality=quality, rows_loaded=load.rows_inserted,
+    return DailyRun(run_date=day, quality=quality, rows_cleaned=load.rows_cleaned,
+                    rows_loaded=load.rows_inserted,
                     rows_quarantined=load.quarantined, rows_staged=staged.rows_staged,
                     rows_upserted=upserted, resumed_steps=done)
 
@@ -362,14 +408,14 @@ def backfill(store: LayerStore, events: DataFrame, apps: DataFrame, scenarios: D
     staging insert and a single mart upsert over the receipt dates and the
     start dates of the staged runs.
     """
-    load = load_raw_resume(store, events, apps, scenarios, per_arrival_day=True)
-    staged = stage_new_runs(store, load.rows, apps, scenarios, loaded_at)
+    load = load_raw_resume(store, events, apps, scenarios, per_arrival_day=True, attempt="replay")
+    stage_new_runs(store, load.rows.select(*RAW_TABLE_COLUMNS), apps, scenarios, loaded_at)
     dates = (events.select(F.to_date("received_at").alias("d"))
-             .union(staged.select(F.to_date("start_time").alias("d"))).distinct())
+             .union(load.rows.select(F.to_date("start_time").alias("d"))).distinct())
     upserted = refresh_metrics(store, dates, loaded_at)
-    per_day = load.per_day.join(
-        staged.groupBy(F.to_date("created_at").alias("run_date"))
-        .agg(F.count(F.lit(1)).alias("rows_staged")), "run_date", "full_outer")
+    finish_attempt(store, "replay")
+    # Every run that is new to raw is staged under the day it arrived.
+    per_day = load.per_day.withColumn("rows_staged", F.col("rows_inserted"))
     return Backfill(per_day=per_day, rows_loaded=load.rows_inserted, rows_upserted=upserted)
 
 

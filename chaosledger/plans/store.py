@@ -1,9 +1,7 @@
 """The ledger's layers as Parquet tables under one root folder.
 
-raw is partitioned by ingestion date and staging by event date, so the
-daily jobs read only the days they touch. The mart holds one row per
-application and day, a table that stays small however many runs there are,
-so it is partitioned by month: an upsert rewrites the months it touches.
+raw is partitioned by ingestion date, staging by event date and the mart by
+metric date, so the daily jobs read and rewrite only the days they touch.
 Parquet has no transactions: appends are made idempotent by the loaders
 (they skip keys already present) and the mart is rewritten per touched
 date from a saved copy, so a rerun after a stop completes the work.
@@ -20,27 +18,23 @@ from pyspark.sql import types as T
 from chaosledger import schemas
 
 LAYOUT = {
-    # name: (schema, partition column, column it is derived from, derivation)
-    "raw": (schemas.RAW, "ingest_date", "created_at", "date"),
-    "staging": (schemas.STAGING, "event_date", "start_time", "date"),
-    "mart": (schemas.MART, "metric_month", "metric_date", "month"),
+    # name: (schema, partition column, column whose date it is)
+    "raw": (schemas.RAW, "ingest_date", "created_at"),
+    "staging": (schemas.STAGING, "event_date", "start_time"),
+    "mart": (schemas.MART, "metric_day", "metric_date"),
     "quarantine": (T.StructType(schemas.QUARANTINE.fields + [
-        T.StructField("run_date", T.DateType())]), "run_date", None, None),
-    "apps": (schemas.APPS, None, None, None),
-    "scenarios": (schemas.SCENARIOS, None, None, None),
+        T.StructField("run_date", T.DateType())]), "run_date", None),
+    "apps": (schemas.APPS, None, None),
+    "scenarios": (schemas.SCENARIOS, None, None),
     "journal": (T.StructType([
         T.StructField("run_date", T.DateType()),
         T.StructField("step", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("finished_at", T.TimestampNTZType()),
-    ]), None, None, None),
+    ]), None, None),
 }
 
 
-def _derive(source: str, how: str):
-    return F.to_date(source) if how == "date" else F.trunc(source, "month")
-
-
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. A local session without one gets a
     new temporary folder; a cluster must name a folder every executor can
@@ -92,12 +86,10 @@ class LayerStore:
         return self._stored(name).select(*LAYOUT[name][0].fieldNames())
 
     def read_days(self, name: str, days: list) -> DataFrame:
-        """Every row of the partitions holding one of `days` (for the mart,
-        their months); the filter on the partition column prunes folders
-        before any file is listed or read."""
-        schema, part, _, how = LAYOUT[name]
-        keys = sorted({d if how == "date" else d.replace(day=1) for d in days})
-        return (self._stored(name).filter(F.col(part).isin(keys))
+        """Every row of the partitions of `days`; the filter on the partition
+        column prunes folders before any file is listed or read."""
+        schema, part = LAYOUT[name][:2]
+        return (self._stored(name).filter(F.col(part).isin(sorted(set(days))))
                 .select(*schema.fieldNames()))
 
     def stash(self, df: DataFrame, label: str) -> DataFrame:
@@ -111,10 +103,10 @@ class LayerStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:
-        schema, part, source, how = LAYOUT[name]
+        schema, part, source = LAYOUT[name]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         if part and source is not None:
-            df = df.withColumn(part, _derive(source, how))
+            df = df.withColumn(part, F.to_date(source))
         return df
 
     def _writer(self, name: str, df: DataFrame):
@@ -144,9 +136,11 @@ class LayerStore:
 
     def truncate(self, name: str) -> None:
         """Remove every row, keeping the table and its schema. Nothing reads
-        the table in this write."""
+        the table in this write, which replaces all partitions whatever the
+        session's overwrite mode is."""
         empty = self.spark.createDataFrame([], LAYOUT[name][0])
-        self._writer(name, empty).mode("overwrite").parquet(self.path(name))
+        (self._writer(name, empty).mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 
     def count(self, name: str) -> int:
         return self.read(name).count()

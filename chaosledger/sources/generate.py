@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chaosledger.functions.joins import dimension
-from chaosledger.schemas import (GENERATOR_ERROR_MESSAGES, GENERATOR_FAILED_SHARE,
+from chaosledger.schemas import (GENERATOR_FAILED_SHARE,
                                  GENERATOR_FAILURE_MS, GENERATOR_OTHER_FAILURE_MS,
                                  GENERATOR_PASSED_MS, RAW_COLUMNS)
 
@@ -38,11 +38,11 @@ def _uuid(seed: int) -> Column:
                        F.concat(F.lit("a"), F.substring(h, 18, 3)), F.substring(h, 21, 12))
 
 
-def _indexed(dim: DataFrame, key: str, idx: str) -> DataFrame:
+def _indexed(dim: DataFrame, key: str, idx: str, *others: str) -> DataFrame:
     """The dimension's ids numbered 0..n-1 in id order. Dimensions are small
     and fixed in size, so one window over them is cheap."""
-    return dim.select(key).distinct().select(
-        key, (F.row_number().over(Window.orderBy(key)) - 1).alias(idx))
+    return dim.dropDuplicates([key]).select(
+        key, *others, (F.row_number().over(Window.orderBy(key)) - 1).alias(idx))
 
 
 def _failure_ms(seed: int) -> Column:
@@ -62,12 +62,12 @@ def generate_runs(spark: SparkSession, apps: DataFrame, scenarios: DataFrame, as
 
     Status is 'failed' with probability 0.15; passed runs last 100-5,000 ms
     and failed ones a scenario-specific range; the start is a uniform second
-    of the date and the end adds the duration. Failed runs get one of five
-    messages and metadata with a retry count of 1-3.
+    of the date and the end adds the duration. Failed runs get a message that
+    names their scenario and metadata with a retry count of 1-3.
     """
     n = num_days * per_day
     app_idx = _indexed(apps, "app_id", "_app_idx")
-    scen_idx = _indexed(scenarios, "scenario_id", "_scen_idx")
+    scen_idx = _indexed(scenarios, "scenario_id", "_scen_idx", "scenario_name", "component_tested")
     n_apps = app_idx.agg(F.count(F.lit(1))).first()[0]
     n_scen = scen_idx.agg(F.count(F.lit(1))).first()[0]
     first_day = F.date_sub(F.lit(as_of), num_days - 1)
@@ -88,8 +88,7 @@ def generate_runs(spark: SparkSession, apps: DataFrame, scenarios: DataFrame, as
         uniform_int(seed, "passed_ms", lo, hi))
     start = F.col("_date").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), uniform_int(seed, "second", 0, 86399))
-    messages = F.array(*[F.lit(m) for m in GENERATOR_ERROR_MESSAGES])
-    message = F.element_at(messages, uniform_int(seed, "message", 1, len(GENERATOR_ERROR_MESSAGES)))
+    message = F.concat_ws(" ", "component_tested", F.lit("did not recover from"), "scenario_name")
     runs = runs.select(
         _uuid(seed).alias("test_id"), "app_id", "scenario_id", "status",
         duration.alias("duration_ms"), start.alias("start_time"), message.alias("_message"),

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chaosledger.functions.json import (duplicate_keys_last_wins, has_repeated_key, int_field,
-                                        is_integer, json_type, string_field)
+from chaosledger.functions.json import (duplicate_keys_last_wins, has_repeated_key, int_field, is_integer,
+                                        is_json_text, json_type, string_field)
 from chaosledger.functions.timestamps import parse_wallclock
 from chaosledger.schemas import STATUSES
 
@@ -67,7 +67,8 @@ def _present(v: Column, key: str) -> Column:
 
 
 def _reason(body: Column, v: Column) -> Column:
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & is_json_text(body),
+                           F.lit(False))
     repeated = has_repeated_key(body) | has_repeated_key(body, "$.metadata")
     missing = F.lit(False)
     for name in REQUIRED_FIELDS:

@@ -7,6 +7,8 @@ already loaded, upsert mart rows), so a micro-batch replayed after a stop
 writes nothing twice.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from chaosledger.plans.store import LayerStore
 from chaosledger.schemas import RAW_TABLE_COLUMNS, RUN_EVENTS, STATUSES
 
 
-def read_run_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_run_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """Incoming runs at `path` (a folder of Parquet files, or a glob) as a
     stream with the declared schema. A path naming a single file is turned
     into a glob matching just that file, since a file stream lists a
@@ -34,24 +36,18 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _quarantine_new(store: LayerStore, quarantine: DataFrame) -> None:
-    """Append quarantined rows not recorded yet, so a replayed micro-batch
-    adds none twice."""
-    seen = store.read("quarantine").select("ingest_seq", "reason")
-    store.append("quarantine", quarantine.join(seen, ["ingest_seq", "reason"], "left_anti"))
+def _attempt(checkpoint: str, batch_id: int) -> str:
+    """A name that a replayed micro-batch has again."""
+    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
 
 
 def load_stream_batch(store: LayerStore, batch: DataFrame, apps: DataFrame,
-                      scenarios: DataFrame) -> DataFrame:
+                      scenarios: DataFrame, attempt: str | None = None) -> DataFrame:
     """Load one micro-batch into raw: valid rows with a UUID and known ids,
-    per canonical test id the earliest row, ids raw has skipped. Returns
-    the rows appended, saved to the work folder."""
-    flagged = store.stash(loading.flag_batch(batch, apps, scenarios, clean_first=False), "batch")
-    new = store.stash(loading.first_new_runs(loading.loadable_rows(flagged), store.read("raw")),
-                      "new_raw")
-    _quarantine_new(store, loading.quarantined_rows(flagged))
-    store.append("raw", new.select(*RAW_TABLE_COLUMNS))
-    return new
+    per canonical test id the earliest row, ids raw has skipped. Returns the
+    new rows; a replayed micro-batch gets those of its first attempt."""
+    return loading.load_raw_resume(store, batch, apps, scenarios, clean_first=False,
+                                   attempt=attempt).rows
 
 
 def stream_dedup_raw(store: LayerStore, source: DataFrame, apps: DataFrame,
@@ -62,18 +58,23 @@ def stream_dedup_raw(store: LayerStore, source: DataFrame, apps: DataFrame,
     _run(source.writeStream.foreachBatch(each), checkpoint)
 
 
+def load_to_mart(store: LayerStore, batch: DataFrame, apps: DataFrame, scenarios: DataFrame,
+                 loaded_at, attempt: str) -> None:
+    """Load a micro-batch into raw, stage its new runs with current names and
+    recompute their start dates. After a stop at any write, a replay under
+    the same `attempt` finishes all of its runs."""
+    new = load_stream_batch(store, batch, apps, scenarios, attempt)
+    loading.stage_new_runs(store, new.select(*RAW_TABLE_COLUMNS), apps, scenarios, loaded_at)
+    loading.refresh_metrics(store, new.select(F.to_date("start_time").alias("d")), loaded_at)
+    loading.finish_attempt(store, attempt)
+
+
 def stream_runs_to_mart(store: LayerStore, source: DataFrame, apps: DataFrame,
                         scenarios: DataFrame, checkpoint: str, loaded_at) -> None:
-    """Keep raw, staging and mart current from a stream of runs. Each
-    micro-batch loads raw, stages the new runs with current names, and
-    recomputes the start dates of the runs it staged, so late rows fold
-    into their own event date."""
+    """Keep raw, staging and mart current from a stream of runs; late rows
+    fold into their own event date."""
     def each(batch, batch_id):
-        new = load_stream_batch(store, batch, apps, scenarios)
-        staged = loading.stage_new_runs(store, new.select(*RAW_TABLE_COLUMNS), apps, scenarios,
-                                        loaded_at)
-        dates = staged.select(F.to_date("start_time").alias("d")).distinct()
-        loading.refresh_metrics(store, dates, loaded_at)
+        load_to_mart(store, batch, apps, scenarios, loaded_at, _attempt(checkpoint, batch_id))
     _run(source.writeStream.foreachBatch(each), checkpoint)
 
 

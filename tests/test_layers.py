@@ -7,10 +7,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from chaosledger.functions import keys
+from chaosledger import entrypoints as ep
+from chaosledger import schemas
+from chaosledger.functions import json, keys, timestamps
+from chaosledger.operators import dimensions
 from chaosledger.plans import loading
 from chaosledger.plans.store import LayerStore, work_folder
 from chaosledger.schemas import MART, RUN_EVENTS
+from chaosledger.sources import tables
 from chaosledger.streaming import runs as streams
 
 LOAD_TS = dt.datetime(2026, 9, 10, 0, 0)
@@ -175,13 +179,92 @@ def test_staged_names_are_frozen(spark, store, apps, scenarios):
     assert [r.app_name for r in store.read("staging").collect()] == ["Alpha"]
 
 
-def test_large_and_small_numbering_agree(spark, monkeypatch):
-    df = spark.range(500).select((F.col("id") * 7 % 500).alias("k"))
-    small = {r.k: r.n for r in keys.sequence_ids(df, ["k"], 10, "n").collect()}
-    monkeypatch.setattr(keys, "SINGLE_TASK_MAX_ROWS", 10)
-    large = {r.k: r.n for r in keys.sequence_ids(df.repartition(4), ["k"], 10, "n").collect()}
-    assert small == large == {k: 11 + k for k in range(500)}
-
+def test_numbering_has_no_gaps_over_many_partitions(spark):
+    df = spark.range(100).withColumnRenamed("id", "k").repartition(4)
+    numbered = {r.k: r.n for r in keys.sequence_ids(df, ["k"], 10, "n").collect()}
+    assert numbered == {k: 11 + k for k in range(100)}
+
+
+def test_truncation_empties_every_layer_in_either_overwrite_mode(spark, small_folder):
+    for mode in ("dynamic", "static"):
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+        try:
+            counts = {r.layer: r.record_count for r in ep.truncate_layers(spark, small_folder).collect()}
+        finally:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        assert (counts["raw"], counts["staging"], counts["mart"]) == (0, 0, 0)
+
+
+@pytest.mark.parametrize("stopped", ["append", "stage_new_runs", "refresh_metrics"])
+def test_replayed_micro_batch_finishes_all_layers(spark, small_folder, monkeypatch, stopped):
+    """The first attempt stops at one of its writes; the replay under the
+    same name must leave what one uninterrupted run leaves."""
+    read = lambda name: tables.read_table(spark, small_folder, name)
+    events, apps, scenarios = read("run_events").limit(150).checkpoint(), read("apps"), read("scenarios")
+    at = dt.datetime(2026, 12, 1)
+
+    def counts(store):
+        return [store.count(n) for n in ("raw", "staging", "mart", "quarantine")]
+
+    def load(store):
+        streams.load_to_mart(store, events, apps, scenarios, at, "one-0")
+
+    whole, broken = (LayerStore(spark, work_folder(spark, n)) for n in ("whole", "broken"))
+    load(whole)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        if stopped == "append":
+            append = LayerStore.append
+            m.setattr(LayerStore, "append", lambda self, name, df: (
+                append(self, name, df), stop() if name == "raw" else None))
+        else:
+            m.setattr(loading, stopped, stop)
+        with pytest.raises(RuntimeError):
+            load(broken)
+    load(broken)
+    assert counts(broken) == counts(whole)
+    load(broken)
+    assert counts(broken) == counts(whole)
+
+
+def test_rejected_rename_keeps_its_old_name_taken(spark):
+    """1 wants the name of 2 and is refused, so 3 can't take the name of 1.
+    4 and 5 swap names, which leaves no two alike. 6 is new and brings a name
+    that 5 now has."""
+    apps = spark.createDataFrame(
+        [(i, n, 5, True, "t", None, None, None) for i, n in enumerate("ABCDE", 1)], schemas.APPS)
+    changes = spark.createDataFrame(
+        [(i, a, n, 9, True, "u", dt.datetime(2026, 1, i)) for i, (a, n) in enumerate(
+            [(1, "B"), (3, "A"), (4, "E"), (5, "D"), (6, "D")], 1)], schemas.APP_CHANGES)
+    got = dimensions.upsert_records(apps, changes, dt.datetime(2026, 2, 1))
+    names = {r.app_id: r.app_name for r in got.table.collect()}
+    assert len(set(names.values())) == len(names)
+    assert names[1] == "A" and names[2] == "B" and names[3] == "C"
+    columns = dimensions.upsert_columns(apps, changes, dt.datetime(2026, 2, 1)).table.collect()
+    assert {r.app_id: r.rto_requirement_minutes for r in columns} == {1: 9, 2: 5, 3: 9, 4: 9, 5: 9}
+
+
+def test_json_text_ends_with_its_value(spark):
+    texts = {'{"a":1}': True, '{"a":1} x': False, '{"a":1}{"b":2}': False, "1, 2": False,
+             '1, "y": 2': False, "null": True, " [1] ": True, "": False, '{"a":1,"a":2}': True}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    with json.duplicate_keys_last_wins(spark):
+        found = {r.t: r.ok for r in df.select("t", json.is_json_text("t").alias("ok")).collect()}
+    assert found == texts
+
+
+def test_rendered_times_ignore_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        row = spark.sql("select timestamp_ntz'2026-03-29 02:30:00.5' t").select(
+            timestamps.format_wallclock("t")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row[0] == "2026-03-29T02:30:00.500000"
 
 def test_stream_restart_loads_nothing_twice(spark, store, apps, scenarios, tmp_path):
     folder = tmp_path / "arrivals"

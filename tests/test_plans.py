@@ -41,7 +41,7 @@ def test_layer_day_reads_prune_partitions(spark, small_folder):
     assert "PartitionFilters: [isnotnull(ingest_date" in plan_text(raw_day)
     assert "(ingest_date" in plan_text(raw_day)
     assert "(event_date" in plan_text(store.read_days("staging", [day]))
-    assert "(metric_month" in plan_text(store.read_days("mart", [day]))
+    assert "(metric_day" in plan_text(store.read_days("mart", [day]))
 
 
 @pytest.mark.parametrize("job", [ep.clean_runs, ep.daily_metrics, ep.check_types,
