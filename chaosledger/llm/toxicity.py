@@ -38,7 +38,9 @@ BEGINNING = 6
 SAMPLE_ROWS = 10_000
 # Words in fewer labelled texts than this have no weight.
 MIN_TEXTS = 4
-SPARSITY = 1e-3
+# Penalty on weights for one text; it falls with the square root of their number,
+# as chance findings do.
+SPARSITY = 0.08
 FAIRNESS = 1.0
 RATE = 0.5
 STEPS = 80
@@ -67,6 +69,7 @@ def fit(rows: SparseRows, labels: np.ndarray, changes: SparseRows, fairness: flo
     bias, weights = 0.0, np.zeros(rows.width)
     squares, bias_squares = np.full(rows.width, 1e-12), 1e-12
     n_changes = len(np.unique(changes.row))
+    sparse = sparsity / np.sqrt(max(1, len(labels)))
     for _ in range(steps):
         error = share * (sigmoid(bias + rows.times(weights)) - labels)
         slope = rows.back(error)
@@ -76,7 +79,7 @@ def fit(rows: SparseRows, labels: np.ndarray, changes: SparseRows, fairness: flo
         bias_squares += error.sum() ** 2
         pace = RATE / np.sqrt(squares)
         moved = weights - pace * slope
-        weights = np.sign(moved) * np.maximum(0, np.abs(moved) - pace * sparsity)
+        weights = np.sign(moved) * np.maximum(0, np.abs(moved) - pace * sparse)
         bias -= RATE * error.sum() / np.sqrt(bias_squares)
     return bias, weights
 
