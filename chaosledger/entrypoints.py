@@ -272,17 +272,21 @@ def stale_staged_names(spark: SparkSession, folder: str) -> DataFrame:
 
 # Layers -------------------------------------------------------------------
 
-def _store(spark, name):
-    return store_mod.LayerStore(spark, store_mod.work_folder(spark, name))
+# Jobs that write layers take `ledger`, the folder of a lasting store that a
+# later call continues; without it each call has a new store of its own.
+# The folder's tables are the history either store starts from, read in place.
 
+def _store(spark, name, ledger=None, given=None):
+    return store_mod.LayerStore(spark, ledger or store_mod.work_folder(spark, name), given)
 
-def _initial_store(spark, folder, name):
-    """A new layer store holding raw = loaded_runs, staging = loaded_runs
-    with names, mart = metric_history."""
-    store = _store(spark, name)
-    loading.initialize(store, _t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
-                       _t(spark, folder, "scenarios"), _t(spark, folder, "metric_history"))
-    return store
+
+def _initial_store(spark, folder, name, ledger=None):
+    """A layer store over raw = loaded_runs, staging = loaded_runs with
+    names, mart = metric_history."""
+    raw = _t(spark, folder, "loaded_runs")
+    named = staging.stage_enrich(raw, _t(spark, folder, "apps"), _t(spark, folder, "scenarios"))
+    return _store(spark, name, ledger, {
+        "raw": raw, "staging": named, "mart": _t(spark, folder, "metric_history")})
 
 
 def _latest_day(df: DataFrame, c: str) -> dt.date:
@@ -324,8 +328,8 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
     return loading.layer_counts(raw, raw, _t(spark, folder, "metric_history"))
 
 
-def truncate_layers(spark: SparkSession, folder: str) -> DataFrame:
-    store = _initial_store(spark, folder, "truncate_layers")
+def truncate_layers(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    store = _initial_store(spark, folder, "truncate_layers", ledger)
     loading.truncate_layers(store)
     return loading.layer_counts(store.read("raw"), store.read("staging"),
                                 store.read("mart")).unionByName(
@@ -345,17 +349,15 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return loading.assign_metric_ids(fresh, _t(spark, folder, "metric_history"))
 
 
-def load_raw(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, "load_raw")
-    store.append("raw", _t(spark, folder, "loaded_runs"))
+def load_raw(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    store = _store(spark, "load_raw", ledger, {"raw": _t(spark, folder, "loaded_runs")})
     loading.load_raw(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
                      _t(spark, folder, "scenarios"))
     return store.read("raw")
 
 
-def load_raw_resume(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, "load_raw_resume")
-    store.append("raw", _t(spark, folder, "loaded_runs"))
+def load_raw_resume(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    store = _store(spark, "load_raw_resume", ledger, {"raw": _t(spark, folder, "loaded_runs")})
     loading.load_raw_resume(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
                             _t(spark, folder, "scenarios"))
     return store.read("raw")
@@ -364,8 +366,7 @@ def load_raw_resume(spark: SparkSession, folder: str) -> DataFrame:
 def populate_staging(spark: SparkSession, folder: str, day=None) -> DataFrame:
     raw = _t(spark, folder, "loaded_runs")
     day = day or _latest_day(raw, "created_at")
-    store = _store(spark, "populate_staging")
-    store.append("raw", raw)
+    store = _store(spark, "populate_staging", given={"raw": raw})
     staged_at = dt.datetime.combine(day, dt.time(23, 59, 59))
     loading.populate_staging(store, day, _t(spark, folder, "apps"),
                              _t(spark, folder, "scenarios"), staged_at)
@@ -374,8 +375,7 @@ def populate_staging(spark: SparkSession, folder: str, day=None) -> DataFrame:
 
 def refresh_metrics(spark: SparkSession, folder: str, dates=None) -> DataFrame:
     raw = _t(spark, folder, "loaded_runs")
-    store = _store(spark, "refresh_metrics")
-    store.append("mart", _t(spark, folder, "metric_history"))
+    store = _store(spark, "refresh_metrics", given={"mart": _t(spark, folder, "metric_history")})
     if dates is None:
         dates = raw.select(F.to_date("start_time").alias("d")).distinct()
     loaded_at = raw.agg(F.max("created_at")).first()[0]
@@ -390,17 +390,17 @@ def _run_day(spark, folder, events) -> dt.date:
     return valid.agg(F.max(F.to_date(timestamps.parse_wallclock("start_time")))).first()[0]
 
 
-def daily_run(spark: SparkSession, folder: str, day=None) -> DataFrame:
+def daily_run(spark: SparkSession, folder: str, day=None, ledger: str | None = None) -> DataFrame:
     events = _t(spark, folder, "run_events")
     day = day or _run_day(spark, folder, events)
-    store = _initial_store(spark, folder, "daily_run")
+    store = _initial_store(spark, folder, "daily_run", ledger)
     loading.daily_run(store, events, day, _t(spark, folder, "apps"),
                       _t(spark, folder, "scenarios"), _load_ts(spark, folder))
     return store.read_days("mart", [day]).filter(F.col("metric_date") == F.lit(day))
 
 
-def backfill_layers(spark: SparkSession, folder: str) -> DataFrame:
-    store = _initial_store(spark, folder, "backfill_layers")
+def backfill_layers(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    store = _initial_store(spark, folder, "backfill_layers", ledger)
     loading.backfill(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
                      _t(spark, folder, "scenarios"), _load_ts(spark, folder))
     return store.read("mart")
@@ -426,17 +426,16 @@ def _events_path(folder):
     return tables.table_path(folder, "run_events")
 
 
-def stream_dedup_raw(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, "stream_dedup_raw")
-    store.append("raw", _t(spark, folder, "loaded_runs"))
+def stream_dedup_raw(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    store = _store(spark, "stream_dedup_raw", ledger, {"raw": _t(spark, folder, "loaded_runs")})
     source = streams.read_run_stream(spark, _events_path(folder))
     streams.stream_dedup_raw(store, source, _t(spark, folder, "apps"),
                           _t(spark, folder, "scenarios"), store.path("_stream"))
     return store.read("raw")
 
 
-def stream_runs_to_mart(spark: SparkSession, folder: str) -> DataFrame:
-    store = _initial_store(spark, folder, "stream_runs_to_mart")
+def stream_runs_to_mart(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    store = _initial_store(spark, folder, "stream_runs_to_mart", ledger)
     source = streams.read_run_stream(spark, _events_path(folder))
     streams.stream_runs_to_mart(store, source, _t(spark, folder, "apps"),
                              _t(spark, folder, "scenarios"), store.path("_stream"),
@@ -478,9 +477,13 @@ def failure_risk_model(spark: SparkSession, folder: str, seed: int = 11) -> Data
 # Catalog ------------------------------------------------------------------
 
 def _catalog_store(spark, folder, name):
-    store = _initial_store(spark, folder, name)
-    store.append("apps", _t(spark, folder, "apps"))
-    store.append("scenarios", _t(spark, folder, "scenarios"))
+    """A store with copies of all tables, as SQL reads the store's folders."""
+    store = _store(spark, name)
+    apps, scenarios = _t(spark, folder, "apps"), _t(spark, folder, "scenarios")
+    loading.initialize(store, _t(spark, folder, "loaded_runs"), apps, scenarios,
+                       _t(spark, folder, "metric_history"))
+    store.append("apps", apps)
+    store.append("scenarios", scenarios)
     return store
 
 

@@ -76,12 +76,16 @@ def app_scorecard(runs: DataFrame, apps: DataFrame) -> DataFrame:
 
 def scenario_app_matrix(runs: DataFrame) -> DataFrame:
     """Pass rates per (application, scenario), per application, per
-    scenario and overall; NULL stands for all."""
-    agg = runs.cube("app_id", "scenario_id").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.count_if(_failed()).alias("failed_runs"),
-        F.count_if(_passed()).alias("_passed"),
+    scenario and overall; NULL stands for all. The totals are added up from
+    the counts of each pair, so that runs are grouped only once."""
+    pairs = runs.groupBy("app_id", "scenario_id").agg(
+        F.count(F.lit(1)).alias("_runs"),
+        F.count_if(_failed()).alias("_failed"),
+        F.count_if(_passed()).alias("_ok"),
     )
+    agg = pairs.cube("app_id", "scenario_id").agg(
+        F.sum("_runs").alias("runs"), F.sum("_failed").alias("failed_runs"),
+        F.sum("_ok").alias("_passed"))
     return agg.select("app_id", "scenario_id", "runs", "failed_runs",
                       percent_half_up("_passed", "runs").alias("pass_rate"))
 

@@ -56,17 +56,22 @@ def check_domain(batch: DataFrame) -> DataFrame:
             .select("ingest_seq", "status"))
 
 
+def keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose test id is among those of `keys`."""
+    return rows.join(keys.select("test_id"), "test_id", "left_semi")
+
+
 def check_unique(batch: DataFrame, raw: DataFrame) -> DataFrame:
     """Canonical test ids that arrive more than once or already exist in raw.
 
     Counts distinct arrivals per id with a partial aggregation, so a hot id
-    costs one row per map task; raw's ids are matched with a semi-join.
+    costs one row per map task. Raw is first reduced to the batch's ids.
     """
     ids = (batch.filter(is_uuid("test_id"))
            .select(canonical_uuid("test_id", validated=True).alias("test_id"), "ingest_seq"))
     per_id = ids.groupBy("test_id").agg(F.count_distinct("ingest_seq").alias("deliveries"))
-    in_raw = (raw.select(F.col("test_id").alias("_raw_id")).distinct()
-              .withColumn("in_raw", F.lit(True)))
+    in_raw = (keys_in(raw.select("test_id"), per_id).select(F.col("test_id").alias("_raw_id"))
+              .distinct().withColumn("in_raw", F.lit(True)))
     joined = per_id.join(in_raw, per_id.test_id == in_raw._raw_id, "left")
     return (joined.select("test_id", "deliveries",
                           F.coalesce("in_raw", F.lit(False)).alias("in_raw"))
@@ -120,10 +125,13 @@ def resend_conflicts(batch: DataFrame) -> DataFrame:
     """Test ids delivered more than once with different content.
 
     Content is the struct of the eight run columns; distinct counting of a
-    struct compares its fields exactly, with NULL equal to NULL.
+    struct compares its fields exactly, with NULL equal to NULL. Only runs
+    with several rows are compared.
     """
     content = F.struct(*[F.col(c) for c in RESEND_COLUMNS])
-    per_id = batch.filter(F.col("test_id").isNotNull()).groupBy("test_id").agg(
+    repeated = (batch.filter(F.col("test_id").isNotNull()).groupBy("test_id")
+                .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"))
+    per_id = keys_in(batch, repeated).groupBy("test_id").agg(
         F.count_distinct("ingest_seq").alias("deliveries"),
         F.count_distinct(content).alias("versions"),
         F.min("ingest_seq").alias("first_ingest_seq"),

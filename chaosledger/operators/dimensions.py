@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaosledger.functions.keys import max_or_zero, sequence_ids, upsert
+from chaosledger.plans.store import checkpointed
 from chaosledger.schemas import APP_COLUMNS
 
 SUPPLIED_COLUMNS = ("app_name", "rto_requirement_minutes", "is_critical", "owner_team")
@@ -92,7 +93,7 @@ def _update_apps(apps: DataFrame, changes: DataFrame, load_ts, update_columns) -
     change that sets a new name can be at fault.
     """
     load_ts = _as_column(load_ts)
-    winners = _winning_changes(changes).checkpoint()
+    winners = checkpointed(_winning_changes(changes))
     missing_rto = winners.filter(F.col("rto_requirement_minutes").isNull())
     accepted = winners.filter(F.col("rto_requirement_minutes").isNotNull())
     old = apps.select("app_id", F.col("app_name").alias("_old_name"), F.lit(True).alias("_exists"))
@@ -101,11 +102,11 @@ def _update_apps(apps: DataFrame, changes: DataFrame, load_ts, update_columns) -
     while True:
         table = _apply_changes(apps, accepted, update_columns, load_ts)
         naming = accepted.join(old, "app_id", "left").filter(F.col("_exists").isNull() | renames)
-        at_fault = _clashing_changes(table, naming).checkpoint()
+        at_fault = checkpointed(_clashing_changes(table, naming))
         if at_fault.isEmpty():
             break
         clashes = clashes.unionByName(accepted.join(at_fault, "app_id", "left_semi"))
-        accepted = accepted.join(at_fault, "app_id", "left_anti").checkpoint()
+        accepted = checkpointed(accepted.join(at_fault, "app_id", "left_anti"))
     quarantine = _quarantine(missing_rto, "missing rto_requirement_minutes").unionByName(
         _quarantine(clashes, "app_name already taken"))
     return DimensionUpdate(

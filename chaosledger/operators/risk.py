@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chaosledger.functions.joins import dimension
 from chaosledger.operators.analytics import sample_draw
+from chaosledger.plans.store import checkpointed
 
 FEATURES = ("app_id", "scenario_id", "test_hour")
 
@@ -55,19 +56,22 @@ def split(runs: DataFrame, seed: int = 11, held_out: float = 0.2):
 
 
 def fit(train: DataFrame) -> RiskModel:
-    """Smoothed per-feature log-odds over training runs."""
-    totals = train.agg(F.count(F.lit(1)).alias("n"), F.sum("_failed").alias("f")).first()
+    """Smoothed per-feature log-odds over training runs.
+
+    The runs are counted once per combination of features; the totals and
+    all tables are sums of these few counts, saved to the checkpoint folder.
+    """
+    cells = checkpointed(train.groupBy(*FEATURES).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_failed").alias("f")))
+    totals = cells.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+                       F.coalesce(F.sum("f"), F.lit(0)).alias("f")).first()
     rate = (totals["f"] + 1.0) / (totals["n"] + 2.0)
     base = math.log(rate / (1 - rate))
     tables = {}
     for feature in FEATURES:
-        g = train.groupBy(feature).agg(F.count(F.lit(1)).alias("n"),
-                                       F.sum("_failed").alias("f"))
+        g = cells.groupBy(feature).agg(F.sum("n").alias("n"), F.sum("f").alias("f"))
         p = (F.col("f") + F.lit(PRIOR_RUNS * rate)) / (F.col("n") + F.lit(PRIOR_RUNS))
-        # One row per feature value, cached: the size check and the scoring
-        # join both read it.
-        tables[feature] = g.select(
-            feature, (_logit(p) - F.lit(base)).alias(f"_w_{feature}")).cache()
+        tables[feature] = g.select(feature, (_logit(p) - F.lit(base)).alias(f"_w_{feature}"))
     return RiskModel(base_logit=base, tables=tables)
 
 

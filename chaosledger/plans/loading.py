@@ -33,7 +33,8 @@ def _ts(value) -> Column:
 
 
 def _quarantine_reason() -> Column:
-    return (F.when(~is_uuid("test_id"), "test_id is not a UUID")
+    return (F.when(~F.col("_valid"), "not a valid record")
+            .when(~is_uuid("test_id"), "test_id is not a UUID")
             .when(~F.col("_app_known"), "unknown app_id")
             .when(~F.col("_scenario_known"), "unknown scenario_id"))
 
@@ -45,13 +46,15 @@ def flag_batch(events: DataFrame, apps: DataFrame, scenarios: DataFrame,
     clean_first keeps the first valid arrival of each exact test id before
     ids are checked, as a batch loader does; per_arrival_day does so within
     each arrival day, as a day-by-day replay does. Without clean_first,
-    every valid row is a candidate and the earliest loadable one wins, as a
-    stream loader does. Rows carry the raw columns (canonical id, parsed
+    every row is a candidate, invalid ones get a reason too, and the earliest
+    loadable one wins, as a stream loader does. Rows carry the raw columns (canonical id, parsed
     times), the received test id, _day, ingest_seq and _reason, NULL when
     the row is loadable.
     """
-    valid = events.filter(is_valid_record()).withColumn("_day", F.to_date("received_at"))
+    valid = (events.withColumn("_valid", is_valid_record())
+             .withColumn("_day", F.to_date("received_at")))
     if clean_first:
+        valid = valid.filter("_valid")
         part = ["_day", "test_id"] if per_arrival_day else ["test_id"]
         w = Window.partitionBy(*part).orderBy("ingest_seq")
         valid = valid.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
@@ -218,8 +221,12 @@ def _on_day(c: str, day) -> Column:
 def stage_new_runs(store: LayerStore, raw_rows: DataFrame, apps: DataFrame,
                    scenarios: DataFrame, staged_at) -> DataFrame:
     """Stage raw rows whose test id staging lacks, with current names.
-    Returns the rows staged, saved to the work folder."""
-    new = insert_if_absent(store.read("staging"), raw_rows)
+    Returns the rows staged, saved to the work folder.
+
+    A staged run has the start time of its raw row, so only the rows' start
+    dates are searched."""
+    days = distinct_dates(raw_rows.select(F.to_date("start_time")))
+    new = insert_if_absent(store.read_days("staging", days), raw_rows)
     staged = store.stash(
         stage_enrich(new, apps, scenarios).withColumn("created_at", _ts(staged_at)), "staged")
     store.append("staging", staged)

@@ -7,6 +7,7 @@ Parquet has no transactions: appends are made idempotent by the loaders
 date from a saved copy, so a rerun after a stop completes the work.
 """
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -49,18 +50,38 @@ def checkpoint_folder(spark: SparkSession) -> str:
     return base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df computed once and kept in the session's checkpoint folder."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one job's tables inside the session's checkpoint
     folder."""
     return f"{checkpoint_folder(spark).rstrip('/')}/chaosledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+EMPTIED = "emptied "
+
+
 class LayerStore:
-    """raw, staging, mart, quarantine and a step journal under `root`."""
+    """raw, staging, mart, quarantine and a step journal under `root`.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `given` maps layers to history that lies elsewhere. It is read in place
+    and never copied or changed: a layer is its given rows and those written
+    under `root`, and a mart date written under `root` replaces the given
+    one. Open the same root with the same history to continue a ledger.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, given: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.given = dict(given or {})
+        if self.given:
+            emptied = self.read("journal").filter(F.col("step").startswith(EMPTIED))
+            for row in emptied.select("step").distinct().collect():
+                self.given.pop(row[0][len(EMPTIED):], None)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -72,6 +93,16 @@ class LayerStore:
         return schema
 
     def _stored(self, name: str) -> DataFrame:
+        written = self._written(name)
+        if name not in self.given:
+            return written
+        given = self._with_partition(name, self.given[name])
+        if name == "mart":
+            part = LAYOUT[name][1]
+            given = given.join(written.select(part).distinct(), part, "left_anti")
+        return given.unionByName(written)
+
+    def _written(self, name: str) -> DataFrame:
         schema = self._stored_schema(name)
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
@@ -87,10 +118,15 @@ class LayerStore:
 
     def read_days(self, name: str, days: list) -> DataFrame:
         """Every row of the partitions of `days`; the filter on the partition
-        column prunes folders before any file is listed or read."""
-        schema, part = LAYOUT[name][:2]
-        return (self._stored(name).filter(F.col(part).isin(sorted(set(days))))
-                .select(*schema.fieldNames()))
+        column prunes folders before any file is listed or read. The span of
+        the days is also a filter that Parquet applies to given history."""
+        schema, part, source = LAYOUT[name]
+        days = sorted(set(days))
+        rows = self._stored(name).filter(F.col(part).isin(days))
+        if days and source:
+            rows = rows.filter((F.col(source) >= F.lit(days[0]))
+                               & (F.col(source) < F.lit(days[-1] + dt.timedelta(days=1))))
+        return rows.select(*schema.fieldNames())
 
     def stash(self, df: DataFrame, label: str) -> DataFrame:
         """df written once to this store's work folder and read back.
@@ -137,7 +173,10 @@ class LayerStore:
     def truncate(self, name: str) -> None:
         """Remove every row, keeping the table and its schema. Nothing reads
         the table in this write, which replaces all partitions whatever the
-        session's overwrite mode is."""
+        session's overwrite mode is. Given history stays as it is where it
+        lies, and the journal tells this store not to read it any more."""
+        if self.given.pop(name, None) is not None:
+            self.record_step(None, EMPTIED + name, 0, None)
         empty = self.spark.createDataFrame([], LAYOUT[name][0])
         (self._writer(name, empty).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))

@@ -35,7 +35,7 @@ def test_scans_read_only_needed_columns(spark, small_folder):
 
 
 def test_layer_day_reads_prune_partitions(spark, small_folder):
-    store = ep._initial_store(spark, small_folder, "test-plans")
+    store = ep._catalog_store(spark, small_folder, "test-plans")
     day = dt.date(2026, 8, 20)
     raw_day = store.read_days("raw", [day]).filter(loading._on_day("created_at", day))
     assert "PartitionFilters: [isnotnull(ingest_date" in plan_text(raw_day)
