@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaosledger.functions import timestamps
-from chaosledger.operators import (analytics, checks, cleaning, dimensions, metrics, reports, risk,
-                                   staging)
+from chaosledger.operators import (analytics, checks, cleaning, dimensions, metrics, recovery,
+                                   reports, risk, staging)
 from chaosledger.plans import catalog, loading
 from chaosledger.plans import sql as plan_sql
 from chaosledger.plans import store as store_mod
@@ -241,6 +241,30 @@ def run_sample_for_review(spark: SparkSession, folder: str, seed: int = 7) -> Da
     return analytics.run_sample_for_review(_clean(spark, folder), seed=seed)
 
 
+# Recovery -----------------------------------------------------------------
+
+def mttr_trend_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.mttr_trend_weekly(_clean(spark, folder))
+
+
+def scenario_rto_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.scenario_rto_risk(_clean(spark, folder), _t(spark, folder, "apps"),
+                                      _t(spark, folder, "scenarios"))
+
+
+def correction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.correction_impact(_t(spark, folder, "run_events"))
+
+
+def downtime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.downtime_daily(_clean(spark, folder))
+
+
+def rto_breaches_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.rto_breaches_by_period(_clean(spark, folder), _t(spark, folder, "apps"),
+                                           _t(spark, folder, "app_changes"))
+
+
 # Dimensions ---------------------------------------------------------------
 
 def _feed_time(spark, folder) -> dt.datetime:

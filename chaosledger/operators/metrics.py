@@ -10,9 +10,10 @@ from chaosledger.functions.rounding import round2_half_even
 COMPLIANT_UPTIME = 99.0
 
 
-def daily_metrics(runs: DataFrame) -> DataFrame:
+def daily_metrics(runs: DataFrame, *also: str) -> DataFrame:
     """Per (test_date, app_id) of runs with parsed times: counts, mean and
-    maximum duration, MTTR, uptime and compliance.
+    maximum duration, MTTR, uptime and compliance. `also` names further
+    columns to group by.
 
     Uptime is passed / total * 100 and MTTR the mean failed duration in
     minutes, both rounded half to even at two decimals; MTTR is 0 when no
@@ -21,9 +22,9 @@ def daily_metrics(runs: DataFrame) -> DataFrame:
     """
     failed = F.col("status") == "failed"
     keyed = runs.select(
-        F.to_date("start_time").alias("test_date"), "app_id", "status", "duration_ms",
+        F.to_date("start_time").alias("test_date"), "app_id", *also, "status", "duration_ms",
     ).filter(F.col("test_date").isNotNull() & F.col("app_id").isNotNull())
-    agg = keyed.groupBy("test_date", "app_id").agg(
+    agg = keyed.groupBy("test_date", "app_id", *also).agg(
         F.count("status").alias("total_tests"),
         F.count_if(F.col("status") == "passed").alias("passed_tests"),
         F.count_if(failed).alias("failed_tests"),
@@ -36,7 +37,7 @@ def daily_metrics(runs: DataFrame) -> DataFrame:
     uptime = round2_half_even(
         F.try_divide(F.col("passed_tests").cast("double"), F.col("total_tests")) * 100)
     return agg.select(
-        "test_date", "app_id", "total_tests", "passed_tests", "failed_tests",
+        "test_date", "app_id", *also, "total_tests", "passed_tests", "failed_tests",
         F.try_divide(F.col("_duration_sum").cast("double"), F.col("_duration_n"))
         .alias("avg_duration_ms"),
         "max_duration_ms",
