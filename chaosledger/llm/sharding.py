@@ -2,10 +2,13 @@
 
 Balanced label propagation: documents start in random shards and move, round
 by round, to the shard that holds most of their neighbours, as far as that
-shard's quota has room. Unlinked documents fill what is left, so that the
-shards' counts differ by one at most. DataFrame functions only.
+shard has room. Documents that leave a shard make room in it, so groups can
+swap between full shards. Rounds go on until no fewer documents are apart from
+their neighbours. Unlinked documents fill what is left, so that the shards'
+counts differ by one at most. DataFrame functions only.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,13 @@ from chaosledger.llm.tables import (fraction, join_by_frequent_key, partitions,
                                     running_total, saved)
 
 
+# While groups move, a shard may exceed its quota by this share; the last step
+# evens shards out by whole groups.
+SLACK = 0.02
+# Moves are partly random, so one round without gain doesn't end them.
+ROUNDS_WITHOUT_GAIN = 2
+
+
 def _numbers(values: list) -> Column:
     return F.array(*[F.lit(v).cast("bigint") for v in values])
 
@@ -27,20 +37,16 @@ def _counts(df: DataFrame, shard: str, n_shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(n_shards)]
 
 
-def _round(state: DataFrame, quotas: list[int], step: int, total: int) -> DataFrame:
-    """One round of moves over linked documents (node, links, shard).
+def _wishes(state: DataFrame, quota: int, step: int, total: int) -> DataFrame:
+    """Where linked documents (node, links, shard) want to be: `to`.
 
     A link's homes are the shards with most of its members: one, or as many
-    as its members fill. A member elsewhere asks to move to a home. Each
-    shard lets in the share of askers that its quota has room for; members
-    of a link with one home are let in together.
+    as its members fill. A member elsewhere asks to move to a home. A document
+    follows its link with most members: `link`, which has `members`. Equal
+    `mover` should move together: members of a link with one home.
     """
-    quota = max(1, min(quotas))
-    sizes = _counts(state, "shard", len(quotas))
     members = state.select("node", "shard", F.explode("links").alias("link"))
-    full = [s for s, n in enumerate(sizes) if n >= quotas[s]]
-    rank = F.struct((F.col("shard").isin(full) & (F.col("n") < quota / 4)).alias("closed"),
-                    (-F.col("n")).alias("n"), F.xxhash64("link", "shard"), "shard")
+    rank = F.struct((-F.col("n")).alias("n"), F.xxhash64("link", "shard", F.lit(step)), "shard")
     homes = (members.groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("link").agg(F.sum("n").alias("members"),
                                   F.sort_array(F.collect_list(rank)).alias("ranked"))
@@ -55,17 +61,50 @@ def _round(state: DataFrame, quotas: list[int], step: int, total: int) -> DataFr
     strongest = (join_by_frequent_key(members, homes, "link", "members", total)
                  .groupBy("node").agg(F.first("shard").alias("shard"), F.max(wish).alias("wish"),
                                       F.collect_list("link").alias("links"))
-                 .select("node", "shard", "links", "wish.to", "wish.mover"))
-    strongest = saved(strongest, "shard-wishes")
-    asking = _counts(strongest.filter("to != shard"), "to", len(quotas))
-    share = F.array(*[F.lit(max(0.0, min(1.0, (q - n) / a)) if a else 0.0)
-                      for q, n, a in zip(quotas, sizes, asking, strict=True)])
-    let_in = fraction(F.col("mover"), F.lit(step)) < _pick(share, F.col("to"))
-    return strongest.select("node", "links", F.when(let_in, F.col("to"))
-                            .otherwise(F.col("shard")).alias("shard"))
+                 .select("node", "shard", "links", "wish.*"))
+    return saved(strongest, "shard-wishes")
 
 
-def balanced_shards(nodes: DataFrame, n_shards: int, rounds: int = 4) -> DataFrame:
+def shares_let_in(moves: list[tuple[int, int, int]], sizes: list[int], most: list[int]) -> list[float]:
+    """The share of its askers that each shard lets in, as large as possible.
+
+    moves: (from, to, askers). No shard is expected to exceed `most`, and who
+    leaves makes room: all shares start at 1 and fall until that holds.
+    """
+    source, to, asking = np.array(moves, np.int64).reshape(-1, 3).T
+    n_shards = len(sizes)
+    asked = np.maximum(np.bincount(to, asking, n_shards), 1)
+    free, shares = np.array(most) - np.array(sizes), np.ones(n_shards)
+    while True:
+        leaving = np.bincount(source, asking * shares[to], n_shards)
+        lower = np.minimum(shares, np.clip((free + leaving) / asked, 0, 1))
+        if (shares - lower).max() < 1e-3:
+            return lower.tolist()
+        shares = lower
+
+
+def _gather(state: DataFrame, quotas: list[int], total: int) -> DataFrame:
+    """state (node, links, shard) after all moves, with `link` and `members`
+    of the link that each document follows."""
+    quota, most = max(1, min(quotas)), [int(np.ceil(q * (1 + SLACK))) for q in quotas]
+    best, fewest, step, without_gain = None, None, 0, 0
+    while True:
+        wishes = _wishes(state, quota, step, total)
+        moves = [tuple(r) for r in wishes.filter("to != shard").groupBy("shard", "to").count().collect()]
+        apart = sum(n for _, _, n in moves)
+        if best is None or apart < fewest:
+            best, fewest, without_gain = wishes, apart, 0
+        else:
+            without_gain += 1
+        if not apart or without_gain == ROUNDS_WITHOUT_GAIN:
+            return best
+        shares = shares_let_in(moves, _counts(wishes, "shard", len(quotas)), most)
+        let_in = fraction(F.col("mover"), F.lit(step)) < _pick(F.array(*map(F.lit, shares)), F.col("to"))
+        state = wishes.select("node", "links", F.when(let_in, F.col("to")).otherwise(F.col("shard")).alias("shard"))
+        step += 1
+
+
+def balanced_shards(nodes: DataFrame, n_shards: int) -> DataFrame:
     """nodes with `shard` and `slot`, its place from 0 in the shard.
 
     nodes has a unique `node` (bigint) and `links` (array of bigint): nodes
@@ -81,16 +120,19 @@ def balanced_shards(nodes: DataFrame, n_shards: int, rounds: int = 4) -> DataFra
     state = saved(join_by_frequent_key(links, shared, "link", "members", total)
                   .groupBy("node").agg(F.collect_list("link").alias("links"))
                   .withColumn("shard", start), "shard-links")
-    for step in range(rounds):
-        state = _round(state, quotas, step, total)
+    state = _gather(state, quotas, total)
 
-    # Unlinked documents come last in a shard, so they make room first.
+    # The last documents of a shard make room first: unlinked ones, then whole
+    # groups. Groups too large for one task come first, in no order.
     parts = partitions(nodes.sparkSession)
+    part = lambda key: F.pmod(F.xxhash64(key, F.lit(1)), F.lit(parts))
     placed = saved(
-        nodes.drop("links").join(state.select("node", F.col("shard").alias("_to")), "node", "left")
+        nodes.drop("links").join(state.select("node", F.col("shard").alias("_to"), F.col("link").alias("_link"),
+                                              F.col("members").alias("_members")), "node", "left")
         .withColumn("shard", F.coalesce("_to", start))
-        .withColumn("_part", F.when(F.col("_to").isNull(), parts).otherwise(0)
-                    + F.pmod(F.xxhash64("node", F.lit(1)), F.lit(parts))).drop("_to"), "shard-placed")
+        .withColumn("_part", F.when(F.col("_to").isNull(), 2 * parts + part("node"))
+                    .when(F.col("_members") * parts > total, part("node"))
+                    .otherwise(parts + part("_link"))).drop("_to", "_members"), "shard-placed")
     sizes = _counts(placed, "shard", n_shards)
     over, free_from, free_shards, surplus, free = [], [], [], 0, 0
     for s, (n, q) in enumerate(zip(sizes, quotas, strict=True)):
@@ -100,7 +142,7 @@ def balanced_shards(nodes: DataFrame, n_shards: int, rounds: int = 4) -> DataFra
             free_from.append(free)
             free_shards.append(s)
             free += q - n
-    ranked = running_total(placed, ["shard"], "_part", ["node"], F.lit(1), "_rank").drop("_part")
+    ranked = running_total(placed, ["shard"], "_part", ["_link", "node"], F.lit(1), "_rank").drop("_part", "_link")
     stays = F.col("_rank") < _pick(_numbers(quotas), F.col("shard"))
     if not free:
         return ranked.withColumn("slot", F.col("_rank")).drop("_rank")

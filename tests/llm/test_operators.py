@@ -56,6 +56,17 @@ def test_shards_are_even_gapless_and_keep_links(docs):
     assert sharding.balanced_shards(nodes.limit(0), 4).count() == 0
 
 
+def test_groups_swap_between_full_shards(spark):
+    """Every document has copies, so no shard ever has free places."""
+    nodes = spark.range(4000).select(F.col("id").alias("node"), F.array(F.floor(F.col("id") / 5)).alias("links"))
+    got = sharding.balanced_shards(nodes, 8).collect()
+    assert sorted(r.node for r in got) == list(range(4000))
+    assert sorted((r.shard, r.slot) for r in got) == [(s, i) for s in range(8) for i in range(500)]
+    shard = {r.node: r.shard for r in got}
+    together = sum(len({shard[5 * g + i] for i in range(5)}) == 1 for g in range(800))
+    assert together >= 0.95 * 800
+
+
 def test_digest_order_and_edits(docs):
     got = {(r.doc_id, r.edited_sha256): r for r in fingerprints.compare_with_next(docs).collect()}
     order = sorted(((r[0] if r[0] is not None else -1, r[1] or "") for r in rows()), key=lambda r: (-r[0], r[1]))
