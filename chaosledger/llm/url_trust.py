@@ -13,7 +13,8 @@ from chaosledger.llm.tables import join_by_frequent_key, read, saved
 # (verdict, host, start of the path); a short list known to every task.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"),
          ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-ROUNDS = 6
+# Scores are final when none changes by more than this share of itself.
+TOLERANCE = 1e-3
 # Share of a host's score that it passes on; the rest stays with the seeds.
 DAMPING = 0.85
 # A host is blocked when its distrust is more than this many times its trust.
@@ -63,11 +64,14 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("link.source", "link.target").agg(F.sum("n").alias("weight")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
+           damping: float = DAMPING) -> DataFrame:
     """(node, trust, distrust) for every node that a seed reaches.
 
     links: (source, target, weight). seeds: (node, trust, distrust), of which
     each column is scaled to a sum of 1. Nodes without links pass nothing on.
+    Rounds go on until scores are final; a node that is reached for the first
+    time counts as changed, so distance from the seeds sets no limit.
     """
     steps = F.array(F.struct(F.lit("trust").alias("kind"), F.col("source").alias("node"), F.col("target").alias("to")),
                     F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("node"), F.col("source").alias("to")))
@@ -80,12 +84,21 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: fl
                       for kind, s in zip(("trust", "distrust"), sums, strict=True)])
     start = saved(seeds.select("node", F.explode(given).alias("s")).select("s.kind", "node", "s.score")
                   .filter("score > 0"), "host-seeds")
-    scores = start
-    for _ in range(rounds):
-        passed = edges.join(scores, ["kind", "node"]).select(
-            "kind", F.col("to").alias("node"), (F.col("score") * F.col("share")).alias("score"))
+    pass_on = lambda scores: edges.join(scores, ["kind", "node"]).select(
+        "kind", F.col("to").alias("node"), (F.col("score") * F.col("share")).alias("score"))
+    # Where hosts are linked by paths only, scores would swing between the two
+    # for long; they start with the parts that each side has in the end.
+    scores = saved(start.unionByName(pass_on(start)).groupBy("kind", "node")
+                   .agg((F.sum("score") / (1 + damping)).alias("score")), "host-scores")
+    changed = True
+    while changed:
         kept = start.withColumn("score", (1 - damping) * F.col("score"))
-        scores = saved(passed.unionByName(kept).groupBy("kind", "node").agg(F.sum("score").alias("score")), "host-scores")
+        new = pass_on(scores).unionByName(kept).withColumn("old", F.lit(0.0))
+        old = scores.select("kind", "node", F.lit(0.0).alias("score"), F.col("score").alias("old"))
+        both = saved(new.unionByName(old).groupBy("kind", "node").agg(F.sum("score").alias("score"), F.sum("old").alias("old")),
+                     "host-scores")
+        changed = not both.filter(F.abs(F.col("score") - F.col("old")) > tolerance * F.col("score")).isEmpty()
+        scores = both.drop("old").filter("score > 0")
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
     return scores.groupBy("node").agg(of("trust"), of("distrust"))
 

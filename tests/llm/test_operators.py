@@ -142,6 +142,13 @@ def test_distrust_goes_against_links(spark):
     assert got["friend"][0] > 0 == got["friend"][1] and got["shady"][1] > 0 == got["shady"][0]
 
 
+def test_distrust_has_no_limit_of_distance(spark):
+    links = spark.createDataFrame([(f"h{i + 1}", f"h{i}", 1) for i in range(12)], "source string, target string, weight int")
+    seeds = spark.createDataFrame([("h0", 0.0, 1.0)], "node string, trust double, distrust double")
+    got = {r.node: r.distrust for r in url_trust.spread(links, seeds).collect()}
+    assert got == {f"h{i}": pytest.approx(0.15 * 0.85 ** i, rel=0.01) for i in range(13)}
+
+
 def test_encoding_in_pieces_equals_the_tokenizer(docs):
     path = bpe.default_tokenizer()
     plain = Tokenizer.from_file(path)
