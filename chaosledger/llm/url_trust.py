@@ -20,6 +20,9 @@ DAMPING = 0.85
 # A host is blocked when its distrust is more than this many times its trust.
 THRESHOLD = 1.0
 
+# A link's target, with its quotes if it has any.
+LINK = r"""(?i)<a\s(?:[^>]*?[\s"'])?href\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -46,6 +49,12 @@ def matching_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return F.array_max(F.array(*fits))
 
 
+def hrefs(html: Column) -> Column:
+    """The link targets of all <a> tags, in any case and way of quoting."""
+    values = F.regexp_extract_all(html, F.lit(LINK), 1)
+    return F.transform(values, lambda x: F.regexp_replace(x, r"""(?s)^(["'])\s*(.*?)\s*\1$""", "$2"))
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """(source, target, weight): links between hosts, counted.
 
@@ -53,8 +62,8 @@ def host_links(pages: DataFrame) -> DataFrame:
     by itself. The path is a node of its own, linked both ways, so that hosts
     with the same menu are two steps apart; no pairs of hosts are built.
     """
-    link = (pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(r'<a\s[^>]*?href="([^"]+)"'), 1))
-                         .alias("href")).filter("host != ''").groupBy("host", "href").agg(F.count(F.lit(1)).alias("n")))
+    link = (pages.select("host", F.explode(hrefs(F.col("html"))).alias("href"))
+            .filter("host != '' and href != ''").groupBy("host", "href").agg(F.count(F.lit(1)).alias("n")))
     outside = F.col("href").contains("://") | F.col("href").startswith("//")
     target = F.when(outside, host_of(F.concat(F.lit(":"), F.regexp_replace("href", "^[^/]*", "")))).otherwise(
         F.concat(F.lit("path "), F.regexp_extract("href", "^[^?#]*", 0)))

@@ -135,6 +135,13 @@ def test_urls_and_rules(spark):
     assert got[7] == ("new.site", "/a", None, "allow") and got[8][2] is None and got[9][2] is None
 
 
+def test_links_in_any_case_and_quoting(spark):
+    html = """<A HREF='http://One.net/x'>1</A> <a class=m href=//two.net/y>2</a> <a
+        title="t"href = " http://three.net/ ">3</a> <a data-href="http://no.net/">4</a> <a href="">5</a>"""
+    pages = spark.createDataFrame([("h.org", html)], "host string, html string")
+    assert {r.target for r in url_trust.host_links(pages).collect()} == {"one.net", "two.net", "three.net"}
+
+
 def test_distrust_goes_against_links(spark):
     links = spark.createDataFrame([("good", "friend", 1), ("shady", "bad", 1)], "source string, target string, weight int")
     seeds = spark.createDataFrame([("good", 1.0, 0.0), ("bad", 0.0, 1.0)], "node string, trust double, distrust double")
