@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaosledger.llm.tables import join_by_frequent_key, partitions, per_text, read, saved
+from chaosledger.llm.tables import free_name, join_by_frequent_key, partitions, per_text, read, saved
 from chaosledger.llm.words import words
 
 # Blocks on which linked fingerprints must agree. With 4 of 4 + 2 blocks a
@@ -186,12 +186,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
 def one_of_each(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """docs with one row of each group of near duplicates: its smallest doc_id.
 
-    Rows without a doc_id can't be told apart by it and stay.
+    Rows are told apart by a number of their own, so different texts may share
+    a doc_id; rows without a doc_id come last in their group.
     """
-    kept = (near_duplicates(docs, shingle_words, max_bits)
-            .filter("doc_id = component_id").select("doc_id").distinct())
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.filter(F.col("doc_id").isNull())))
+    row = free_name(docs, "row")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    kept = (near_duplicates(numbered.select(place.alias("doc_id"), "text"), shingle_words, max_bits)
+            .filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(row)))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,6 +188,13 @@ def test_line_rules():
     assert line_rules.judge(None) == (0, 0, 0, 0, 0, True, False, None)
 
 
+def test_one_of_each_tells_rows_with_equal_ids_apart(spark):
+    texts = [(1, prose(1)), (1, prose(2)), (2, prose(2)), (None, prose(3)), (None, prose(3)), (None, prose(1))]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    got = sorted(simhash.one_of_each(docs, 3, 2).collect(), key=lambda r: r.text)
+    assert [tuple(r) for r in got] == sorted([(1, prose(1)), (1, prose(2)), (None, prose(3))], key=lambda r: r[1])
+
+
 def test_near_duplicates_equal_brute_force(docs):
     got = simhash.near_duplicates(docs, 3, 2).collect()
     group = list(range(len(got)))
