@@ -236,6 +236,15 @@ def test_mixture_keeps_to_its_budget(docs, empty):
     assert mixing.mix(empty, {f"{k}_level": v for k, v in levels.items()}, {}, 0.5, 2, 1).count() == 0
 
 
+def test_long_documents_dont_cost_a_leaf_its_budget(spark):
+    """Whatever the order, the short documents fill what the long ones can't."""
+    texts = [(i, "w " * (900 if i < 3 else 10)) for i in range(103)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    for seed in range(3):
+        got = mixing.mix(docs, {"all": F.lit("a")}, {}, 0.2, 1, seed).collect()
+        assert 730 <= sum(r.tokens * r.epochs for r in got) <= 740
+
+
 def test_marginal_equals_all_cuts(docs):
     pieces = {p: math.log(w) for p, w in [(b"a", 0.3), (b"b", 0.2), (b"ab", 0.1), (b"ba", 0.05), (b"aba", 0.01)]}
 
