@@ -19,11 +19,23 @@ MAX_LOST = 0.5
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 SHOUTS = re.compile(r"[!?]{2,}")
 SEPARATORS = re.compile(r"(?:^|\s)(?:[|>»·•]|::|->)(?=\s|$)")
-# Phrases that belong to a page's frame and not to its content.
+# Phrases that belong to a page's frame and not to its content, in English,
+# German, French and Spanish.
 BOILERPLATE = re.compile(
     r"\b(?:all rights reserved|licensed under|terms of (?:use|service)|privacy policy"
     r"|(?:accept|use) (?:all )?cookies|enable javascript|subscribe to our newsletter"
-    r"|share on (?:facebook|twitter)|click here to|powered by)\b", re.IGNORECASE)
+    r"|share on (?:facebook|twitter)|click here to|powered by"
+    r"|alle rechte vorbehalten|lizenziert unter|nutzungsbedingungen|datenschutz(?:erklärung|richtlinie|hinweise)"
+    r"|(?:verwendet|verwenden|akzeptieren sie) (?:alle )?cookies|(?:alle )?cookies (?:akzeptieren|zulassen)"
+    r"|javascript aktivieren|aktivieren sie javascript|newsletter abonnieren|abonnieren sie unseren newsletter"
+    r"|auf (?:facebook|twitter) teilen|klicken sie hier"
+    r"|tous droits réservés|sous licence|conditions (?:générales )?d['’]utilisation|politique de confidentialité"
+    r"|(?:accepter|acceptez|utilise|utilisons) (?:tous )?(?:les |des )?cookies|activ(?:er|ez) javascript"
+    r"|abonnez-vous à notre newsletter|partager sur (?:facebook|twitter)|cliquez ici|propulsé par"
+    r"|todos los derechos reservados|bajo (?:la )?licencia|(?:términos|condiciones) (?:de uso|del servicio)"
+    r"|política de privacidad|(?:aceptar?|utiliza(?:mos)?|usa(?:mos)?) (?:todas )?(?:las )?cookies"
+    r"|(?:active|activar|habilite|habilitar) javascript|suscríb(?:ete|ase) a nuestr(?:o boletín|a newsletter)"
+    r"|compartir en (?:facebook|twitter)|ha(?:ga|z) clic aquí|con tecnología de)\b", re.IGNORECASE)
 SENTENCE_END = tuple(".!?…:;\"'”’»)]。！？")
 
 

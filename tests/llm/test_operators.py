@@ -188,6 +188,15 @@ def test_line_rules():
     assert line_rules.judge(None) == (0, 0, 0, 0, 0, True, False, None)
 
 
+@pytest.mark.parametrize("notice", [
+    "Alle Rechte vorbehalten.", "Diese Seite verwendet Cookies.", "Lesen Sie unsere Datenschutzerklärung.",
+    "Tous droits réservés.", "Ce site utilise des cookies.", "Lisez notre politique de confidentialité.",
+    "Todos los derechos reservados.", "Este sitio utiliza cookies.", "Lea nuestra política de privacidad."])
+def test_notices_in_other_languages_are_removed(notice):
+    good = prose(4, 60)
+    assert line_rules.judge(f"{good}\n{notice}")[-2:] == (True, good)
+
+
 def test_one_of_each_tells_rows_with_equal_ids_apart(spark):
     texts = [(1, prose(1)), (1, prose(2)), (2, prose(2)), (None, prose(3)), (None, prose(3)), (None, prose(1))]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")
