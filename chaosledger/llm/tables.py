@@ -52,14 +52,17 @@ def fraction(*columns: Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def per_text(df: DataFrame, text: str, fields: str, start: Callable[[], Callable]) -> DataFrame:
+def per_text(df: DataFrame, text: str, fields: str, start: Callable[[], Callable],
+             keep: list[str] | None = None) -> DataFrame:
     """df with the columns `fields` (a schema string) computed from each text.
 
     `start` runs once in each task and returns a function from one text
-    (None for null) to a tuple of the new values.
+    (None for null) to a tuple of the new values. With `keep`, only these of
+    df's columns are returned, so that texts don't travel back.
     """
+    keep = df.columns if keep is None else keep
     new = T.StructType.fromDDL(fields)
-    schema = T.StructType(df.schema.fields + new.fields)
+    schema = T.StructType([df.schema[c] for c in keep] + new.fields)
     new_arrow = to_arrow_schema(new)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +74,7 @@ def per_text(df: DataFrame, text: str, fields: str, start: Callable[[], Callable
                 columns = [pa.array([v[i] for v in values], f.type)
                            for i, f in enumerate(new_arrow)]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, *columns], [*batch.schema.names, *new_arrow.names])
+                    [*[batch.column(c) for c in keep], *columns], [*keep, *new_arrow.names])
 
     return df.mapInArrow(run, schema)
 
