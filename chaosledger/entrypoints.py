@@ -424,12 +424,23 @@ def daily_run(spark: SparkSession, folder: str, day=None, ledger: str | None = N
 
 
 def backfill_layers(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """The mart after all arrival days; the store's `loads` has each day's counts."""
     store = _initial_store(spark, folder, "backfill_layers", ledger)
-    loading.backfill(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
-                     _t(spark, folder, "scenarios"), _load_ts(spark, folder))
+    loading.load_missing_days(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
+                              _t(spark, folder, "scenarios"), _load_ts(spark, folder))
     return store.read("mart")
 
 
+def keep_layers_current(spark: SparkSession, folder: str, ledger: str | None = None,
+                        until: dt.date | None = None) -> DataFrame:
+    """Load the arrival days that the ledger lacks, up to `until` if given,
+    and return its log: one row per loaded day. Later sessions continue the
+    ledger by naming its folder again."""
+    store = _initial_store(spark, folder, "keep_layers_current", ledger)
+    return loading.load_missing_days(store, _t(spark, folder, "run_events"), _t(spark, folder, "apps"),
+                                     _t(spark, folder, "scenarios"), _load_ts(spark, folder), until)
+
+
 def sql_query(spark: SparkSession, folder: str, statement: str | None = None,
               args: dict | None = None) -> DataFrame:
     raw, apps, scenarios = (_t(spark, folder, "loaded_runs"), _t(spark, folder, "apps"),
@@ -500,24 +511,20 @@ def failure_risk_model(spark: SparkSession, folder: str, seed: int = 11) -> Data
 
 # Catalog ------------------------------------------------------------------
 
-def _catalog_store(spark, folder, name):
-    """A store with copies of all tables, as SQL reads the store's folders."""
-    store = _store(spark, name)
-    apps, scenarios = _t(spark, folder, "apps"), _t(spark, folder, "scenarios")
-    loading.initialize(store, _t(spark, folder, "loaded_runs"), apps, scenarios,
-                       _t(spark, folder, "metric_history"))
-    store.append("apps", apps)
-    store.append("scenarios", scenarios)
-    return store
+def _history_files(folder) -> dict:
+    """The folder's files that SQL users read as layers and dimensions."""
+    return {name: tables.table_path(folder, file) for name, file in (
+        ("raw", "loaded_runs"), ("mart", "metric_history"), ("apps", "apps"), ("scenarios", "scenarios"))}
 
 
 def create_tables(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
-    """Layer tables of a new store, registered in a catalog namespace with
-    comments: one row per table with its comment and row count."""
-    store = _catalog_store(spark, folder, "create_tables")
+    """The folder's history and the layers of a new store, registered in a
+    catalog namespace with comments: one row per table with its comment and
+    row count."""
+    store = _store(spark, "create_tables")
     database = database or catalog.namespace_for(store)
     parts = []
-    for qualified in catalog.create_tables(spark, store, database):
+    for qualified in catalog.create_tables(spark, store, database, _history_files(folder)):
         name = qualified.split(".")[-1]
         parts.append(spark.table(qualified).agg(F.count(F.lit(1)).alias("record_count"))
                      .select(F.lit(name).alias("table_name"),
@@ -536,11 +543,8 @@ def sql_insert_select(spark: SparkSession, folder: str, day=None,
     raw = _t(spark, folder, "loaded_runs")
     day = day or _latest_day(raw, "created_at")
     store = _store(spark, "sql_insert_select")
-    store.append("raw", raw)
-    store.append("apps", _t(spark, folder, "apps"))
-    store.append("scenarios", _t(spark, folder, "scenarios"))
     database = database or catalog.namespace_for(store)
-    catalog.create_tables(spark, store, database)
+    catalog.create_tables(spark, store, database, _history_files(folder))
     staged_at = dt.datetime.combine(day, dt.time(23, 59, 59))
     catalog.execute(spark, catalog.STAGE_DAY_INSERT.format(db=database),
                     {"day": day, "staged_at": staged_at})

@@ -9,7 +9,6 @@ holding all its rows.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaosledger.functions.joins import dimension
 from chaosledger.functions.json import duplicate_keys_last_wins, int_field, string_field
 from chaosledger.functions.rounding import percent_half_up, ratio_half_up, round2_half_even
 from chaosledger.functions import duckdb_sql as dsql
@@ -28,7 +27,7 @@ def _passed():
 
 def rto_breach_runs(runs: DataFrame, apps: DataFrame) -> DataFrame:
     """Failed runs of known applications that took longer than the RTO."""
-    rto = dimension(apps.select("app_id", "app_name", "rto_requirement_minutes"))
+    rto = apps.select("app_id", "app_name", "rto_requirement_minutes")
     limit_ms = F.col("rto_requirement_minutes").cast("bigint") * 60000
     return (runs.filter(_failed()).join(rto, "app_id", "inner")
             .filter(F.col("duration_ms") > limit_ms)
@@ -63,7 +62,7 @@ def app_scorecard(runs: DataFrame, apps: DataFrame) -> DataFrame:
         F.sum("failed_ms").alias("_failed_ms"),
         F.sum("critical").alias("critical_failures"),
     )
-    attrs = dimension(apps.select("app_id", "app_name", "rto_requirement_minutes", "is_critical"))
+    attrs = apps.select("app_id", "app_name", "rto_requirement_minutes", "is_critical")
     mttr = ratio_half_up(F.col("_failed_ms"), F.col("failed_tests") * 60000, precision=10)
     return per_app.join(attrs, "app_id", "left").select(
         "app_id", "app_name", "rto_requirement_minutes", "is_critical", "days_with_runs",
@@ -286,7 +285,7 @@ SLOWEST_RECOVERIES_SQL = (
 def rto_breach_summary(runs: DataFrame, apps: DataFrame) -> DataFrame:
     """Per known application: failed runs, how many broke the RTO, the
     breach rate among failures and the worst overrun in minutes."""
-    rto = dimension(apps.select("app_id", "app_name", "rto_requirement_minutes"))
+    rto = apps.select("app_id", "app_name", "rto_requirement_minutes")
     limit_ms = F.col("rto_requirement_minutes").cast("bigint") * 60000
     failed = runs.filter(_failed()).join(rto, "app_id", "inner")
     agg = failed.groupBy("app_id", "app_name", "rto_requirement_minutes").agg(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from chaosledger.functions import duckdb_sql as dsql
 from chaosledger.functions.ids import canonical_uuid, is_uuid
-from chaosledger.functions.joins import dimension
 from chaosledger.functions.json import duplicate_keys_last_wins, is_json_text
 from chaosledger.functions.timestamps import parse_wallclock
 from chaosledger.operators.cleaning import CLEAN_RUNS_SQL, duckdb_wallclock
@@ -80,9 +79,9 @@ def check_unique(batch: DataFrame, raw: DataFrame) -> DataFrame:
 
 def check_foreign_keys(batch: DataFrame, apps: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Incoming rows whose non-NULL app or scenario id has no dimension row."""
-    app_ids = dimension(apps.select(F.col("app_id").alias("_app"), F.lit(True).alias("_has_app")))
-    scen_ids = dimension(scenarios.select(F.col("scenario_id").alias("_scen"),
-                                          F.lit(True).alias("_has_scen")))
+    app_ids = apps.select(F.col("app_id").alias("_app"), F.lit(True).alias("_has_app"))
+    scen_ids = scenarios.select(F.col("scenario_id").alias("_scen"),
+                                 F.lit(True).alias("_has_scen"))
     j = (batch.select("ingest_seq", "app_id", "scenario_id")
          .join(app_ids, F.col("app_id") == F.col("_app"), "left")
          .join(scen_ids, F.col("scenario_id") == F.col("_scen"), "left"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaosledger.functions import duckdb_sql as dsql
-from chaosledger.functions.joins import dimension
 from chaosledger.functions.rounding import percent_half_up, ratio_half_up
 
 # Report windows reach back this many days before the reporting date; with
@@ -21,7 +20,7 @@ RECENT_DAYS = 7
 
 def report_daily_uptime(mart: DataFrame, apps: DataFrame) -> DataFrame:
     """Each mart row with its application name, newest date first."""
-    names = dimension(apps.select("app_id", "app_name"))
+    names = apps.select("app_id", "app_name")
     return (mart.join(names, "app_id", "left")
             .select("app_id", "app_name", "metric_date", "total_tests", "passed_tests",
                     "failed_tests", "uptime_percentage", "rto_compliant")
@@ -34,7 +33,7 @@ def report_rto_compliance(mart: DataFrame, apps: DataFrame) -> DataFrame:
     Mart rows of unknown applications form one group of NULL attributes. A
     NULL compliance flag counts only in the denominator.
     """
-    attrs = dimension(apps.select("app_id", "app_name", "rto_requirement_minutes", "is_critical"))
+    attrs = apps.select("app_id", "app_name", "rto_requirement_minutes", "is_critical")
     joined = mart.join(attrs, "app_id", "left")
     agg = joined.groupBy("app_name", "rto_requirement_minutes", "is_critical").agg(
         F.sum("total_tests").cast("bigint").alias("total_tests_all_time"),
@@ -51,7 +50,7 @@ def report_rto_compliance(mart: DataFrame, apps: DataFrame) -> DataFrame:
 def report_scenario_stats(raw: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Per scenario: run count, mean duration, pass and fail counts and
     success rate over all raw runs, most tested first."""
-    attrs = dimension(scenarios.select("scenario_id", "scenario_name", "component_tested"))
+    attrs = scenarios.select("scenario_id", "scenario_name", "component_tested")
     joined = raw.select("scenario_id", "duration_ms", "status").join(attrs, "scenario_id", "left")
     agg = joined.groupBy("scenario_name", "component_tested").agg(
         F.count(F.lit(1)).alias("test_count"),
@@ -110,7 +109,7 @@ def latest_metrics(mart: DataFrame, n: int = 10) -> DataFrame:
 
 def recent_failures(staged: DataFrame, scenarios: DataFrame, n: int = 50) -> DataFrame:
     """The n most recent failed staged runs; a top-n report."""
-    names = dimension(scenarios.select("scenario_id", "scenario_name"))
+    names = scenarios.select("scenario_id", "scenario_name")
     failed = staged.filter(F.col("status") == "failed").select(
         "test_id", "app_id", "scenario_id", "start_time", "duration_ms", "error_message")
     return (failed.join(names, "scenario_id", "left")
@@ -122,7 +121,7 @@ def recent_failures(staged: DataFrame, scenarios: DataFrame, n: int = 50) -> Dat
 
 def team_compliance(mart: DataFrame, apps: DataFrame) -> DataFrame:
     """Per owning team: applications, mart days and the compliant share."""
-    teams = dimension(apps.select("app_id", "owner_team"))
+    teams = apps.select("app_id", "owner_team")
     agg = mart.join(teams, "app_id", "inner").groupBy("owner_team").agg(
         F.count_distinct("app_id").alias("apps_count"),
         F.count(F.lit(1)).alias("mart_rows"),

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaosledger.functions.joins import dimension
 from chaosledger.operators.analytics import sample_draw
 from chaosledger.plans.store import checkpointed
 
@@ -80,7 +79,7 @@ def score(model: RiskModel, runs: DataFrame) -> DataFrame:
     out = runs
     z = F.lit(model.base_logit)
     for feature, table in model.tables.items():
-        out = out.join(dimension(table), feature, "left")
+        out = out.join(table, feature, "left")
         z = z + F.coalesce(F.col(f"_w_{feature}"), F.lit(0.0))
     return out.withColumn("p_fail", 1 / (1 + F.exp(-z))).drop(
         *[f"_w_{f}" for f in model.tables])

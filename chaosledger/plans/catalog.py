@@ -1,11 +1,13 @@
 """The layers as tables of a catalog namespace, for SQL users.
 
-Each table is an external Parquet table over the store's folder, so SQL and
-DataFrame jobs read and write the same files. Statements run for their
-effect, such as INSERT ... SELECT, go through `execute`.
+Each table is an external Parquet table over the store's folder, or over a
+given file of history, so SQL and DataFrame jobs read and write the same files
+and nothing is copied. Statements run for their effect, such as INSERT ...
+SELECT, go through `execute`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from chaosledger.plans.store import LAYOUT, LayerStore
 
@@ -13,18 +15,18 @@ from chaosledger.plans.store import LAYOUT, LayerStore
 TABLE_COMMENTS = {
     "apps": "Applications under test with their recovery-time objective",
     "scenarios": "Fault scenarios that tests inject",
-    "raw": "Run results as loaded, one row per run, partitioned by ingestion date",
+    "raw": "Run results as loaded, one row per run",
     "staging": "Runs with application and scenario names, first version kept",
     "mart": "Daily uptime, MTTR and RTO compliance per application",
     "quarantine": "Incoming rows rejected by the loaders, with a reason",
     "journal": "Completed steps of daily runs",
+    "loads": "Arrival days that have been loaded, with counts",
 }
 
 NAMESPACE_COMMENT = "Failure-injection test runs and their reliability metrics"
 
 
-def _columns(store: LayerStore, name: str) -> str:
-    schema = store._stored_schema(name)
+def _columns(schema: StructType) -> str:
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
 
 
@@ -39,24 +41,30 @@ def namespace_for(store: LayerStore) -> str:
     return "ledger_" + "".join(ch if ch.isalnum() else "_" for ch in store.root.split("/")[-1])
 
 
-def create_tables(spark: SparkSession, store: LayerStore, database: str = "ledger") -> list:
+def create_tables(spark: SparkSession, store: LayerStore, database: str = "ledger",
+                  files: dict | None = None) -> list:
     """Create the namespace and every layer table if absent, with comments,
     over the store's folders; partitions already on disk are registered.
+    `files` maps tables to files of history that are registered where they lie.
     A table that exists over another folder is an error rather than being
     silently reused. Returns the qualified table names."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT '{NAMESPACE_COMMENT}'")
     names = []
-    for name, (_, part, _) in LAYOUT.items():
+    for name, (schema, part, _) in LAYOUT.items():
+        path, columns = store.path(name), _columns(store._stored_schema(name))
+        if name in (files or {}):
+            path, columns, part = files[name], _columns(schema), None
+        else:
+            store.create(name)
         partitioned = f" PARTITIONED BY ({part})" if part else ""
         qualified = f"{database}.{name}"
-        store.create(name)
         if spark.catalog.tableExists(qualified):
             where = _location(spark, qualified).rstrip("/")
-            if not where.endswith(store.path(name).rstrip("/")):
+            if not where.endswith(path.rstrip("/")):
                 raise ValueError(f"{qualified} already exists over {where}")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({_columns(store, name)}) USING parquet"
-            f"{partitioned} LOCATION '{store.path(name)}' COMMENT '{TABLE_COMMENTS[name]}'")
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({columns}) USING parquet"
+            f"{partitioned} LOCATION '{path}' COMMENT '{TABLE_COMMENTS[name]}'")
         if part:
             spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
         names.append(qualified)
@@ -79,18 +87,18 @@ SELECT r.test_id, r.app_id, a.app_name, r.scenario_id, s.scenario_name, r.start_
 FROM {db}.raw r
 LEFT JOIN {db}.apps a ON r.app_id = a.app_id
 LEFT JOIN {db}.scenarios s ON r.scenario_id = s.scenario_id
-WHERE r.ingest_date = :day
+WHERE r.created_at >= :day AND r.created_at < :day + INTERVAL 1 DAY
   AND NOT EXISTS (SELECT 1 FROM {db}.staging g WHERE g.test_id = r.test_id)
 """
 
 
-# Expected-result SQL (DuckDB): the tables create_tables registers over a store
-# initialised from loaded_runs, metric_history, apps and scenarios.
+# Expected-result SQL (DuckDB): the tables create_tables registers over the files
+# of loaded_runs, metric_history, apps and scenarios and over a new store.
 CREATE_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, '{TABLE_COMMENTS[name]}' AS comment, {count}"
     " AS record_count" for name, count in [
         ("raw", "(SELECT count(*) FROM loaded_runs)"),
-        ("staging", "(SELECT count(*) FROM loaded_runs)"),
+        ("staging", "0"), ("loads", "0"),
         ("mart", "(SELECT count(*) FROM metric_history)"),
         ("quarantine", "0"), ("apps", "(SELECT count(*) FROM apps)"),
         ("scenarios", "(SELECT count(*) FROM scenarios)"), ("journal", "0")])

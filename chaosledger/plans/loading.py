@@ -8,7 +8,6 @@ may differ.
 """
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +25,8 @@ from chaosledger.operators.metrics import (daily_metrics, daily_metrics_sql, pro
                                            project_metrics_sql)
 from chaosledger.operators.staging import known_ids, stage_enrich
 from chaosledger.plans.store import LayerStore
-from chaosledger.schemas import MART_COLUMNS, MART_MEASURES, RAW_TABLE_COLUMNS
+from chaosledger.schemas import LOADS, MART_COLUMNS, MART_MEASURES, RAW_COLUMNS, RAW_TABLE_COLUMNS
+
 
 def _ts(value) -> Column:
     return value if isinstance(value, Column) else F.lit(value).cast("timestamp_ntz")
@@ -91,14 +91,13 @@ def first_new_runs(loadable: DataFrame, raw: DataFrame, per_arrival_day: bool =
 
 @dataclass
 class RawLoad:
-    """Outcome of a raw load."""
+    """Outcome of a raw load. `flagged` is the saved batch as flag_batch gives it."""
 
     rows_inserted: int
     violations: DataFrame | None = None
     rows_cleaned: int = 0
     quarantined: int = 0
-    per_day: DataFrame | None = None
-    rows: DataFrame | None = None
+    flagged: DataFrame | None = None
 
 
 def load_raw(store: LayerStore, events: DataFrame, apps: DataFrame,
@@ -108,15 +107,22 @@ def load_raw(store: LayerStore, events: DataFrame, apps: DataFrame,
     The batch is rejected when any test id is not a UUID, two rows share a
     canonical id, an id is already in raw, or an app or scenario id is
     unknown. The checks run before anything is written.
+
+    If the append of a batch was stopped halfway, raw holds some of its rows
+    and lacks others. The same call then appends the missing rows.
     """
-    batch = clean_runs(events)
-    flagged = known_ids(batch, apps, scenarios).withColumn("_canon", canonical_uuid("test_id"))
-    flagged = flagged.persist()
-    raw = store.read("raw")
+    flagged = store.stash(known_ids(clean_runs(events), apps, scenarios)
+                          .withColumn("_canon", canonical_uuid("test_id")), "batch")
+    rows = flagged.select(F.col("_canon").alias("test_id"), *RAW_COLUMNS[1:],
+                          F.col("received_at").alias("created_at"))
+    days = distinct_dates(rows.select(F.to_date("created_at")))
+    n = rows.count()
+    landed = store.stash(rows.intersect(store.read_days("raw", days, added=True).select(*RAW_TABLE_COLUMNS)), "landed")
+    if landed.count() == n:
+        landed = landed.limit(0)
+    present = keys_present(store.read("raw"), rows.filter("test_id is not null")).join(landed, "test_id", "left_anti")
     repeated = (flagged.filter(F.col("_canon").isNotNull()).groupBy("_canon")
                 .agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_canon"))
-    present = keys_present(raw, flagged.select(F.col("_canon").alias("test_id"))
-                           .filter(F.col("test_id").isNotNull()))
     v = (flagged.join(repeated.withColumn("_rep", F.lit(True)), "_canon", "left")
          .join(present.select(F.col("test_id").alias("_canon"), F.lit(True).alias("_in_raw")),
                "_canon", "left"))
@@ -125,76 +131,43 @@ def load_raw(store: LayerStore, events: DataFrame, apps: DataFrame,
               .when(F.col("_in_raw").isNotNull(), "test_id already in raw")
               .when(~F.col("_app_known"), "unknown app_id")
               .when(~F.col("_scenario_known"), "unknown scenario_id"))
-    violations = (v.select("ingest_seq", "test_id", reason.alias("reason"))
-                  .filter(F.col("reason").isNotNull()))
-    violations = store.stash(violations, "violations")
-    if violations.limit(1).count() > 0:
-        flagged.unpersist()
+    violations = store.stash(v.select("ingest_seq", "test_id", reason.alias("reason"))
+                             .filter(F.col("reason").isNotNull()), "violations")
+    if not violations.isEmpty():
         return RawLoad(rows_inserted=0, violations=violations)
-    rows = flagged.select(F.col("_canon").alias("test_id"), "app_id", "scenario_id", "start_time",
-                          "end_time", "duration_ms", "status", "error_message", "metadata_json",
-                          F.col("received_at").alias("created_at"))
-    n = rows.count()
-    store.append("raw", rows)
-    flagged.unpersist()
+    store.append("raw", rows.join(landed, "test_id", "left_anti"))
     return RawLoad(rows_inserted=n, violations=violations)
 
 
 def load_raw_resume(store: LayerStore, events: DataFrame, apps: DataFrame,
                     scenarios: DataFrame, per_arrival_day: bool = False,
-                    clean_first: bool = True, attempt: str | None = None) -> RawLoad:
+                    clean_first: bool = True) -> RawLoad:
     """Append a cleaned batch to raw, quarantining bad rows and skipping
     runs raw already has, so a rerun loads nothing twice.
 
     The new rows are saved before the append, so the count and the write see
-    the same rows even if tasks are retried; see `save_once` for `attempt`.
+    the same rows even if tasks are retried.
     """
     flagged = store.stash(flag_batch(events, apps, scenarios, per_arrival_day, clean_first),
                           "batch")
-    new = save_once(store, attempt, lambda: first_new_runs(
-        loadable_rows(flagged), store.read("raw"), per_arrival_day))
+    new = store.stash(first_new_runs(loadable_rows(flagged), store.read("raw"), per_arrival_day), "new_raw")
     quarantine = quarantined_rows(flagged)
     append_quarantine(store, quarantine)
-    missing = new if attempt is None else insert_if_absent(store.read("raw"), new)
-    store.append("raw", missing.select(*RAW_TABLE_COLUMNS))
-    per_day = (new.groupBy(F.col("_day").alias("run_date"))
-               .agg(F.count(F.lit(1)).alias("rows_inserted")))
+    store.append("raw", new.select(*RAW_TABLE_COLUMNS))
     return RawLoad(rows_inserted=new.count(), rows_cleaned=flagged.count(),
-                   quarantined=quarantine.count(), per_day=per_day, rows=new)
+                   quarantined=quarantine.count(), flagged=flagged)
 
 
-SAVED = "batch saved "
-FINISHED = "batch finished "
+def loaded_rows(store: LayerStore, flagged: DataFrame) -> DataFrame:
+    """The raw rows that this store has gained from a saved batch.
 
-
-def save_once(store: LayerStore, attempt: str | None, rows) -> DataFrame:
-    """The new rows of a batch, saved before any layer is written.
-
-    With `attempt`, a name that a rerun gives again, a rerun after a stop
-    gets the rows that the stopped run saved: by then some of them may be in
-    raw and would no longer count as new. `finish_attempt` ends this.
+    They are read from raw itself, where they lie under the batch's arrival
+    days. So a rerun after a stop also gets those that the stopped run loaded,
+    and takes them through the other layers.
     """
-    if attempt is None:
-        return store.stash(rows(), "new_raw")
-    steps = [r[0] for r in store.read("journal").select("step")
-             .filter(F.col("step").contains(f" {attempt} ")).collect()]
-    tokens = ({s.rsplit(" ", 1)[1] for s in steps if s.startswith(SAVED)}
-              - {s.rsplit(" ", 1)[1] for s in steps if s.startswith(FINISHED)})
-    new = rows()
-    token = min(tokens) if tokens else uuid.uuid4().hex[:16]
-    path = store.path(f"pending/batch-{token}")
-    if not tokens:
-        new.write.parquet(path)
-        store.record_step(None, f"{SAVED}{attempt} {token}", 0, None)
-    return store.spark.read.schema(new.schema).parquet(path)
-
-
-def finish_attempt(store: LayerStore, attempt: str) -> None:
-    """Journal that all layers hold the saved rows of `attempt`."""
-    start = f"{SAVED}{attempt} "
-    saved = store.read("journal").select("step").filter(F.col("step").startswith(start))
-    for step in saved.collect():
-        store.record_step(None, f"{FINISHED}{attempt} {step[0][len(start):]}", 0, None)
+    ids = loadable_rows(flagged).select("test_id").distinct()
+    days = distinct_dates(flagged.select("_day"))
+    return store.read_days("raw", days, added=True).join(ids, "test_id", "left_semi")
 
 
 def append_quarantine(store: LayerStore, quarantine: DataFrame) -> None:
@@ -257,62 +230,27 @@ def assign_metric_ids(fresh: DataFrame, mart: DataFrame) -> DataFrame:
                         "metric_id").select("metric_id", "app_id", "metric_date")
 
 
-PENDING = "mart pending "
-DONE = "mart done "
-
-
-def _rewrite_from(store: LayerStore, token: str, run_date, loaded_at) -> None:
-    copy = store.spark.read.schema(store.read("mart").schema).parquet(
-        store.path(f"pending/mart-{token}"))
-    store.overwrite_partitions("mart", copy)
-    store.record_step(run_date, DONE + token, 0, loaded_at)
-
-
-def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at, run_date=None) -> int:
-    """Upsert mart rows on (app_id, metric_date), rewriting only the dates
+def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at) -> int:
+    """Upsert mart rows on (app_id, metric_date), replacing only the dates
     that `fresh` has rows for.
 
     A matched row takes every new measure, NULL included, and keeps its
     metric_id and created_at; a new key gets the next metric id and
-    `loaded_at`. Other rows of a touched date stay. The full new content of
-    the touched dates is first written to a pending folder and journaled,
-    and the mart is rewritten from that copy; `finish_pending` first
-    replays a rewrite that a stop cut short, so no kept row is lost and no
-    older copy replaces newer rows.
+    `loaded_at`. Other rows of a touched date stay. Spark puts the new
+    partitions in place once all of them are written. After a stop the same
+    call can be repeated, as the measures come from staging and older rows
+    from the given history.
     """
-    finish_pending(store, loaded_at)
     fresh = store.stash(fresh, "fresh_metrics")
-    if fresh.limit(1).count() == 0:
+    days = distinct_dates(fresh.select("metric_date"))
+    if not days:
         return 0
-    mart = store.read("mart")
-    current = store.read_days("mart", distinct_dates(fresh.select("metric_date")))
-    ids = assign_metric_ids(fresh, mart)
+    ids = assign_metric_ids(fresh, store.read("mart"))
     batch = fresh.join(ids, ["app_id", "metric_date"], "left")
-    merged = upsert(current, batch, ["app_id", "metric_date"], list(MART_MEASURES),
+    merged = upsert(store.read_days("mart", days), batch, ["app_id", "metric_date"], list(MART_MEASURES),
                     insert_defaults={"created_at": _ts(loaded_at)})
-    token = uuid.uuid4().hex[:16]
-    merged.select(*MART_COLUMNS).write.parquet(store.path(f"pending/mart-{token}"))
-    rows = fresh.count()
-    store.record_step(run_date, PENDING + token, rows, loaded_at)
-    _rewrite_from(store, token, run_date, loaded_at)
-    return rows
-
-
-def finish_pending(store: LayerStore, loaded_at) -> list:
-    """Complete mart rewrites that were journaled as pending but not done.
-
-    The journal holds a few rows per run, so its pending tokens are read on
-    the driver.
-    """
-    steps = store.read("journal").select("run_date", "step")
-    pending = steps.filter(F.col("step").startswith(PENDING)).select(
-        "run_date", F.substring("step", len(PENDING) + 1, 64).alias("token"))
-    done = steps.filter(F.col("step").startswith(DONE)).select(
-        F.substring("step", len(DONE) + 1, 64).alias("token"))
-    open_rewrites = pending.join(done, "token", "left_anti").collect()
-    for r in open_rewrites:
-        _rewrite_from(store, r["token"], r["run_date"], loaded_at)
-    return [r["token"] for r in open_rewrites]
+    store.overwrite_partitions("mart", merged.select(*MART_COLUMNS))
+    return fresh.count()
 
 
 def distinct_dates(dates) -> list:
@@ -327,7 +265,7 @@ def distinct_dates(dates) -> list:
     return sorted(set(dates))
 
 
-def refresh_metrics(store: LayerStore, dates, loaded_at, run_date=None,
+def refresh_metrics(store: LayerStore, dates, loaded_at,
                     staged: DataFrame | None = None) -> int:
     """Recompute the mart rows of `dates` (a list, or a one-column
     DataFrame) from staged runs and upsert them. A date without staged runs
@@ -342,7 +280,7 @@ def refresh_metrics(store: LayerStore, dates, loaded_at, run_date=None,
         staged = store.read_days("staging", days)
     staged = staged.filter(F.to_date("start_time").isin(days))
     fresh = project_metrics(daily_metrics(staged))
-    return upsert_mart(store, fresh, loaded_at, run_date)
+    return upsert_mart(store, fresh, loaded_at)
 
 
 def initialize(store: LayerStore, raw: DataFrame, apps: DataFrame, scenarios: DataFrame,
@@ -374,11 +312,10 @@ def daily_run(store: LayerStore, events: DataFrame, day, apps: DataFrame,
     date's mart rows.
 
     Steps are journaled. A run that finds steps of the same day already in
-    the journal is completing a stopped attempt: it first finishes a mart
-    rewrite cut short, then runs every step again, each being idempotent.
+    the journal is completing a stopped attempt: it runs every step again,
+    each being idempotent.
     """
     done = [r["step"] for r in store.steps_done(day).select("step").collect()]
-    finish_pending(store, loaded_at)
     batch = events.filter(_on_day("received_at", day))
     quality = quality_checks(batch).first().asDict()
     store.record_step(day, "quality_checks", quality["total_records"], loaded_at)
@@ -386,7 +323,7 @@ def daily_run(store: LayerStore, events: DataFrame, day, apps: DataFrame,
     store.record_step(day, "load_raw", load.rows_inserted, loaded_at)
     staged = populate_staging(store, day, apps, scenarios, loaded_at)
     store.record_step(day, "populate_staging", staged.rows_staged, loaded_at)
-    upserted = refresh_metrics(store, [day], loaded_at, run_date=day)
+    upserted = refresh_metrics(store, [day], loaded_at)
     store.record_step(day, "refresh_metrics", upserted, loaded_at)
     return DailyRun(run_date=day, quality=quality, rows_cleaned=load.rows_cleaned,
                     rows_loaded=load.rows_inserted,
@@ -394,36 +331,48 @@ def daily_run(store: LayerStore, events: DataFrame, day, apps: DataFrame,
                     rows_upserted=upserted, resumed_steps=done)
 
 
-@dataclass
-class Backfill:
-    """Counts of a replay of every arrival day."""
-
-    per_day: DataFrame
-    rows_loaded: int
-    rows_upserted: int
+def load_missing_days(store: LayerStore, events: DataFrame, apps: DataFrame, scenarios: DataFrame,
+                      loaded_at, until: dt.date | None = None) -> DataFrame:
+    """Bring raw, staging and mart up to date with all arrival days, or those
+    up to `until`, that the log of loads lacks. Returns the log: one row per
+    load_date with the counts of schemas.LOADS.
 
+    Loading days one after another gives each canonical test id the loadable
+    row of the first day that has one, the smallest ingest_seq of that day
+    winning; cleaning happens within each day. That is one keyed job over all
+    days, which is how it runs here: a single load, a single staging insert
+    and a single mart upsert over the arrival dates and the start dates of the
+    staged runs. So it makes no difference how days are spread over calls.
 
-def backfill(store: LayerStore, events: DataFrame, apps: DataFrame, scenarios: DataFrame,
-             loaded_at) -> Backfill:
-    """Replay every arrival day through raw, staging and mart, then refresh
-    every touched date so late rows count.
-
-    Replaying days one after another gives each canonical test id the
-    loadable row of the first day that has one, the smallest ingest_seq of
-    that day winning; cleaning happens within each day. That is one keyed
-    job over all days, which is how it runs here: a single load, a single
-    staging insert and a single mart upsert over the receipt dates and the
-    start dates of the staged runs.
+    A day enters the log when its rows are in all layers. The counts come
+    from the layers and the batch, so a call repeated after a stop gives the
+    same ones. A day in the log is closed: rows that turn up for it later are
+    not loaded, and rows once in raw don't change.
     """
-    load = load_raw_resume(store, events, apps, scenarios, per_arrival_day=True, attempt="replay")
-    stage_new_runs(store, load.rows.select(*RAW_TABLE_COLUMNS), apps, scenarios, loaded_at)
-    dates = (events.select(F.to_date("received_at").alias("d"))
-             .union(load.rows.select(F.to_date("start_time").alias("d"))).distinct())
-    upserted = refresh_metrics(store, dates, loaded_at)
-    finish_attempt(store, "replay")
-    # Every run that is new to raw is staged under the day it arrived.
-    per_day = load.per_day.withColumn("rows_staged", F.col("rows_inserted"))
-    return Backfill(per_day=per_day, rows_loaded=load.rows_inserted, rows_upserted=upserted)
+    day = F.to_date("received_at")
+    done = store.read("loads").select("load_date")
+    received = events.groupBy(day.alias("load_date")).agg(F.count(F.lit(1)).alias("received"))
+    if until is not None:
+        received = received.filter(F.col("load_date") <= F.lit(until))
+    received = store.stash(received.join(done, "load_date", "left_anti"), "days")
+    days = distinct_dates(received.select("load_date"))
+    if not days:
+        return store.read("loads")
+    load = load_raw_resume(store, events.filter(day.isin(days)), apps, scenarios, per_arrival_day=True)
+    gained = store.stash(loaded_rows(store, load.flagged), "gained")
+    stage_new_runs(store, gained, apps, scenarios, loaded_at)
+    starts = distinct_dates(gained.select(F.to_date("start_time")))
+    refresh_metrics(store, [*days, *starts], loaded_at)
+
+    judged = load.flagged.groupBy(F.col("_day").alias("load_date")).agg(
+        F.count(F.lit(1)).alias("cleaned"), F.count("_reason").alias("quarantined"))
+    staged = store.read_days("staging", starts, added=True).select("test_id", F.lit(1).alias("_staged"))
+    landed = (gained.join(staged, "test_id", "left").groupBy(F.to_date("created_at").alias("load_date"))
+              .agg(F.count(F.lit(1)).alias("inserted"), F.count("_staged").alias("staged")))
+    log = (received.join(judged, "load_date", "left").join(landed, "load_date", "left").na.fill(0)
+           .withColumn("skipped", F.expr("cleaned - quarantined - inserted")))
+    store.append("loads", log.select(*LOADS.fieldNames()).coalesce(1))
+    return store.read("loads")
 
 
 def truncate_layers(store: LayerStore) -> None:

@@ -3,8 +3,8 @@
 raw is partitioned by ingestion date, staging by event date and the mart by
 metric date, so the daily jobs read and rewrite only the days they touch.
 Parquet has no transactions: appends are made idempotent by the loaders
-(they skip keys already present) and the mart is rewritten per touched
-date from a saved copy, so a rerun after a stop completes the work.
+(they skip keys already present) and a touched mart date is computed anew from
+staging and replaced, so a rerun after a stop completes the work.
 """
 
 import datetime as dt
@@ -33,6 +33,7 @@ LAYOUT = {
         T.StructField("rows", T.LongType()),
         T.StructField("finished_at", T.TimestampNTZType()),
     ]), None, None),
+    "loads": (schemas.LOADS, None, None),
 }
 
 
@@ -116,13 +117,14 @@ class LayerStore:
         reads as empty."""
         return self._stored(name).select(*LAYOUT[name][0].fieldNames())
 
-    def read_days(self, name: str, days: list) -> DataFrame:
+    def read_days(self, name: str, days: list, added: bool = False) -> DataFrame:
         """Every row of the partitions of `days`; the filter on the partition
         column prunes folders before any file is listed or read. The span of
-        the days is also a filter that Parquet applies to given history."""
+        the days is also a filter that Parquet applies to given history.
+        With `added`, only rows written under root, without given history."""
         schema, part, source = LAYOUT[name]
         days = sorted(set(days))
-        rows = self._stored(name).filter(F.col(part).isin(days))
+        rows = (self._written(name) if added else self._stored(name)).filter(F.col(part).isin(days))
         if days and source:
             rows = rows.filter((F.col(source) >= F.lit(days[0]))
                                & (F.col(source) < F.lit(days[-1] + dt.timedelta(days=1))))

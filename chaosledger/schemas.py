@@ -134,6 +134,17 @@ QUARANTINE = T.StructType([
     T.StructField("reason", T.StringType()),
 ])
 
+# One row per arrival day that has been loaded.
+LOADS = T.StructType([
+    T.StructField("load_date", T.DateType()),
+    T.StructField("received", T.LongType()),
+    T.StructField("cleaned", T.LongType()),
+    T.StructField("quarantined", T.LongType()),
+    T.StructField("inserted", T.LongType()),
+    T.StructField("skipped", T.LongType()),
+    T.StructField("staged", T.LongType()),
+])
+
 # Failure duration ranges in milliseconds per scenario id, inclusive; other
 # scenario ids use GENERATOR_OTHER_FAILURE_MS and passed runs
 # GENERATOR_PASSED_MS.

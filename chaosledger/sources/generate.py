@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chaosledger.functions.joins import dimension
 from chaosledger.schemas import (GENERATOR_FAILED_SHARE,
                                  GENERATOR_FAILURE_MS, GENERATOR_OTHER_FAILURE_MS,
                                  GENERATOR_PASSED_MS, RAW_COLUMNS)
@@ -79,7 +78,7 @@ def generate_runs(spark: SparkSession, apps: DataFrame, scenarios: DataFrame, as
         F.floor(draw(seed, "app_id") * n_apps).cast("int").alias("_app_idx"),
         F.floor(draw(seed, "scenario_id") * n_scen).cast("int").alias("_scen_idx"),
     )
-    runs = base.join(dimension(app_idx), "_app_idx").join(dimension(scen_idx), "_scen_idx")
+    runs = base.join(app_idx, "_app_idx").join(scen_idx, "_scen_idx")
     failed = draw(seed, "status") < GENERATOR_FAILED_SHARE
     lo, hi = GENERATOR_PASSED_MS
     runs = runs.select(

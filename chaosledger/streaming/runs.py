@@ -7,14 +7,12 @@ already loaded, upsert mart rows), so a micro-batch replayed after a stop
 writes nothing twice.
 """
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaosledger.plans import loading
 from chaosledger.plans.store import LayerStore
-from chaosledger.schemas import RAW_TABLE_COLUMNS, RUN_EVENTS, STATUSES
+from chaosledger.schemas import RUN_EVENTS, STATUSES
 
 
 def read_run_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -36,18 +34,11 @@ def _run(stream_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _attempt(checkpoint: str, batch_id: int) -> str:
-    """A name that a replayed micro-batch has again."""
-    return f"{hashlib.md5(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
-
-
 def load_stream_batch(store: LayerStore, batch: DataFrame, apps: DataFrame,
-                      scenarios: DataFrame, attempt: str | None = None) -> DataFrame:
+                      scenarios: DataFrame) -> loading.RawLoad:
     """Load one micro-batch into raw: valid rows with a UUID and known ids,
-    per canonical test id the earliest row, ids raw has skipped. Returns the
-    new rows; a replayed micro-batch gets those of its first attempt."""
-    return loading.load_raw_resume(store, batch, apps, scenarios, clean_first=False,
-                                   attempt=attempt).rows
+    per canonical test id the earliest row, ids raw has skipped."""
+    return loading.load_raw_resume(store, batch, apps, scenarios, clean_first=False)
 
 
 def stream_dedup_raw(store: LayerStore, source: DataFrame, apps: DataFrame,
@@ -59,14 +50,14 @@ def stream_dedup_raw(store: LayerStore, source: DataFrame, apps: DataFrame,
 
 
 def load_to_mart(store: LayerStore, batch: DataFrame, apps: DataFrame, scenarios: DataFrame,
-                 loaded_at, attempt: str) -> None:
-    """Load a micro-batch into raw, stage its new runs with current names and
-    recompute their start dates. After a stop at any write, a replay under
-    the same `attempt` finishes all of its runs."""
-    new = load_stream_batch(store, batch, apps, scenarios, attempt)
-    loading.stage_new_runs(store, new.select(*RAW_TABLE_COLUMNS), apps, scenarios, loaded_at)
-    loading.refresh_metrics(store, new.select(F.to_date("start_time").alias("d")), loaded_at)
-    loading.finish_attempt(store, attempt)
+                 loaded_at) -> None:
+    """Load a micro-batch into raw, stage its runs with current names and
+    recompute their start dates. After a stop at any write, a replay of the
+    micro-batch finishes all of its runs."""
+    load = load_stream_batch(store, batch, apps, scenarios)
+    rows = store.stash(loading.loaded_rows(store, load.flagged), "gained")
+    loading.stage_new_runs(store, rows, apps, scenarios, loaded_at)
+    loading.refresh_metrics(store, rows.select(F.to_date("start_time").alias("d")), loaded_at)
 
 
 def stream_runs_to_mart(store: LayerStore, source: DataFrame, apps: DataFrame,
@@ -74,7 +65,7 @@ def stream_runs_to_mart(store: LayerStore, source: DataFrame, apps: DataFrame,
     """Keep raw, staging and mart current from a stream of runs; late rows
     fold into their own event date."""
     def each(batch, batch_id):
-        load_to_mart(store, batch, apps, scenarios, loaded_at, _attempt(checkpoint, batch_id))
+        load_to_mart(store, batch, apps, scenarios, loaded_at)
     _run(source.writeStream.foreachBatch(each), checkpoint)
 
 

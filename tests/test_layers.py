@@ -2,7 +2,6 @@
 times are made up for the tests."""
 
 import datetime as dt
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,7 +130,7 @@ def test_day_by_day_runs_equal_one_replay(spark, apps, scenarios):
     loading.refresh_metrics(daily, touched, LOAD_TS)
     bulk = LayerStore(spark, work_folder(spark, "test-bulk"))
     loading.initialize(bulk, seed_raw, apps, scenarios, mart)
-    loading.backfill(bulk, batch, apps, scenarios, LOAD_TS)
+    loading.load_missing_days(bulk, batch, apps, scenarios, LOAD_TS)
     assert raw_ids(daily) == raw_ids(bulk) == [uid(1), uid(2), uid(4), uid(5), uid(6)]
     assert sorted(r.test_id for r in daily.read("staging").collect()) == raw_ids(bulk)
     assert _mart_measures(daily) == _mart_measures(bulk)
@@ -157,18 +156,6 @@ def test_upsert_overwrites_with_null_and_keeps_ids(spark, store):
     assert (rows[D2].metric_id, rows[D2].created_at) == (8, later)
 
 
-def test_pending_rewrite_is_completed_after_a_stop(spark, store):
-    store.append("mart", spark.createDataFrame(
-        [(1, 1, D1, 1, 1, 0, None, 1, None, True, LOAD_TS)], MART))
-    token = uuid.uuid4().hex[:16]
-    rewritten = spark.createDataFrame([(1, 1, D1, 9, 9, 0, None, 1, None, True, LOAD_TS)], MART)
-    rewritten.write.parquet(store.path(f"pending/mart-{token}"))
-    store.record_step(D1, loading.PENDING + token, 1, LOAD_TS)
-    assert loading.finish_pending(store, LOAD_TS) == [token]
-    assert store.read("mart").first().total_tests == 9
-    assert loading.finish_pending(store, LOAD_TS) == []
-
-
 def test_staged_names_are_frozen(spark, store, apps, scenarios):
     loading.load_raw_resume(store, events(spark, [ev(1, D1, 1)]), apps, scenarios)
     staged_at = dt.datetime.combine(D1, dt.time(23, 0))
@@ -197,8 +184,8 @@ def test_truncation_empties_every_layer_in_either_overwrite_mode(spark, small_fo
 
 @pytest.mark.parametrize("stopped", ["append", "stage_new_runs", "refresh_metrics"])
 def test_replayed_micro_batch_finishes_all_layers(spark, small_folder, monkeypatch, stopped):
-    """The first attempt stops at one of its writes; the replay under the
-    same name must leave what one uninterrupted run leaves."""
+    """The first attempt stops at one of its writes; the replay must
+    leave what one uninterrupted run leaves."""
     read = lambda name: tables.read_table(spark, small_folder, name)
     events, apps, scenarios = read("run_events").limit(150).checkpoint(), read("apps"), read("scenarios")
     at = dt.datetime(2026, 12, 1)
@@ -207,7 +194,7 @@ def test_replayed_micro_batch_finishes_all_layers(spark, small_folder, monkeypat
         return [store.count(n) for n in ("raw", "staging", "mart", "quarantine")]
 
     def load(store):
-        streams.load_to_mart(store, events, apps, scenarios, at, "one-0")
+        streams.load_to_mart(store, events, apps, scenarios, at)
 
     whole, broken = (LayerStore(spark, work_folder(spark, n)) for n in ("whole", "broken"))
     load(whole)

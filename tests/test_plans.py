@@ -9,6 +9,8 @@ import pytest
 
 from chaosledger import entrypoints as ep
 from chaosledger.plans import loading
+from chaosledger.plans.store import LayerStore, work_folder
+from chaosledger.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -35,7 +37,10 @@ def test_scans_read_only_needed_columns(spark, small_folder):
 
 
 def test_layer_day_reads_prune_partitions(spark, small_folder):
-    store = ep._catalog_store(spark, small_folder, "test-plans")
+    store = LayerStore(spark, work_folder(spark, "test-plans"))
+    raw, apps, scenarios, mart = (read_table(spark, small_folder, t) for t in (
+        "loaded_runs", "apps", "scenarios", "metric_history"))
+    loading.initialize(store, raw, apps, scenarios, mart)
     day = dt.date(2026, 8, 20)
     raw_day = store.read_days("raw", [day]).filter(loading._on_day("created_at", day))
     assert "PartitionFilters: [isnotnull(ingest_date" in plan_text(raw_day)
