@@ -3,7 +3,8 @@
 Each function takes a SparkSession and the folder holding the tables
 (`run_events.parquet`, `loaded_runs.parquet`, ...) and returns a DataFrame.
 Parameters that stand for "today" default to a date derived from the data,
-so results are reproducible.
+so results are reproducible. Jobs that reject rows or count their work write
+both as tables below `ledger`, a folder to name if they are to be read.
 """
 
 import datetime as dt
@@ -12,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaosledger.functions import timestamps
-from chaosledger.operators import (analytics, checks, cleaning, dimensions, metrics, recovery,
-                                   reports, risk, staging)
+from chaosledger.operators import (analytics, checks, cleaning, dimensions, metrics, outages, periods,
+                                   recovery, reports, risk, staging)
 from chaosledger.plans import catalog, loading
 from chaosledger.plans import sql as plan_sql
 from chaosledger.plans import store as store_mod
+from chaosledger.plans.stored import StoredTable
 from chaosledger.sources import generate, payloads, tables
 from chaosledger.sources.tables import read_table
 from chaosledger.streaming import runs as streams
@@ -76,8 +78,11 @@ def apply_defaults(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
     return cleaning.apply_defaults(raw, {"created_at": F.lit(load_ts).cast("timestamp_ntz")})
 
 
-def transform_batch(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.transform_batch(_t(spark, folder, "run_events")).runs
+def transform_batch(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """The transformed batch; its cleaning counts go to `cleaning_counts`."""
+    batch = cleaning.transform_batch(_t(spark, folder, "run_events"))
+    store_mod.keep_outputs(spark, "transform_batch", ledger, {"cleaning_counts": batch.counts})
+    return batch.runs
 
 
 def cleaning_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,6 +265,23 @@ def downtime_daily(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.downtime_daily(_clean(spark, folder))
 
 
+def peak_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.peak_outages(_clean(spark, folder))
+
+
+def joint_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return outages.joint_outages(_clean(spark, folder))
+
+
+def failure_rate_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return periods.failure_rate_periods(_mart(spark, folder))
+
+
+def test_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.test_coverage_gaps(_clean(spark, folder), _t(spark, folder, "apps"),
+                                        _t(spark, folder, "scenarios"))
+
+
 def rto_breaches_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.rto_breaches_by_period(_clean(spark, folder), _t(spark, folder, "apps"),
                                            _t(spark, folder, "app_changes"))
@@ -272,19 +294,37 @@ def _feed_time(spark, folder) -> dt.datetime:
     return _t(spark, folder, "app_changes").agg(F.max("changed_at")).first()[0]
 
 
-def seed_dimensions(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
-    return dimensions.seed_dimensions(_t(spark, folder, "apps"), _t(spark, folder, "app_changes"),
-                                      load_ts or _feed_time(spark, folder)).table
+def _update_apps(spark, folder, change, load_ts, ledger) -> DataFrame:
+    """Applications after a change; rejected rows go to `apps_quarantine` and
+    the number of written ones to `apps_written`."""
+    done = change(_t(spark, folder, "apps"), _t(spark, folder, "app_changes"), load_ts or _feed_time(spark, folder))
+    store_mod.keep_outputs(spark, change.__name__, ledger, {
+        "apps_quarantine": done.quarantine,
+        "apps_written": done.rows_written.toDF("rows_written")})
+    return done.table
+
+
+def seed_dimensions(spark: SparkSession, folder: str, load_ts=None, ledger: str | None = None) -> DataFrame:
+    return _update_apps(spark, folder, dimensions.seed_dimensions, load_ts, ledger)
+
+
+def upsert_records(spark: SparkSession, folder: str, load_ts=None, ledger: str | None = None) -> DataFrame:
+    return _update_apps(spark, folder, dimensions.upsert_records, load_ts, ledger)
 
 
-def upsert_records(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
-    return dimensions.upsert_records(_t(spark, folder, "apps"), _t(spark, folder, "app_changes"),
-                                     load_ts or _feed_time(spark, folder)).table
+def upsert_columns(spark: SparkSession, folder: str, load_ts=None, ledger: str | None = None) -> DataFrame:
+    return _update_apps(spark, folder, dimensions.upsert_columns, load_ts, ledger)
 
 
-def upsert_columns(spark: SparkSession, folder: str, load_ts=None) -> DataFrame:
-    return dimensions.upsert_columns(_t(spark, folder, "apps"), _t(spark, folder, "app_changes"),
-                                     load_ts or _feed_time(spark, folder)).table
+def application_history(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """The stored versions of every application after the feed's changes;
+    rejected ones go to `apps_quarantine`."""
+    root = ledger or store_mod.work_folder(spark, "application_history")
+    settings = StoredTable(spark, f"{root}/application_settings", dimensions.SETTINGS)
+    history = StoredTable(spark, f"{root}/application_history", dimensions.HISTORY)
+    rejected = dimensions.update_history(settings, history, _t(spark, folder, "apps"), _t(spark, folder, "app_changes"))
+    store_mod.keep_outputs(spark, "application_history", root, {"apps_quarantine": rejected})
+    return history.read()
 
 
 def stale_staged_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -488,8 +528,11 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Payloads, generation and models -------------------------------------------
 
-def ingest_run_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return payloads.ingest_run_payloads(_t(spark, folder, "run_payloads")).accepted
+def ingest_run_payloads(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Accepted runs; rejected payloads go to `payload_quarantine` with a reason."""
+    done = payloads.ingest_run_payloads(_t(spark, folder, "run_payloads"))
+    store_mod.keep_outputs(spark, "ingest_run_payloads", ledger, {"payload_quarantine": done.quarantine})
+    return done.accepted
 
 
 def payload_type_errors(spark: SparkSession, folder: str) -> DataFrame:

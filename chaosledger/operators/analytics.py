@@ -210,11 +210,48 @@ def run_sample_for_review(runs: DataFrame, seed: int = 7, fraction_failed: float
     return runs.filter(sample_draw(seed) < fraction)
 
 
+def test_coverage_gaps(runs: DataFrame, apps: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Per application and scenario: how often the fault was tested, when
+    last, for how many dates since, and the longest time without a test.
+
+    Dates count from the first to the last start date of any run. Both
+    dimensions are small, and each of their pairs is a row of the result.
+    """
+    dates = runs.groupBy("app_id", "scenario_id", F.to_date("start_time").alias("_date")).agg(F.count(F.lit(1)).alias("_n"))
+    span = runs.agg(F.min(F.to_date("start_time")).alias("_first"), F.max(F.to_date("start_time")).alias("_last"))
+    before = F.lag("_date").over(Window.partitionBy("app_id", "scenario_id").orderBy("_date"))
+    pairs = (dates.withColumn("_gap", F.datediff("_date", before) - 1).groupBy("app_id", "scenario_id")
+             .agg(F.sum("_n").alias("runs"), F.min("_date").alias("_from"), F.max("_date").alias("last_tested"),
+                  F.max("_gap").alias("_gap")))
+    grid = apps.select("app_id", "app_name").crossJoin(scenarios.select("scenario_id", "scenario_name"))
+    whole = F.coalesce(F.datediff("_last", "_first") + 1, F.lit(0))
+    untested = F.coalesce(F.datediff("_last", "last_tested"), whole)
+    return grid.join(pairs, ["app_id", "scenario_id"], "left").crossJoin(F.broadcast(span)).select(
+        "app_id", "scenario_id", "app_name", "scenario_name", F.coalesce("runs", F.lit(0)).alias("runs"), "last_tested",
+        untested.alias("untested_days"),
+        F.greatest(untested, F.datediff("_from", "_first"), F.col("_gap")).alias("longest_gap_days"))
+
+
 # Expected-result SQL (DuckDB) over views run_events, apps and scenarios.
 
 _ENRICHED = f"({ENRICH_RUNS_SQL})"
 _CLEAN = f"({CLEAN_RUNS_SQL})"
 
+TEST_COVERAGE_GAPS_SQL = (
+    f"WITH c AS (SELECT app_id, scenario_id, CAST(start_time AS DATE) AS d FROM {_CLEAN}),"
+    " w AS (SELECT min(d) AS lo, max(d) AS hi FROM c),"
+    " g AS (SELECT a.app_id, app_name, scenario_id, scenario_name FROM apps a CROSS JOIN scenarios),"
+    # Days just outside the period stand for its ends.
+    " m AS (SELECT DISTINCT app_id, scenario_id, d FROM c UNION"
+    " SELECT app_id, scenario_id, unnest([lo - 1, hi + 1]) FROM g CROSS JOIN w),"
+    " l AS (SELECT *, d - lag(d) OVER (PARTITION BY app_id, scenario_id ORDER BY d) - 1 AS gap FROM m),"
+    " x AS (SELECT app_id, scenario_id, max(gap) AS gap FROM l GROUP BY ALL)"
+    " SELECT g.*, count(c.d) AS runs, max(c.d) AS last_tested,"
+    " any_value(hi) - coalesce(max(c.d), any_value(lo) - 1) AS untested_days, any_value(x.gap) AS longest_gap_days"
+    " FROM g CROSS JOIN w JOIN x ON g.app_id = x.app_id AND g.scenario_id = x.scenario_id"
+    " LEFT JOIN c ON g.app_id = c.app_id AND g.scenario_id = c.scenario_id GROUP BY ALL"
+)
+
 RTO_BREACH_RUNS_SQL = (
     "SELECT c.test_id, c.app_id, a.app_name, c.scenario_id, c.start_time, c.duration_ms,"
     " a.rto_requirement_minutes,"

@@ -108,6 +108,20 @@ def clean_runs(events: DataFrame) -> DataFrame:
     )
 
 
+def clean_file_records(records: DataFrame) -> DataFrame:
+    """Valid records of files, the first to arrive per test_id, times parsed.
+
+    Records have no arrival number: files arrive by date, and their records
+    by position.
+    """
+    parsed = records.withColumns({"_start": parse_wallclock("start_time"), "_end": parse_wallclock("end_time")})
+    valid = parsed.filter(is_valid_record(F.col("_start"), F.col("_end")))
+    arrival = Window.partitionBy("test_id").orderBy("file_date", "position")
+    first = valid.withColumn("_rank", F.row_number().over(arrival)).filter("_rank = 1")
+    return first.withColumns({"start_time": F.col("_start"), "end_time": F.col("_end")}).select(
+        *RAW_COLUMNS, "file_date", "position")
+
+
 def enrich(runs: DataFrame) -> DataFrame:
     """Adds test_hour, test_date, duration_minutes and is_critical_failure to
     runs with parsed times. The date is the start date even when a run ends

@@ -9,9 +9,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from chaosledger import schemas
 from chaosledger.functions.keys import max_or_zero, sequence_ids, upsert
 from chaosledger.plans.store import checkpointed
+from chaosledger.plans.stored import StoredTable
 from chaosledger.schemas import APP_COLUMNS
 
 SUPPLIED_COLUMNS = ("app_name", "rto_requirement_minutes", "is_critical", "owner_team")
@@ -129,6 +132,48 @@ def upsert_columns(apps: DataFrame, changes: DataFrame, load_ts) -> DimensionUpd
     return _update_apps(apps, changes, load_ts, ("rto_requirement_minutes", "owner_team"))
 
 
+HISTORY = T.StructType([
+    T.StructField("app_id", T.IntegerType()), T.StructField("valid_from", T.TimestampNTZType()),
+    T.StructField("valid_to", T.TimestampNTZType()), *[schemas.APPS[c] for c in SUPPLIED_COLUMNS]])
+SETTINGS = T.StructType([
+    T.StructField("app_id", T.IntegerType()), T.StructField("changed_at", T.TimestampNTZType()),
+    T.StructField("change_id", T.LongType()), *[schemas.APPS[c] for c in SUPPLIED_COLUMNS]])
+
+
+def versions(settings: DataFrame) -> DataFrame:
+    """What held when: one row per version of an application, from valid_from
+    until before valid_to. A setting equal to the one before it makes none."""
+    by_time = Window.partitionBy("app_id").orderBy(F.asc_nulls_first("changed_at"))
+    values = F.struct(*SUPPLIED_COLUMNS)
+    changed = F.row_number().over(by_time).eqNullSafe(F.lit(1)) | ~F.lag(values).over(by_time).eqNullSafe(values)
+    return (settings.withColumn("_changed", changed).filter("_changed")
+            .withColumn("valid_to", F.lead("changed_at").over(by_time))
+            .select("app_id", F.col("changed_at").alias("valid_from"), "valid_to", *SUPPLIED_COLUMNS))
+
+
+def update_history(settings: StoredTable, history: StoredTable, apps: DataFrame, changes: DataFrame) -> DataFrame:
+    """Bring the stored history up to date with a feed of changes, and return
+    the rejected ones.
+
+    `settings` keeps every setting with its time, so a change that arrives
+    late takes its place in time, however the feed is spread over calls. The
+    given applications are the first versions; they hold from the beginning.
+    Of several changes at one instant the greatest change_id counts.
+    """
+    feed = changes.filter("app_id IS NOT NULL")
+    known = settings.read()
+    first = apps.select("app_id", F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+                        F.lit(None).cast("bigint").alias("change_id"), *SUPPLIED_COLUMNS)
+    first = first.join(known.filter("changed_at IS NULL").select("app_id"), "app_id", "left_anti")
+    new = feed.filter("rto_requirement_minutes IS NOT NULL AND changed_at IS NOT NULL").select(*SETTINGS.fieldNames())
+    last = Window.partitionBy("app_id", "changed_at").orderBy(F.desc_nulls_last("change_id"))
+    settings.replace(known.unionByName(first).unionByName(new).withColumn("_rank", F.row_number().over(last))
+                     .filter("_rank = 1").drop("_rank"))
+    history.replace(versions(settings.read()))
+    return _quarantine(feed.filter("rto_requirement_minutes IS NULL"), "missing rto_requirement_minutes").unionByName(
+        _quarantine(feed.filter("rto_requirement_minutes IS NOT NULL AND changed_at IS NULL"), "missing changed_at"))
+
+
 def stale_staged_names(staged: DataFrame, apps: DataFrame, current: DataFrame) -> DataFrame:
     """Applications whose staged runs carry a name the feed has since replaced.
 
@@ -194,6 +239,18 @@ UPSERT_RECORDS_SQL = _upsert_sql(SUPPLIED_COLUMNS)
 
 UPSERT_COLUMNS_SQL = _upsert_sql(("rto_requirement_minutes", "owner_team"))
 
+APPLICATION_HISTORY_SQL = (
+    "WITH s AS (SELECT app_id, NULL::TIMESTAMP AS valid_from, app_name, rto_requirement_minutes, is_critical,"
+    " owner_team FROM apps UNION ALL SELECT app_id, changed_at, app_name, rto_requirement_minutes, is_critical,"
+    " owner_team FROM app_changes WHERE app_id IS NOT NULL AND rto_requirement_minutes IS NOT NULL"
+    " QUALIFY row_number() OVER (PARTITION BY app_id, changed_at ORDER BY change_id DESC) = 1),"
+    " v AS (SELECT * FROM s WINDOW w AS (PARTITION BY app_id ORDER BY valid_from NULLS FIRST)"
+    " QUALIFY row_number() OVER w = 1 OR"
+    " lag((app_name, rto_requirement_minutes, is_critical, owner_team)::VARCHAR) OVER w"
+    " <> (app_name, rto_requirement_minutes, is_critical, owner_team)::VARCHAR)"
+    " SELECT *, lead(valid_from) OVER (PARTITION BY app_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM v"
+)
+
 STALE_STAGED_NAMES_SQL = (
     f"WITH cur AS ({UPSERT_RECORDS_SQL}), per AS (SELECT app_id, count(*) AS n"
     " FROM loaded_runs GROUP BY app_id)"

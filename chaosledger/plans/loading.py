@@ -78,6 +78,13 @@ def quarantined_rows(flagged: DataFrame) -> DataFrame:
         F.col("_day").alias("run_date"))
 
 
+def latest_deliveries(events: DataFrame, apps: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """The nine raw columns of each run's latest loadable delivery."""
+    loadable = loadable_rows(flag_batch(events, apps, scenarios, clean_first=False))
+    latest = Window.partitionBy("test_id").orderBy(F.desc("ingest_seq"))
+    return (loadable.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").select(*RAW_COLUMNS))
+
+
 def first_new_runs(loadable: DataFrame, raw: DataFrame, per_arrival_day: bool = False
                    ) -> DataFrame:
     """Per canonical test id not yet in raw, the loadable row with the
@@ -511,6 +518,22 @@ def _replay_sql(new_sql: str, dates_sql: str) -> str:
 
 
 _NEW_BY_DAY = new_runs_sql(per_day=True)
+KEEP_LAYERS_CURRENT_SQL = (
+    "WITH r AS (SELECT CAST(received_at AS DATE) AS load_date, count(*) AS received FROM run_events GROUP BY 1),"
+    f" c AS (SELECT *, CAST(received_at AS DATE) AS load_date FROM run_events WHERE {IS_VALID_SQL}"
+    " QUALIFY row_number() OVER (PARTITION BY CAST(received_at AS DATE), test_id ORDER BY ingest_seq) = 1),"
+    f" q AS (SELECT load_date, count(*) AS cleaned, count(*) FILTER (WHERE NOT {dsql.is_uuid('test_id')}"
+    " OR app_id NOT IN (SELECT app_id FROM apps) OR scenario_id NOT IN (SELECT scenario_id FROM scenarios))"
+    " AS quarantined FROM c GROUP BY 1),"
+    f" n AS (SELECT _day AS load_date, count(*) AS inserted FROM (SELECT * FROM ({loadable_sql(per_day=True)})"
+    " WHERE test_id NOT IN (SELECT test_id FROM loaded_runs)"
+    " QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY _day, ingest_seq) = 1) GROUP BY 1)"
+    " SELECT r.load_date, received, coalesce(cleaned, 0) AS cleaned, coalesce(quarantined, 0) AS quarantined,"
+    " coalesce(inserted, 0) AS inserted, coalesce(cleaned - quarantined, 0) - coalesce(inserted, 0) AS skipped,"
+    " coalesce(inserted, 0) AS staged FROM r LEFT JOIN q ON r.load_date = q.load_date"
+    " LEFT JOIN n ON r.load_date = n.load_date"
+)
+
 BACKFILL_LAYERS_SQL = _replay_sql(
     _NEW_BY_DAY, "SELECT CAST(received_at AS DATE) FROM run_events UNION SELECT"
     f" CAST(start_time AS DATE) FROM ({_NEW_BY_DAY})")

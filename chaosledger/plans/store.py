@@ -63,6 +63,17 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/chaosledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def keep_outputs(spark: SparkSession, job: str, folder: str | None, outputs: dict[str, DataFrame]) -> None:
+    """Write a job's side outputs, such as its quarantine and counts.
+
+    Each is a table below `folder` (default: a new work folder), to which every
+    call adds its rows under a `run` of its own.
+    """
+    root, run = folder or work_folder(spark, job), f"{job}-{uuid.uuid4().hex[:12]}"
+    for name, df in outputs.items():
+        df.write.parquet(f"{root.rstrip('/')}/{name}/run={run}")
+
+
 EMPTIED = "emptied "
 
 
