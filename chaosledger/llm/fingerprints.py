@@ -45,11 +45,14 @@ def digest(text: str | None) -> bytes:
 def likeness(a: bytes, b: bytes) -> float:
     """1 less the digests' difference as a share of the largest possible one.
 
-    A bucket counts the quartiles between its two codes; the length counts as
-    much as one bucket in 16.
+    A bucket counts the quartiles between its two codes. Buckets that both
+    texts leave low can't differ, so short texts, which fill few buckets, are
+    alike only if they fill the same ones. The length counts as much as one
+    bucket in 16.
     """
-    split = lambda d: (np.frombuffer(d, np.uint8, offset=2)[:, None] >> np.array([0, 2, 4, 6], np.uint8)) & 3
-    buckets = np.abs(split(a).astype(np.int8) - split(b).astype(np.int8)).sum() / (3 * BUCKETS)
+    split = lambda d: ((np.frombuffer(d, np.uint8, offset=2)[:, None] >> np.array([0, 2, 4, 6], np.uint8)) & 3).astype(np.int8)
+    first, second = split(a), split(b)
+    buckets = np.abs(first - second).sum() / max(1, np.maximum(first, second).sum())
     steps = abs(int.from_bytes(a[:2], "big") - int.from_bytes(b[:2], "big"))
     return float(1 - (16 * buckets + min(1, steps / MOST_LENGTH_STEPS)) / 17)
 

@@ -28,6 +28,8 @@ from chaosledger.llm.words import words
 FREQUENT = 2e-6
 # Distinct words that a task counts before it passes its counts on.
 COUNTED_AT_ONCE = 300_000
+# Where a node of the prefix tree keeps its piece's score; no byte is below 0.
+SCORE = -1
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -80,15 +82,40 @@ def piece_scores(counted: DataFrame, definition: str, ends: int) -> tuple[dict[b
     return {p: math.log(n / total) for p, n in pieces.items()}, math.log((ends + 1) / total)
 
 
-def log_marginal(word: bytes, pieces: dict[bytes, float], longest: int) -> float:
-    """Log of the summed probability of all ways to cut word into pieces."""
-    reached = [0.0]
-    for end in range(1, len(word) + 1):
-        ways = [reached[start] + pieces[part] for start in range(max(0, end - longest), end)
-                if (part := word[start:end]) in pieces]
-        top = max(ways)
-        reached.append(top + math.log(sum([math.exp(w - top) for w in ways])) if len(ways) > 1 else top)
-    return reached[-1]
+def prefix_tree(pieces: dict[bytes, float]) -> dict:
+    """The pieces byte by byte; a piece's score stands under SCORE where it ends."""
+    root: dict = {}
+    for piece, score in pieces.items():
+        node = root
+        for byte in piece:
+            node = node.setdefault(byte, {})
+        node[SCORE] = score
+    return root
+
+
+def log_sum(ways: list[float]) -> float:
+    """The logarithm of a sum of numbers given as logarithms."""
+    top = max(ways)
+    return top + math.log(sum([math.exp(w - top) for w in ways])) if len(ways) > 1 else top
+
+
+def log_marginal(word: bytes, tree: dict) -> float:
+    """Log of the summed probability of all ways to cut word into pieces.
+
+    From each place the tree leads to the ends of all pieces that begin there.
+    Only ends ahead are kept, so long words need little memory. Every single
+    byte must be a piece.
+    """
+    ahead = {0: [0.0]}
+    for start in range(len(word)):
+        here, node = log_sum(ahead.pop(start)), tree
+        for end in range(start, len(word)):
+            node = node.get(word[end])
+            if node is None:
+                break
+            if SCORE in node:
+                ahead.setdefault(end + 1, []).append(here + node[SCORE])
+    return log_sum(ahead[len(word)])
 
 
 def score(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
@@ -108,10 +135,10 @@ def score(docs: DataFrame, training: Column, tokenizer: str) -> DataFrame:
     n_all, n_distinct = n_words + ends, n_distinct + (ends > 0)
     below = n_all + n_distinct + 1
     pieces, end_score = piece_scores(counted, definition, ends)
-    longest = max(map(len, pieces))
 
     def marginal() -> Callable:
-        return lambda word: (log_marginal(b" " + word.encode(), pieces, longest) / math.log(10),)
+        tree = prefix_tree(pieces)
+        return lambda word: (log_marginal(b" " + word.encode(), tree) / math.log(10),)
 
     scored = saved(per_text(counted, "word", "score double", marginal).select(
         "word", "seen", (F.col("trained") > 0).cast("int").alias("known"),

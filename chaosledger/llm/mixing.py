@@ -5,8 +5,8 @@ node splits its share among its children by weight; a child that has less
 text than its share gives the rest back to its siblings, and only what a
 whole branch can't use goes to the branches beside it. A leaf takes its
 budget as whole epochs and then the start of the next epoch, each epoch being
-a random order of its own that the seed fixes. Documents that no longer fit are
-passed over, so that a long one doesn't cost the leaf the rest of its budget.
+a random order of its own that the seed fixes. The start ends before or after
+the document that crosses the budget, whichever is nearer.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -76,43 +76,36 @@ def _place(seed: int, epoch: Column, key: Column) -> Column:
     return F.xxhash64(F.lit(seed) + epoch, key)
 
 
-def _take(sized: DataFrame, leaves: DataFrame, levels: list[str], seed: int) -> DataFrame:
-    """leaves (levels, epochs, after, left) with `last`, `used` and `skip`.
+def _cut(sized: DataFrame, leaves: DataFrame, levels: list[str], seed: int) -> DataFrame:
+    """(levels, last): the place up to which a leaf's documents come nearest to
+    `left` tokens (null: none do).
 
-    Of the documents behind the place `after` with at most `left` tokens, a
-    leaf takes those up to `last`, `used` tokens in all; the one at `skip`
-    didn't fit (null: all did). Totals are taken by leaf and slice of the
-    order, so no leaf is ever in one task; only the slice in which a budget
-    ends is gone through document by document.
+    Totals are taken by leaf and slice of the order, so no leaf is ever in one
+    task; only the slice in which a budget ends is gone through document by
+    document.
     """
     n = partitions(sized.sparkSession)
     placed = (sized.join(leaves, levels).withColumn("place", _place(seed, F.col("epochs"), F.col("key")))
-              .filter("(after is null or place > after) and tokens <= left")
               .withColumn("part", F.floor((F.shiftright("place", 32) + (1 << 31)) * n / float(1 << 32))))
-    before = Window.partitionBy(*levels).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    by_part = Window.partitionBy(*levels).orderBy("part")
     parts = (placed.groupBy(*levels, "part").agg(F.sum("tokens").alias("sum"), F.max("place").alias("end"),
                                                  F.first("left").alias("left"))
-             .withColumn("start", F.coalesce(F.sum("sum").over(before), F.lit(0))))
+             .withColumn("start", F.sum("sum").over(by_part) - F.col("sum")).withColumn("before", F.lag("end").over(by_part)))
     parts = saved(parts, "mix-parts")
-    whole = parts.filter("start + sum <= left").select(
-        *levels, F.col("end").alias("last"), (F.col("start") + F.col("sum")).alias("used"), F.lit(None).cast("bigint").alias("skip"))
     ending = parts.filter("start <= left and start + sum > left").select(*levels, "part", "start")
     inside = (Window.partitionBy(*levels, "part").orderBy("place")
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    fits = F.col("upto") <= F.col("left")
-    cut = (placed.join(ending, [*levels, "part"]).withColumn("upto", F.col("start") + F.sum("tokens").over(inside))
-           .groupBy(*levels).agg(F.max(F.when(fits, F.col("place"))).alias("last"), F.max(F.when(fits, F.col("upto"))).alias("used"),
-                                 F.min(F.when(~fits, F.col("place"))).alias("skip")))
-    ends = whole.unionByName(cut).groupBy(*levels).agg(F.max("last").alias("last"), F.max("used").alias("used"),
-                                                       F.max("skip").alias("skip"))
-    return saved(leaves.join(ends, levels), "mix-taken")
+    cut = lambda total, place: F.struct(F.abs(total - F.col("left")).alias("off"), F.col(place).alias("last")).alias("cut")
+    ways = (parts.select(*levels, F.explode(F.array(cut(F.col("start"), "before"), cut(F.col("start") + F.col("sum"), "end"))).alias("cut"))
+            .unionByName(placed.join(ending, [*levels, "part"])
+                         .select(*levels, cut(F.col("start") + F.sum("tokens").over(inside), "place"))))
+    return ways.groupBy(*levels).agg(F.min("cut").alias("cut")).select(*levels, "cut.last")
 
 
 def plan_mixture(sized: DataFrame, levels: list[str], weights: dict[str, dict[str, float]],
                  budget: float, max_epochs: int, seed: int) -> DataFrame:
-    """(levels, epochs, last): how many whole epochs each leaf gives, and what
-    the next epoch gives (null: nothing): a list of (after, left, last), each
-    for the documents between two places with at most `left` tokens.
+    """(levels, epochs, last): how many whole epochs each leaf gives, and the
+    place up to which it gives the next one (null: nothing of it).
 
     sized has the levels, `key` and `tokens`.
     """
@@ -122,15 +115,7 @@ def plan_mixture(sized: DataFrame, levels: list[str], weights: dict[str, dict[st
     epochs = F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + 1e-9)
     plan = saved(given.withColumn("epochs", epochs.cast("int")).select(
         *levels, "epochs", (F.col("budget") - F.col("epochs") * F.col("tokens")).alias("left")), "mix-plan")
-
-    still_open, spans = plan.withColumn("after", F.lit(None).cast("bigint")), None
-    while spans is None or not still_open.isEmpty():
-        taken = _take(sized, still_open, levels, seed)
-        span = taken.filter("last is not null").select(*levels, F.struct("after", "left", "last").alias("span"))
-        spans = span if spans is None else spans.unionByName(span)
-        still_open = (taken.withColumn("left", F.col("left") - F.coalesce("used", F.lit(0)))
-                      .filter("skip is not null and left >= 1").select(*levels, "epochs", "left", F.col("skip").alias("after")))
-    last = spans.groupBy(*levels).agg(F.collect_list("span").alias("last"))
+    last = _cut(sized, plan.filter(F.col("epochs") < max_epochs), levels, seed)
     return saved(plan.drop("left").join(last, levels, "left"), "mixture")
 
 
@@ -140,8 +125,8 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     the row), for the rows that it has.
 
     levels maps each level of the tree, from the top, to its column. Nulls are
-    a child of their own named "none". Documents that would exceed a leaf's
-    budget are left out of its last epoch. Equal rows are taken together.
+    a child of their own named "none". A leaf misses its budget by half of its
+    longest document at most. Equal rows are taken together.
     """
     names = {x: free_name(docs, x) for x in (*levels, "key", "tokens", "epochs", "last")}
     text = F.coalesce("text", F.lit(""))
@@ -153,9 +138,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     plan = plan_mixture(sized, list(levels), weights, budget, max_epochs, seed)
     plan = plan.select(*[F.col(x).alias(f"_mix_{x}") for x in plan.columns])
     place = _place(seed, F.col("_mix_epochs"), F.col("_mix_key"))
-    taken = F.exists("_mix_last", lambda x: (x["after"].isNull() | (place > x["after"])) & (place <= x["last"])
-                     & (F.col("_mix_tokens") <= x["left"]))
-    times = F.col("_mix_epochs") + F.coalesce(taken, F.lit(False)).cast("int")
+    times = F.col("_mix_epochs") + F.coalesce(place <= F.col("_mix_last"), F.lit(False)).cast("int")
     return (full.join(plan, [f"_mix_{x}" for x in levels]).withColumn("_mix_epochs", times)
             .filter("_mix_epochs > 0")
             .select(*docs.columns, *[F.col(f"_mix_{x}").alias(names[x]) for x in (*levels, "tokens", "epochs")]))

@@ -58,19 +58,20 @@ def hrefs(html: Column) -> Column:
 def host_links(pages: DataFrame) -> DataFrame:
     """(source, target, weight): links between hosts, counted.
 
-    A link to a path of the page's own host says nothing about other hosts
-    by itself. The path is a node of its own, linked both ways, so that hosts
-    with the same menu are two steps apart; no pairs of hosts are built.
+    A host and the host above it (x.org for m.x.org) count as linked once each
+    way if both have pages. Links within a host, relative ones too, say
+    nothing about others.
     """
-    link = (pages.select("host", F.explode(hrefs(F.col("html"))).alias("href"))
-            .filter("host != '' and href != ''").groupBy("host", "href").agg(F.count(F.lit(1)).alias("n")))
-    outside = F.col("href").contains("://") | F.col("href").startswith("//")
-    target = F.when(outside, host_of(F.concat(F.lit(":"), F.regexp_replace("href", "^[^/]*", "")))).otherwise(
-        F.concat(F.lit("path "), F.regexp_extract("href", "^[^?#]*", 0)))
-    ends = F.array(F.struct(F.col("host").alias("source"), target.alias("target")),
-                   F.when(~outside, F.struct(target.alias("source"), F.col("host").alias("target"))))
-    return (link.select(F.explode(F.array_compact(ends)).alias("link"), "n").filter("link.target != link.source")
-            .groupBy("link.source", "link.target").agg(F.sum("n").alias("weight")))
+    href = pages.filter("host != ''").select("host", F.explode(hrefs(F.col("html"))).alias("href"))
+    outside = href.filter(F.col("href").contains("://") | F.col("href").startswith("//"))
+    target = host_of(F.concat(F.lit(":"), F.regexp_replace("href", "^[^/]*", "")))
+    linked = outside.select(F.col("host").alias("source"), target.alias("target"), F.lit(1).alias("weight"))
+    hosts = pages.select("host").filter("host != ''").distinct()
+    family = hosts.select(F.col("host").alias("below"), F.regexp_extract("host", r"^[^.]*\.(.*)$", 1).alias("host")).join(hosts, "host")
+    both = F.array(F.struct(F.col("below").alias("source"), F.col("host").alias("target")),
+                   F.struct(F.col("host").alias("source"), F.col("below").alias("target")))
+    return (linked.unionByName(family.select(F.explode(both).alias("link"), F.lit(1).alias("weight")).select("link.*", "weight"))
+            .filter("target != '' AND source != target").groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
 def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
@@ -80,36 +81,33 @@ def spread(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
     links: (source, target, weight). seeds: (node, trust, distrust), of which
     each column is scaled to a sum of 1. Nodes without links pass nothing on.
     Rounds go on until scores are final; a node that is reached for the first
-    time counts as changed, so distance from the seeds sets no limit.
+    time counts as changed, so distance from the seeds sets no limit. A node
+    with very many links sends its score to them; its links stay where they are.
     """
-    steps = F.array(F.struct(F.lit("trust").alias("kind"), F.col("source").alias("node"), F.col("target").alias("to")),
-                    F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("node"), F.col("source").alias("to")))
-    edges = links.select(F.explode(steps).alias("step"), "weight").select("step.*", "weight")
-    total = edges.groupBy("kind", "node").agg(F.sum("weight").alias("total"))
-    edges = saved(edges.join(total, ["kind", "node"])
-                  .select("kind", "node", "to", (damping * F.col("weight") / F.col("total")).alias("share")), "host-steps")
+    side = lambda kind, node: F.concat(F.lit(f"{kind} "), F.col(node))
+    steps = F.array(*[F.struct(side(kind, a).alias("at"), side(kind, b).alias("to"))
+                      for kind, a, b in (("trust", "source", "target"), ("distrust", "target", "source"))])
+    edges = saved(links.select(F.explode(steps).alias("step"), "weight").select("step.*", "weight"), "host-steps")
+    n_edges = edges.count()
+    out = saved(edges.groupBy("at").agg(F.sum("weight").alias("total"), F.count(F.lit(1)).alias("edges")), "host-edges")
     sums = seeds.agg(F.sum("trust"), F.sum("distrust")).first()
-    given = F.array(*[F.struct(F.lit(kind).alias("kind"), (F.col(kind) / F.lit(float(s or 1))).alias("score"))
+    given = F.array(*[F.struct(side(kind, "node").alias("at"), (F.col(kind) / F.lit(float(s or 1))).alias("score"))
                       for kind, s in zip(("trust", "distrust"), sums, strict=True)])
-    start = saved(seeds.select("node", F.explode(given).alias("s")).select("s.kind", "node", "s.score")
-                  .filter("score > 0"), "host-seeds")
-    pass_on = lambda scores: edges.join(scores, ["kind", "node"]).select(
-        "kind", F.col("to").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-    # Where hosts are linked by paths only, scores would swing between the two
-    # for long; they start with the parts that each side has in the end.
-    scores = saved(start.unionByName(pass_on(start)).groupBy("kind", "node")
-                   .agg((F.sum("score") / (1 + damping)).alias("score")), "host-scores")
-    changed = True
+    start = saved(seeds.select(F.explode(given).alias("s")).select("s.*").filter("score > 0"), "host-seeds")
+    scores, changed = start, True
     while changed:
-        kept = start.withColumn("score", (1 - damping) * F.col("score"))
-        new = pass_on(scores).unionByName(kept).withColumn("old", F.lit(0.0))
-        old = scores.select("kind", "node", F.lit(0.0).alias("score"), F.col("score").alias("old"))
-        both = saved(new.unionByName(old).groupBy("kind", "node").agg(F.sum("score").alias("score"), F.sum("old").alias("old")),
+        sent = scores.join(out, "at").select("at", "edges", (damping * F.col("score") / F.col("total")).alias("share"))
+        passed = join_by_frequent_key(edges, sent, "at", "edges", n_edges).select(
+            F.col("to").alias("at"), (F.col("weight") * F.col("share")).alias("score"))
+        new = passed.unionByName(start.withColumn("score", (1 - damping) * F.col("score"))).withColumn("old", F.lit(0.0))
+        old = scores.select("at", F.lit(0.0).alias("score"), F.col("score").alias("old"))
+        both = saved(new.unionByName(old).groupBy("at").agg(F.sum("score").alias("score"), F.sum("old").alias("old")),
                      "host-scores")
         changed = not both.filter(F.abs(F.col("score") - F.col("old")) > tolerance * F.col("score")).isEmpty()
         scores = both.drop("old").filter("score > 0")
-    of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
-    return scores.groupBy("node").agg(of("trust"), of("distrust"))
+    kind, node = F.substring_index("at", " ", 1), F.regexp_replace("at", "^[a-z]* ", "")
+    of = lambda name: F.sum(F.when(kind == name, F.col("score")).otherwise(0.0)).alias(name)
+    return scores.groupBy(node.alias("node")).agg(of("trust"), of("distrust"))
 
 
 def judge(pages: DataFrame, rules: tuple = RULES, threshold: float = THRESHOLD) -> DataFrame:

@@ -78,6 +78,16 @@ def test_digest_order_and_edits(docs):
     assert fingerprints.likeness(fingerprints.digest(""), fingerprints.digest(None)) == 1
 
 
+def test_unrelated_texts_are_less_alike_than_edited_ones():
+    draw = random.Random(9)
+    for words in (6, 80, 2000):
+        texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(words)) for _ in range(8)]
+        digests = [fingerprints.digest(t) for t in texts]
+        unrelated = [fingerprints.likeness(a, b) for a, b in itertools.combinations(digests, 2)]
+        changed = [fingerprints.likeness(d, fingerprints.digest(t.replace(t.split()[2], "edited"))) for t, d in zip(texts, digests)]
+        assert max(unrelated) < min(changed) - 0.1 and max(unrelated) < 0.7
+
+
 def labelled(spark, label):
     """Texts with a marked word have label 1."""
     texts = [(i, prose(i, 30) + (" vile" if i % 3 == 0 else "")) for i in range(600)]
@@ -142,6 +152,40 @@ def test_links_in_any_case_and_quoting(spark):
     assert {r.target for r in url_trust.host_links(pages).collect()} == {"one.net", "two.net", "three.net"}
 
 
+def test_scores_equal_page_rank(spark):
+    draw = random.Random(7)
+    links = {(f"h{draw.randrange(12)}", f"h{draw.randrange(12)}"): draw.randrange(1, 5) for _ in range(40)}
+    links |= {("hub", f"h{i}"): 1 for i in range(12)}
+    links = {k: w for k, w in links.items() if k[0] != k[1]}
+    given = {"h1": (2.0, 0.0), "h2": (1.0, 3.0), "hub": (0.0, 1.0)}
+    nodes = {n for pair in links for n in pair} | set(given)
+    want = {n: [] for n in nodes}
+    for kind, (a, b) in enumerate(((0, 1), (1, 0))):
+        start = {n: given.get(n, (0, 0))[kind] / sum(g[kind] for g in given.values()) for n in nodes}
+        out = {n: sum(w for k, w in links.items() if k[a] == n) for n in nodes}
+        scores = dict(start)
+        for _ in range(200):
+            scores = {n: 0.15 * start[n] + 0.85 * sum(scores[k[a]] * w / out[k[a]] for k, w in links.items() if k[b] == n)
+                      for n in nodes}
+        for n in nodes:
+            want[n].append(scores[n])
+    got = url_trust.spread(spark.createDataFrame([(*k, w) for k, w in links.items()], "source string, target string, weight int"),
+                           spark.createDataFrame([(n, *g) for n, g in given.items()], "node string, trust double, distrust double"), 1e-6)
+    found = {r.node: [r.trust, r.distrust] for r in got.collect()}
+    assert all(found.get(n, [0, 0]) == pytest.approx(want[n], rel=1e-4) for n in nodes)
+
+
+def test_pages_without_evidence_are_allowed(spark, empty):
+    """Equal menus tie no hosts together; a blocked host's own subdomain is blocked."""
+    menu = '<a href="/about">a</a>'
+    pages = [(1, "http://bad.net/", menu), (2, "http://new.site/", menu), (3, "http://good.org/fr/", menu),
+             (4, "http://shady.site/", '<a href="http://bad.net/x">b</a>'), (5, "http://m.shady.site/", "")]
+    schema = "page_id bigint, url string, html string"
+    got = {r.page_id: r.verdict for r in url_trust.judge(spark.createDataFrame(pages, schema)).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow", 4: "block", 5: "block"}
+    assert url_trust.judge(spark.createDataFrame([], schema)).count() == 0
+
+
 def test_distrust_goes_against_links(spark):
     links = spark.createDataFrame([("good", "friend", 1), ("shady", "bad", 1)], "source string, target string, weight int")
     seeds = spark.createDataFrame([("good", 1.0, 0.0), ("bad", 0.0, 1.0)], "node string, trust double, distrust double")
@@ -182,8 +226,8 @@ def test_line_rules():
     n, chars, symbols, _, repeated, failed, kept, text = line_rules.judge(f"{menu}\n{good}\nAll rights reserved.")
     assert (failed, kept, text, symbols, repeated) == (False, True, good, 4, 0) and n == 60 + 9 + 3
     assert line_rules.judge("\n".join([menu] * 2 + ["$$ %% && ## ** " * 20]))[6] is False
-    # "a b a b a": every word is in a window that occurs twice but for none.
-    assert line_rules.judge("a b a b a")[4] == 0 + 5 * (len({("a", "b", "a")}) == 1)
+    # "a b a" occurs twice, and every word is in one of the two.
+    assert line_rules.judge("a b a b a")[4] == 5
     assert line_rules.judge("x\nx\n\n\nx")[3] == 2
     assert line_rules.judge(None) == (0, 0, 0, 0, 0, True, False, None)
 
@@ -239,19 +283,31 @@ def test_shortage_goes_to_siblings_first(spark):
 def test_mixture_keeps_to_its_budget(docs, empty):
     levels = {"lang": F.col("lang"), "source": F.col("source")}
     got = mixing.mix(docs.drop("score", "kept"), {"branch": F.col("lang")}, {}, 1.5, 3, 1).collect()
-    total = sum(len(re.findall(r"\S+", r[1] or "")) for r in rows())
+    sizes = [len(re.findall(r"\S+", r[1] or "")) for r in rows()]
     used = sum(r.tokens * r.epochs for r in got)
-    assert total < used <= 1.5 * total + 1
+    assert sum(sizes) < used and abs(used - 1.5 * sum(sizes)) <= max(sizes) / 2 + 1
     assert mixing.mix(empty, {f"{k}_level": v for k, v in levels.items()}, {}, 0.5, 2, 1).count() == 0
 
 
-def test_long_documents_dont_cost_a_leaf_its_budget(spark):
-    """Whatever the order, the short documents fill what the long ones can't."""
-    texts = [(i, "w " * (900 if i < 3 else 10)) for i in range(103)]
-    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+def test_a_leaf_gives_the_start_of_its_order(spark):
+    """Plain Python goes through each leaf in order and stops next to its budget."""
+    sizes = {i: 900 if i < 3 else 10 + i % 7 for i in range(103)}
+    docs = spark.createDataFrame([(i, "w " * n, f"s{i % 2}") for i, n in sizes.items()], "doc_id bigint, text string, source string")
     for seed in range(3):
-        got = mixing.mix(docs, {"all": F.lit("a")}, {}, 0.2, 1, seed).collect()
-        assert 730 <= sum(r.tokens * r.epochs for r in got) <= 740
+        place = mixing._place(seed, F.lit(1), F.xxhash64("doc_id", "text"))
+        order = docs.select("doc_id", "source", place.alias("place")).orderBy("place").collect()
+        want, budget = {}, 1.2 * sum(sizes.values()) / 2
+        for leaf in ("s0", "s1"):
+            members = [r.doc_id for r in order if r.source == leaf]
+            totals = [0, *itertools.accumulate(sizes[i] for i in members)]
+            left = budget - totals[-1]
+            if left < 0:
+                continue
+            n = min(range(len(totals)), key=lambda k: (abs(totals[k] - left), k))
+            want |= {i: 1 + (k < n) for k, i in enumerate(members)}
+        got = mixing.mix(docs, {"leaf": F.col("source")}, {}, 1.2, 3, seed).collect()
+        if len(want) == len(sizes):
+            assert {r.doc_id: r.epochs for r in got} == want
 
 
 def test_marginal_equals_all_cuts(docs):
@@ -260,11 +316,30 @@ def test_marginal_equals_all_cuts(docs):
     def cuts(word: bytes) -> float:
         return 1.0 if not word else sum(math.exp(s) * cuts(word[len(p):]) for p, s in pieces.items() if word.startswith(p))
 
-    assert lattice.log_marginal(b"ababab", pieces, 3) == pytest.approx(math.log(cuts(b"ababab")))
+    assert lattice.log_marginal(b"ababab", lattice.prefix_tree(pieces)) == pytest.approx(math.log(cuts(b"ababab")))
     got = lattice.score(docs, F.lit(True), bpe.default_tokenizer()).collect()
     assert len(got) == len(rows()) and all(r.n_known == r.n_tokens and r.score < 0 for r in got)
 
 
+def test_long_words_take_linear_time():
+    """A million bytes without a space are scored like any other word."""
+    pieces = {bytes([b]): -5.0 for b in range(256)} | {b"ab": -6.0}
+    one = lattice.log_marginal(b"abcd" * 5, lattice.prefix_tree(pieces))
+    assert lattice.log_marginal(b"abcd" * 250_000, lattice.prefix_tree(pieces)) == pytest.approx(one * 50_000)
+
+
+def test_base_score_and_empty_table(spark, empty):
+    docs = spark.createDataFrame([(1, "A b a"), (2, "b c"), (3, None), (4, "")], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in lattice.score(docs, F.col("doc_id") != 2, bpe.default_tokenizer()).collect()}
+    # Training tokens: a a b and three ends; three distinct ones.
+    p = lambda c: math.log10((c + 1) / (6 + 1 * (3 + 1)))
+    assert {i: r.base_score for i, r in got.items()} == {
+        1: pytest.approx(2 * p(2) + p(1) + p(3)), 2: pytest.approx(p(1) + p(0) + p(3)), 3: pytest.approx(p(3)), 4: pytest.approx(p(3))}
+    assert [(r.n_tokens, r.n_known, r.train_tokens) for _, r in sorted(got.items())] == [(4, 4, 6), (3, 2, 6), (1, 1, 6), (1, 1, 6)]
+    assert lattice.score(empty, F.lit(True), bpe.default_tokenizer()).count() == 0
+    assert fingerprints.compare_with_next(empty).count() == 0
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, empty, small_folder):
     for source in (docs, empty):
         now = source
