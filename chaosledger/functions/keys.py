@@ -58,7 +58,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: str = "test_id")
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: list, update_columns: list,
-           insert_defaults: dict | None = None) -> DataFrame:
+           insert_defaults: dict | None = None, unique: bool = False) -> DataFrame:
     """Target with batch applied by key.
 
     A matched key takes the batch's value of each column in update_columns,
@@ -66,9 +66,9 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list, update_columns: list
     the batch's columns and `insert_defaults` for the rest. The choice is
     made on a match flag, not on NULLs. One full outer join on the keys.
     A batch that names a key twice is refused, as one SQL statement may
-    not change a row twice.
+    not change a row twice; with `unique` the caller has made sure of that.
     """
-    repeated = (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = [] if unique else (batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1).limit(1).collect())
     if repeated:
         raise ValueError(f"upsert batch repeats key {repeated[0].asDict()}")

@@ -239,7 +239,7 @@ def assign_metric_ids(fresh: DataFrame, mart: DataFrame) -> DataFrame:
 
 def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at) -> int:
     """Upsert mart rows on (app_id, metric_date), replacing only the dates
-    that `fresh` has rows for.
+    that `fresh` has rows for. fresh has one row for each key.
 
     A matched row takes every new measure, NULL included, and keeps its
     metric_id and created_at; a new key gets the next metric id and
@@ -255,7 +255,7 @@ def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at) -> int:
     ids = assign_metric_ids(fresh, store.read("mart"))
     batch = fresh.join(ids, ["app_id", "metric_date"], "left")
     merged = upsert(store.read_days("mart", days), batch, ["app_id", "metric_date"], list(MART_MEASURES),
-                    insert_defaults={"created_at": _ts(loaded_at)})
+                    insert_defaults={"created_at": _ts(loaded_at)}, unique=True)
     store.overwrite_partitions("mart", merged.select(*MART_COLUMNS))
     return fresh.count()
 

@@ -63,6 +63,11 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/chaosledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty table. Spark sees that it is empty while planning."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def keep_outputs(spark: SparkSession, job: str, folder: str | None, outputs: dict[str, DataFrame]) -> None:
     """Write a job's side outputs, such as its quarantine and counts.
 
@@ -121,7 +126,7 @@ class LayerStore:
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e):
                 raise
-            return self.spark.createDataFrame([], schema)
+            return no_rows(self.spark, schema)
 
     def read(self, name: str) -> DataFrame:
         """The table's rows with its declared columns; a table never written
@@ -172,7 +177,7 @@ class LayerStore:
 
     def create(self, name: str) -> None:
         """Create the table empty if it does not exist yet."""
-        empty = self.spark.createDataFrame([], LAYOUT[name][0])
+        empty = no_rows(self.spark, LAYOUT[name][0])
         self._writer(name, empty).mode("append").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
@@ -190,7 +195,7 @@ class LayerStore:
         lies, and the journal tells this store not to read it any more."""
         if self.given.pop(name, None) is not None:
             self.record_step(None, EMPTIED + name, 0, None)
-        empty = self.spark.createDataFrame([], LAYOUT[name][0])
+        empty = no_rows(self.spark, LAYOUT[name][0])
         (self._writer(name, empty).mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(self.path(name)))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chaosledger.functions.keys import upsert
+from chaosledger.plans.store import no_rows
 
 
 class StoredTable:
@@ -34,7 +35,7 @@ class StoredTable:
         """The newest complete version; empty if there is none."""
         complete = self._folders("/_SUCCESS")
         if not complete:
-            return self.spark.createDataFrame([], self.schema)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={complete[-1]}")
 
     def replace(self, rows: DataFrame) -> None:
