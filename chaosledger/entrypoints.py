@@ -22,6 +22,7 @@ from chaosledger.plans.stored import StoredTable
 from chaosledger.sources import generate, payloads, tables
 from chaosledger.sources.tables import read_table
 from chaosledger.streaming import runs as streams
+from chaosledger.streaming.incidents import IncidentList
 
 
 def _t(spark, folder, name) -> DataFrame:
@@ -526,6 +527,14 @@ def stream_quality_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("received_date", *streams.COUNT_COLUMNS)
 
 
+def live_incidents(spark: SparkSession, folder: str, ledger: str | None = None, min_failures: int = 3) -> DataFrame:
+    """Applications that fail several runs in a row, from a stream of runs.
+    Later calls with the same ledger take in only what has arrived since."""
+    found = IncidentList(spark, ledger or store_mod.work_folder(spark, "live_incidents"), min_failures)
+    found.follow(streams.read_run_stream(spark, _events_path(folder)))
+    return found.read()
+
+
 # Payloads, generation and models -------------------------------------------
 
 def ingest_run_payloads(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:

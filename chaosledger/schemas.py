@@ -171,3 +171,36 @@ INPUT_TABLES = {
     "app_changes": APP_CHANGES,
     "metric_history": MART,
 }
+
+# A run as the list of incidents keeps it.
+INCIDENT_RUNS = T.StructType([
+    T.StructField("test_id", T.StringType()),
+    T.StructField("app_id", T.IntegerType()),
+    T.StructField("start_time", T.TimestampNTZType()),
+    T.StructField("ingest_seq", T.LongType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("start_date", T.DateType()),
+])
+
+# Failed runs between two passed ones, within an hour of an application.
+FAILURE_STRETCHES = T.StructType([
+    T.StructField("app_id", T.IntegerType()),
+    T.StructField("hour", T.IntegerType()),
+    T.StructField("stretch", T.LongType()),
+    T.StructField("first", T.StructType([
+        T.StructField("at", T.TimestampNTZType()),
+        T.StructField("ingest_seq", T.LongType()),
+        T.StructField("test_id", T.StringType()),
+    ])),
+    T.StructField("failed_runs", T.LongType()),
+    T.StructField("closed_at", T.TimestampNTZType()),
+    T.StructField("start_date", T.DateType()),
+])
+
+INCIDENTS = T.StructType([
+    T.StructField("first_test_id", T.StringType()),
+    T.StructField("app_id", T.IntegerType()),
+    T.StructField("opened_at", T.TimestampNTZType()),
+    T.StructField("failed_runs", T.LongType()),
+    T.StructField("closed_at", T.TimestampNTZType()),
+])

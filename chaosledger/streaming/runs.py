@@ -26,7 +26,8 @@ def read_run_stream(spark: SparkSession, path: str, files_per_batch: int = 1000)
             .parquet(path))
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_to_end(stream_writer, checkpoint: str) -> None:
+    """Run a stream over all that its source holds beyond the saved progress."""
     q = (stream_writer.option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -46,7 +47,7 @@ def stream_dedup_raw(store: LayerStore, source: DataFrame, apps: DataFrame,
     """Append streamed runs to raw exactly once per test id."""
     def each(batch, batch_id):
         load_stream_batch(store, batch, apps, scenarios)
-    _run(source.writeStream.foreachBatch(each), checkpoint)
+    run_to_end(source.writeStream.foreachBatch(each), checkpoint)
 
 
 def load_to_mart(store: LayerStore, batch: DataFrame, apps: DataFrame, scenarios: DataFrame,
@@ -66,7 +67,7 @@ def stream_runs_to_mart(store: LayerStore, source: DataFrame, apps: DataFrame,
     fold into their own event date."""
     def each(batch, batch_id):
         load_to_mart(store, batch, apps, scenarios, loaded_at)
-    _run(source.writeStream.foreachBatch(each), checkpoint)
+    run_to_end(source.writeStream.foreachBatch(each), checkpoint)
 
 
 COUNT_COLUMNS = ("total_records", "null_app_ids", "null_status", "invalid_status_values",
@@ -96,8 +97,8 @@ def stream_quality_counts(source: DataFrame, target: str, checkpoint: str) -> No
     def each(updated, batch_id):
         (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("received_date").parquet(target))
-    _run(quality_counts_by_day(source).writeStream.outputMode("update").foreachBatch(each),
-         checkpoint)
+    run_to_end(quality_counts_by_day(source).writeStream.outputMode("update").foreachBatch(each),
+               checkpoint)
 
 
 # Expected-result SQL (DuckDB) for the per-day quality counts over run_events.
