@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaosledger.functions import timestamps
-from chaosledger.operators import (analytics, checks, cleaning, dimensions, metrics, outages, periods,
+from chaosledger.operators import (analytics, checks, cleaning, dimensions, families, metrics, outages, periods,
                                    recovery, reports, risk, staging)
 from chaosledger.plans import catalog, loading
 from chaosledger.plans import sql as plan_sql
@@ -622,3 +622,8 @@ def failure_risk_daily(spark: SparkSession, folder: str, seed: int = 11) -> Data
 
 def rto_breach_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rto_breach_summary(_clean(spark, folder), _t(spark, folder, "apps"))
+
+
+def error_families(spark: SparkSession, folder: str, min_shared: float = 0.7) -> DataFrame:
+    """Which kinds of error cost most recovery time."""
+    return families.error_families(_clean(spark, folder), min_shared)
