@@ -1,8 +1,8 @@
 """Reports over the daily mart and the raw layer.
 
 The mart holds one row per application and day, so these reports read a
-table whose size is bounded by applications times days. Dimension tables
-are joined as broadcasts when their size is within the checked bound.
+table whose size is bounded by applications times days. Spark chooses how to
+join dimension tables by their measured size.
 """
 
 import datetime as dt
