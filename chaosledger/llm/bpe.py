@@ -38,10 +38,31 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def check_supported(parts: dict) -> None:
+    """Raise ValueError unless a tokenizer's definition splits text by SPLIT,
+    changes nothing else in it, and numbers tokens in the order of merges."""
+    split, model = parts["pre_tokenizer"] or {}, parts["model"]
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model.get("merges", [])]
+    faults = {
+        "its model isn't BPE": model["type"] != "BPE",
+        "it changes text before splitting it": parts["normalizer"],
+        "it splits text in another way": split.get("type") != "ByteLevel" or not split.get("use_regex", True),
+        "it adds a space": split.get("add_prefix_space"),
+        "it marks parts of words, or merges at random": any(
+            model.get(c) for c in ("continuing_subword_prefix", "end_of_word_suffix", "dropout")),
+        "special tokens take in what is around them": any(
+            t.get(c) for t in parts["added_tokens"] for c in ("single_word", "lstrip", "rstrip")),
+        "its ids don't follow the order of merges": merged != sorted(merged),
+    }
+    if found := [fault for fault, there in faults.items() if there]:
+        raise ValueError(f"this tokenizer isn't supported: {', '.join(found)}")
+
+
 @cache
 def load_encoding(definition: str) -> tiktoken.Encoding:
     """The encoding that a byte-level BPE tokenizer's JSON text defines."""
     parts = json.loads(definition)
+    check_supported(parts)
     special = {t["content"]: t["id"] for t in parts["added_tokens"]}
     letters = _byte_alphabet()
     ranks = {bytes(letters[c] for c in token): i

@@ -220,6 +220,19 @@ def test_joins_of_cut_text_are_exact():
         assert bpe.join_tree(encoding, pieces) == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("part,change", [
+    ("normalizer", {"type": "Lowercase"}), ("pre_tokenizer", None), ("pre_tokenizer", {"type": "Whitespace"}),
+    ("pre_tokenizer", {"type": "ByteLevel", "add_prefix_space": True}), ("model", {"end_of_word_suffix": "</w>"}),
+    ("model", {"vocab": {"a": 0, "b": 1, "c": 2, "abc": 3, "ab": 4}}), ("added_tokens", [{"content": "<s>", "id": 5, "lstrip": True}])])
+def test_tokenizers_that_encode_in_another_way_are_refused(part, change):
+    """A made-up vocabulary of two merges."""
+    made = {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False}, "added_tokens": [],
+            "model": {"type": "BPE", "vocab": {"a": 0, "b": 1, "c": 2, "ab": 3, "abc": 4}, "merges": ["a b", ["ab", "c"]]}}
+    bpe.check_supported(made)
+    with pytest.raises(ValueError):
+        bpe.check_supported(made | {part: made[part] | change if part == "model" else change})
+
+
 def test_line_rules():
     good = prose(4, 60)
     menu = "Home | News | Sport | Contact | Login"
