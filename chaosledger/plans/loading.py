@@ -256,7 +256,10 @@ def upsert_mart(store: LayerStore, fresh: DataFrame, loaded_at) -> int:
     batch = fresh.join(ids, ["app_id", "metric_date"], "left")
     merged = upsert(store.read_days("mart", days), batch, ["app_id", "metric_date"], list(MART_MEASURES),
                     insert_defaults={"created_at": _ts(loaded_at)}, unique=True)
-    store.overwrite_partitions("mart", merged.select(*MART_COLUMNS))
+    # A date has one row for each application at most, so its size is bounded and
+    # most of the time goes into creating files, which tasks do side by side.
+    tasks = min(len(days), int(store.spark.conf.get("spark.sql.shuffle.partitions")))
+    store.overwrite_partitions("mart", merged.select(*MART_COLUMNS), tasks)
     return fresh.count()
 
 

@@ -163,17 +163,19 @@ class LayerStore:
             df = df.withColumn(part, F.to_date(source))
         return df
 
-    def _writer(self, name: str, df: DataFrame):
+    def _writer(self, name: str, df: DataFrame, tasks: int | None = None):
         """A writer that lays rows out by the table's partition column.
 
-        The rebalance hint lets adaptive execution merge small dates into
-        one file and split a hot date (a game day) across several tasks.
+        The rebalance hint lets adaptive execution give one task several small
+        dates and split a hot date (a game day) across several tasks. With
+        `tasks`, that many tasks share the dates, and each date is one file.
         """
         part = LAYOUT[name][1]
         df = self._with_partition(name, df)
         if not part:
             return df.write
-        return df.hint("rebalance", part).write.partitionBy(part)
+        laid = df.repartition(tasks, part) if tasks else df.hint("rebalance", part)
+        return laid.write.partitionBy(part)
 
     def create(self, name: str) -> None:
         """Create the table empty if it does not exist yet."""
@@ -183,9 +185,10 @@ class LayerStore:
     def append(self, name: str, df: DataFrame) -> None:
         self._writer(name, df).mode("append").parquet(self.path(name))
 
-    def overwrite_partitions(self, name: str, df: DataFrame) -> None:
-        """Replace exactly the partitions that df has rows for."""
-        (self._writer(name, df).mode("overwrite")
+    def overwrite_partitions(self, name: str, df: DataFrame, tasks: int | None = None) -> None:
+        """Replace exactly the partitions that df has rows for, with `tasks`
+        tasks if given."""
+        (self._writer(name, df, tasks).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self.path(name)))
 
     def truncate(self, name: str) -> None:
