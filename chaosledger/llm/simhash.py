@@ -143,23 +143,27 @@ def components(links: DataFrame) -> DataFrame:
     """(a, b): each linked value with the smallest that it is connected to.
 
     Large-star and small-star steps in turn, which end in one star for each
-    component; every round is saved. b itself has no row.
+    component; every round is saved. b itself has no row. The links of a value
+    that has very many stay spread over all tasks.
     """
     links, last = saved(links, "links"), None
-    smaller = F.least("u", F.min("v")).alias("m")
+
+    def with_least(pairs: DataFrame, total: int) -> DataFrame:
+        """(u, v, m): m is the smallest of u and all v that it is paired with."""
+        least = pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count(F.lit(1)).alias("n"))
+        return join_by_frequent_key(pairs, saved(least, "least"), "u", "n", total)
+
     while True:
         state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if state == last:
             return links
         last = state
         both = links.selectExpr("a u", "b v").union(links.selectExpr("b u", "a v"))
-        large = (both.join(both.groupBy("u").agg(smaller), "u").filter("v > u")
-                 .selectExpr("v a", "m b").distinct())
-        large = saved(large, "large-star")
-        down = large.selectExpr("a u", "b v")
-        least = down.groupBy("u").agg(smaller)
-        links = saved(down.join(least, "u").filter("v != m").selectExpr("v a", "m b")
-                      .union(least.selectExpr("u a", "m b")).distinct(), "small-star")
+        large = saved(with_least(both, 2 * state[0]).filter("v > u").selectExpr("v a", "m b").distinct(), "large-star")
+        down = with_least(large.selectExpr("a u", "b v"), large.count())
+        links = saved(down.select(F.explode(F.array(
+            F.struct(F.col("v").alias("a"), F.col("m").alias("b")), F.struct(F.col("u").alias("a"), F.col("m").alias("b")))))
+            .select("col.*").filter("a != b").distinct(), "small-star")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
@@ -174,12 +178,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     prints = saved(rows.groupBy("fp").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")),
                    "fingerprints")
     stars = components(near_links(prints, max_bits))
-    rooted = (prints.join(stars.selectExpr("a fp", "b root"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
-    least = rooted.join(stars.selectExpr("b root").distinct(), "root", "left_semi") \
-        .groupBy("root").agg(F.min("first").alias("least"))
-    named = saved(rooted.join(least, "root", "left").select(
-        "fp", "n", F.coalesce("least", "first").alias("component_id")), "components")
+    member = stars.selectExpr("a fp", "b root").union(stars.selectExpr("b fp", "b root").distinct())
+    rooted = saved(prints.join(member, "fp", "left"), "rooted")
+    alone, linked = rooted.filter("root IS NULL"), rooted.filter("root IS NOT NULL")
+    least = saved(linked.groupBy("root").agg(F.min("first").alias("component_id"), F.count(F.lit(1)).alias("members")), "roots")
+    grouped = join_by_frequent_key(linked, least, "root", "members", linked.count())
+    named = saved(alone.selectExpr("fp", "n", "first component_id").unionByName(
+        grouped.select("fp", "n", "component_id")), "components")
     return join_by_frequent_key(rows, named, "fp", "n", rows.count()).drop("n")
 
 
