@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -245,6 +246,21 @@ def test_line_rules():
     assert line_rules.judge(None) == (0, 0, 0, 0, 0, True, False, None)
 
 
+def test_word_and_line_counts_equal_brute_force():
+    draw = random.Random(11)
+    tokens = ["a", "B", "#tag", "5%", "été", "x|y", "\u00a0", "<b>", "漢字"]
+    for size in [0, 1, 2, 3, 5, 20, 60, 60, 60]:
+        text = "".join(draw.choice(tokens) + draw.choice([" ", "\n", "\t", "\n\n", "\r\n"]) for _ in range(size))
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = text.split("\n")
+        repeated_lines = sum(bool(re.search(r"[^\x20\x09-\x0D]", x)) and x in lines[:i] for i, x in enumerate(lines))
+        windows = [tuple(found[i:i + 3]) for i in range(len(found) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        assert line_rules.judge(text)[:6] == (
+            len(found), sum(map(len, found)), sum(c in "#*$%&|<>" for c in text), repeated_lines, len(repeated),
+            len(found) < 50 or 100 * len(repeated) > 50 * len(found))
+
+
 @pytest.mark.parametrize("notice", [
     "Alle Rechte vorbehalten.", "Diese Seite verwendet Cookies.", "Lesen Sie unsere Datenschutzerklärung.",
     "Tous droits réservés.", "Ce site utilise des cookies.", "Lisez notre politique de confidentialité.",
@@ -276,6 +292,18 @@ def test_near_duplicates_equal_brute_force(docs):
         assert {r.component_id for r in members} == {min(ids) if ids else None}
 
 
+def test_fingerprint_is_the_majority_of_each_bit(monkeypatch):
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 7)
+    draw = random.Random(12)
+    for size in (0, 1, 2, 3, 4, 9, 10, 40):
+        text = "\n".join(draw.choices(["River", "été", "A\u00a0b", "stone", "ÀB"], k=size))
+        found = re.sub("[A-Z]", lambda m: m[0].lower(), text).split("\n") if text else []
+        shingles = [" ".join(found[i:i + 3]) for i in range(max(1, len(found) - 2))] if found else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.simhash(text, 3) & (1 << 64) - 1 == want
+
+
 def test_tree_search_misses_nothing():
     draw = random.Random(2)
     values = {draw.getrandbits(12) for _ in range(400)}
