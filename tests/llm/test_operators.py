@@ -122,6 +122,17 @@ def test_swapped_terms_keep_a_group_neutral(spark):
     assert plain > 0 and abs(fair) < plain / 2
 
 
+def test_quality_model_holds_for_new_texts(spark):
+    """Good texts are prose; bad ones repeat a few words."""
+    text = lambda i: prose(i, 60) if i % 2 else " ".join(prose(i, 4).split() * 15)
+    rows = [(i, text(i), float(i % 2)) for i in range(400)]
+    docs = spark.createDataFrame(rows + [(1000, None, None), (1001, "", None)], "doc_id bigint, text string, label double")
+    trained = quality.train(docs.filter("doc_id < 300").select("text", "label"))
+    got = {r.doc_id: r.s for r in quality.score(docs.filter("doc_id >= 300").drop("label"), trained, "s").collect()}
+    assert sum((got[i] >= 0.7) == bool(i % 2) for i in range(300, 400)) >= 95
+    assert got[1000] == got[1001] and 0 <= got[1000] <= 1
+
+
 def test_factorisation_machine_matches_its_pairs():
     model = (0.5, quality.np.arange(4.0), quality.np.array([[1.0, 2, 3, 4], [0, 1, 0, 1]]))
     places, x = [0, 2, 3], [1.0, 0.5, 2.0]
