@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from chaosledger.functions import duckdb_sql as dsql
 from chaosledger.functions.ids import canonical_uuid, is_uuid
-from chaosledger.functions.keys import (insert_if_absent, keys_present, max_or_zero,
-                                        sequence_ids, upsert)
+from chaosledger.functions.keys import keys_present, max_or_zero, sequence_ids, upsert
 from chaosledger.functions.timestamps import parse_wallclock
 from chaosledger.operators.checks import quality_checks
 from chaosledger.operators.cleaning import (CLEAN_RUNS_SQL, IS_VALID_SQL, clean_runs,
@@ -48,11 +47,13 @@ def flag_batch(events: DataFrame, apps: DataFrame, scenarios: DataFrame,
     each arrival day, as a day-by-day replay does. Without clean_first,
     every row is a candidate, invalid ones get a reason too, and the earliest
     loadable one wins, as a stream loader does. Rows carry the raw columns (canonical id, parsed
-    times), the received test id, _day, ingest_seq and _reason, NULL when
-    the row is loadable.
+    times), _day, ingest_seq and _reason, NULL when the row is loadable. Other
+    rows also have the test id as it was received.
     """
-    valid = (events.withColumn("_valid", is_valid_record())
-             .withColumn("_day", F.to_date("received_at")))
+    parsed = events.withColumns({"_start": parse_wallclock("start_time"), "_end": parse_wallclock("end_time"),
+                                 "_day": F.to_date("received_at")})
+    valid = (parsed.withColumn("_valid", is_valid_record(F.col("_start"), F.col("_end")))
+             .drop("start_time", "end_time"))
     if clean_first:
         valid = valid.filter("_valid")
         part = ["_day", "test_id"] if per_arrival_day else ["test_id"]
@@ -61,11 +62,10 @@ def flag_batch(events: DataFrame, apps: DataFrame, scenarios: DataFrame,
     flagged = known_ids(valid, apps, scenarios).withColumn("_reason", _quarantine_reason())
     return flagged.select(
         canonical_uuid("test_id").alias("test_id"), "app_id", "scenario_id",
-        parse_wallclock("start_time").alias("start_time"),
-        parse_wallclock("end_time").alias("end_time"),
+        F.col("_start").alias("start_time"), F.col("_end").alias("end_time"),
         "duration_ms", "status", "error_message", "metadata_json",
         F.col("received_at").alias("created_at"), "_day", "ingest_seq",
-        F.col("test_id").alias("_received_id"), "_reason")
+        F.when(F.col("_reason").isNotNull(), F.col("test_id")).alias("_received_id"), "_reason")
 
 
 def loadable_rows(flagged: DataFrame) -> DataFrame:
@@ -85,26 +85,36 @@ def latest_deliveries(events: DataFrame, apps: DataFrame, scenarios: DataFrame)
     return (loadable.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").select(*RAW_COLUMNS))
 
 
-def first_new_runs(loadable: DataFrame, raw: DataFrame, per_arrival_day: bool = False
-                   ) -> DataFrame:
-    """Per canonical test id not yet in raw, the loadable row with the
-    smallest ingest_seq; in a day-by-day replay, the smallest of the first
-    arrival day that has one."""
-    fresh = insert_if_absent(raw, loadable)
+def mark_new_runs(flagged: DataFrame, raw: DataFrame, per_arrival_day: bool = False) -> DataFrame:
+    """The flagged batch with _new: true for the row to load of each canonical
+    test id that raw lacks. It is the loadable row with the smallest
+    ingest_seq; in a day-by-day replay, the smallest of the first arrival day
+    that has one.
+
+    Rows move once, to where their id is ranked and looked up in raw. Rows that
+    can't be loaded have no rivals: they go by their number and end without id.
+    """
     order = ["_day", "ingest_seq"] if per_arrival_day else ["ingest_seq"]
-    w = Window.partitionBy("test_id").orderBy(*order)
-    return fresh.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+    loadable = F.col("_reason").isNull()
+    keyed = flagged.withColumn("test_id", F.when(loadable, F.col("test_id")).otherwise(F.col("ingest_seq").cast("string")))
+    ranked = keyed.withColumn("_r", F.row_number().over(Window.partitionBy("test_id").orderBy(*order)))
+    known = raw.select("test_id").distinct().withColumn("_known", F.lit(True))
+    return (ranked.join(known, "test_id", "left")
+            .withColumn("_new", loadable & (F.col("_r") == 1) & F.col("_known").isNull())
+            .withColumn("test_id", F.when(loadable, F.col("test_id"))).drop("_r", "_known"))
 
 
 @dataclass
 class RawLoad:
-    """Outcome of a raw load. `flagged` is the saved batch as flag_batch gives it."""
+    """Outcome of a raw load. `flagged` is the saved batch as mark_new_runs gives
+    it, `earlier` what raw had gained under the batch's arrival days before."""
 
     rows_inserted: int
     violations: DataFrame | None = None
     rows_cleaned: int = 0
     quarantined: int = 0
     flagged: DataFrame | None = None
+    earlier: DataFrame | None = None
 
 
 def load_raw(store: LayerStore, events: DataFrame, apps: DataFrame,
@@ -152,29 +162,32 @@ def load_raw_resume(store: LayerStore, events: DataFrame, apps: DataFrame,
     """Append a cleaned batch to raw, quarantining bad rows and skipping
     runs raw already has, so a rerun loads nothing twice.
 
-    The new rows are saved before the append, so the count and the write see
-    the same rows even if tasks are retried.
+    The batch is saved with its new rows marked before the append, so the
+    counts and all writes see the same rows even if tasks are retried.
     """
-    flagged = store.stash(flag_batch(events, apps, scenarios, per_arrival_day, clean_first),
-                          "batch")
-    new = store.stash(first_new_runs(loadable_rows(flagged), store.read("raw"), per_arrival_day), "new_raw")
-    quarantine = quarantined_rows(flagged)
-    append_quarantine(store, quarantine)
-    store.append("raw", new.select(*RAW_TABLE_COLUMNS))
-    return RawLoad(rows_inserted=new.count(), rows_cleaned=flagged.count(),
-                   quarantined=quarantine.count(), flagged=flagged)
-
-
-def loaded_rows(store: LayerStore, flagged: DataFrame) -> DataFrame:
-    """The raw rows that this store has gained from a saved batch.
-
-    They are read from raw itself, where they lie under the batch's arrival
-    days. So a rerun after a stop also gets those that the stopped run loaded,
-    and takes them through the other layers.
+    flagged = flag_batch(events, apps, scenarios, per_arrival_day, clean_first)
+    flagged = store.stash(mark_new_runs(flagged, store.read("raw"), per_arrival_day), "batch")
+    earlier = store.read_days("raw", distinct_dates(flagged.select("_day")), added=True)
+    append_quarantine(store, quarantined_rows(flagged))
+    store.append("raw", flagged.filter("_new").select(*RAW_TABLE_COLUMNS))
+    n = flagged.agg(F.count(F.lit(1)).alias("cleaned"), F.count("_reason").alias("quarantined"),
+                    F.count_if("_new").alias("inserted")).first()
+    return RawLoad(rows_inserted=n["inserted"], rows_cleaned=n["cleaned"], quarantined=n["quarantined"],
+                   flagged=flagged, earlier=earlier)
+
+
+def loaded_rows(store: LayerStore, load: RawLoad) -> DataFrame:
+    """The raw rows that this store has gained from a batch.
+
+    Those are the batch's new rows. After a stop, raw also holds rows that the
+    stopped run loaded. They are read from raw itself, where they lie under the
+    batch's arrival days, so that a rerun takes them through the other layers.
     """
-    ids = loadable_rows(flagged).select("test_id").distinct()
-    days = distinct_dates(flagged.select("_day"))
-    return store.read_days("raw", days, added=True).join(ids, "test_id", "left_semi")
+    new = load.flagged.filter("_new").select(*RAW_TABLE_COLUMNS)
+    if load.earlier.isEmpty():
+        return new
+    ids = loadable_rows(load.flagged).select("test_id").distinct()
+    return new.unionByName(store.stash(load.earlier.select(*RAW_TABLE_COLUMNS).join(ids, "test_id", "left_semi"), "landed"))
 
 
 def append_quarantine(store: LayerStore, quarantine: DataFrame) -> None:
@@ -201,14 +214,16 @@ def _on_day(c: str, day) -> Column:
 def stage_new_runs(store: LayerStore, raw_rows: DataFrame, apps: DataFrame,
                    scenarios: DataFrame, staged_at) -> DataFrame:
     """Stage raw rows whose test id staging lacks, with current names.
-    Returns the rows staged, saved to the work folder.
+    Returns the rows staged.
 
     A staged run has the start time of its raw row, so only the rows' start
-    dates are searched."""
+    dates are searched. The ids found there are saved first: they are few
+    unless a stopped load is repeated, and then Spark need not shuffle the rows
+    to leave them out."""
     days = distinct_dates(raw_rows.select(F.to_date("start_time")))
-    new = insert_if_absent(store.read_days("staging", days), raw_rows)
-    staged = store.stash(
-        stage_enrich(new, apps, scenarios).withColumn("created_at", _ts(staged_at)), "staged")
+    present = store.stash(keys_present(store.read_days("staging", days), raw_rows), "staged_before")
+    new = raw_rows.join(present, "test_id", "left_anti")
+    staged = stage_enrich(new, apps, scenarios).withColumn("created_at", _ts(staged_at))
     store.append("staging", staged)
     return staged
 
@@ -369,7 +384,7 @@ def load_missing_days(store: LayerStore, events: DataFrame, apps: DataFrame, sce
     if not days:
         return store.read("loads")
     load = load_raw_resume(store, events.filter(day.isin(days)), apps, scenarios, per_arrival_day=True)
-    gained = store.stash(loaded_rows(store, load.flagged), "gained")
+    gained = loaded_rows(store, load)
     stage_new_runs(store, gained, apps, scenarios, loaded_at)
     starts = distinct_dates(gained.select(F.to_date("start_time")))
     refresh_metrics(store, [*days, *starts], loaded_at)

@@ -150,10 +150,11 @@ class LayerStore:
         """df written once to this store's work folder and read back.
 
         Cuts the lineage, so later uses read the same rows without
-        recomputing them, and the copy survives the loss of executors.
+        recomputing them, and the copy survives the loss of executors. Zstandard
+        halves the room that run ids take.
         """
         path = f"{self.root}/_work/{label}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _with_partition(self, name: str, df: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 versions of applications, and side outputs. Rows are made up for the tests."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,13 @@ def test_side_outputs_are_stored(spark, odd_folder):
     ep.upsert_columns(spark, odd_folder, ledger=ledger)
     assert {r.run.split("-")[0] for r in stored("apps_written").collect()} == {
         "seed_dimensions", "upsert_records", "upsert_columns"}
+
+
+@pytest.mark.parametrize("load", [loading.load_missing_days])
+def test_a_load_saves_its_runs_once(spark, store, apps, scenarios, load):
+    """Besides the layers, a load keeps one copy of the runs with their texts."""
+    batch = events(spark, [ev(1, D1, 1), ev(2, D1, 2, app=9), ev(3, D2, 3, start_day=D1), ev(1, D2, 4)])
+    load(store, batch, apps, scenarios, dt.datetime(2026, 9, 10))
+    assert raw_ids(store) == [uid(1), uid(3)] and store.count("staging") == 2
+    saved = [spark.read.parquet(str(p)) for p in Path(store.root.removeprefix("file:"), "_work").iterdir()]
+    assert len([df for df in saved if "error_message" in df.columns]) == 1
