@@ -385,14 +385,18 @@ def load_missing_days(store: LayerStore, events: DataFrame, apps: DataFrame, sce
         return store.read("loads")
     load = load_raw_resume(store, events.filter(day.isin(days)), apps, scenarios, per_arrival_day=True)
     gained = loaded_rows(store, load)
-    stage_new_runs(store, gained, apps, scenarios, loaded_at)
+    newly_staged = stage_new_runs(store, gained, apps, scenarios, loaded_at)
     starts = distinct_dates(gained.select(F.to_date("start_time")))
     refresh_metrics(store, [*days, *starts], loaded_at)
 
     judged = load.flagged.groupBy(F.col("_day").alias("load_date")).agg(
         F.count(F.lit(1)).alias("cleaned"), F.count("_reason").alias("quarantined"))
-    staged = store.read_days("staging", starts, added=True).select("test_id", F.lit(1).alias("_staged"))
-    landed = (gained.join(staged, "test_id", "left").groupBy(F.to_date("created_at").alias("load_date"))
+    if newly_staged.count() == gained.count():
+        gained = gained.withColumn("_staged", F.lit(1))
+    else:
+        staged = store.read_days("staging", starts, added=True).select("test_id", F.lit(1).alias("_staged"))
+        gained = gained.join(staged, "test_id", "left")
+    landed = (gained.groupBy(F.to_date("created_at").alias("load_date"))
               .agg(F.count(F.lit(1)).alias("inserted"), F.count("_staged").alias("staged")))
     log = (received.join(judged, "load_date", "left").join(landed, "load_date", "left").na.fill(0)
            .withColumn("skipped", F.expr("cleaned - quarantined - inserted")))
