@@ -56,7 +56,7 @@ def load_to_mart(store: LayerStore, batch: DataFrame, apps: DataFrame, scenarios
     recompute their start dates. After a stop at any write, a replay of the
     micro-batch finishes all of its runs."""
     load = load_stream_batch(store, batch, apps, scenarios)
-    rows = store.stash(loading.loaded_rows(store, load), "gained")
+    rows = loading.loaded_rows(store, load)
     loading.stage_new_runs(store, rows, apps, scenarios, loaded_at)
     loading.refresh_metrics(store, rows.select(F.to_date("start_time").alias("d")), loaded_at)
 

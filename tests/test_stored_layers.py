@@ -13,6 +13,7 @@ from chaosledger.plans import loading
 from chaosledger.plans.store import LayerStore, work_folder
 from chaosledger.plans.stored import StoredTable
 from chaosledger.schemas import APP_CHANGES, APPS
+from chaosledger.streaming import runs as streams
 from tests.compare import assert_same, duckdb_over
 from tests.test_layers import D1, D2, apps, ev, events, raw_ids, scenarios, store, uid
 
@@ -147,7 +148,7 @@ def test_side_outputs_are_stored(spark, odd_folder):
         "seed_dimensions", "upsert_records", "upsert_columns"}
 
 
-@pytest.mark.parametrize("load", [loading.load_missing_days])
+@pytest.mark.parametrize("load", [loading.load_missing_days, streams.load_to_mart])
 def test_a_load_saves_its_runs_once(spark, store, apps, scenarios, load):
     """Besides the layers, a load keeps one copy of the runs with their texts."""
     batch = events(spark, [ev(1, D1, 1), ev(2, D1, 2, app=9), ev(3, D2, 3, start_day=D1), ev(1, D2, 4)])
